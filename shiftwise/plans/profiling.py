@@ -152,7 +152,9 @@ DISGUISED_MISSING_TEXT_SQL = " UNION ALL ".join(
 def zero_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zeros that may stand for a missing number (-0.0 counts, NaN does not)."""
     staff, shifts = _tables(spark, data_dir)
-    zeros = lambda c: F.count_if(c == 0)
+    def zeros(c):
+        return F.count_if(c == 0)
+
     return per_column_counts(staff, ["hourly_rate"], zeros, "zeros").select(
         F.concat(F.lit("staff."), "column_name").alias("column_name"), "zeros"
     ).unionByName(

@@ -75,14 +75,6 @@ def zero_hours() -> Column:
     return _c("hours") == 0
 
 
-def first_null(columns) -> Column:
-    """'null:<column>' for the first null column in the given order, else null."""
-    reason = F.lit(None).cast("string")
-    for name in reversed(list(columns)):
-        reason = F.when(_c(name).isNull(), F.lit(f"null:{name}")).otherwise(reason)
-    return reason
-
-
 def violated(pred: Column) -> Column:
     """A rule's outcome with unknown (null) read as 'not violated'."""
     return F.coalesce(pred, F.lit(False))
