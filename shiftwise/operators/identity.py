@@ -50,10 +50,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).checkpoint()
     for _ in range(max_rounds):
         # Propagate: a vertex takes the smallest label among its neighbours.
-        pushed = both.join(labels.withColumnRenamed("vertex", "a"), "a").select(
-            F.col("b").alias("vertex"), "component"
+        pushed = (
+            both.join(labels.withColumnRenamed("vertex", "a"), "a")
+            .groupBy(F.col("b").alias("vertex"))
+            .agg(F.min("component").alias("_pushed"))
+        )
+        merged = labels.join(pushed, "vertex", "left").select(
+            "vertex", F.least("component", F.coalesce("_pushed", "component")).alias("component")
         )
-        merged = labels.unionByName(pushed).groupBy("vertex").agg(F.min("component").alias("component"))
         # Jump: take the label of the label.
         hop = merged.alias("m").join(
             merged.alias("p"), F.col("m.component") == F.col("p.vertex"), "left"
