@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.operators.cleaning import (
-    drop_duplicates_by_key, pad_clock_text, recode_flag, recode_placeholders, repoint, split_on,
-    standardise_text,
+    pad_clock_text, recode_flag, recode_placeholders, repoint, standardise_text,
 )
+from shiftwise.operators.gates import mark_first_per_key
 from shiftwise.operators.identity import connected_components, latest_decisions
 from shiftwise.plans import rules
 from shiftwise.plans.checks import check_counts
@@ -63,35 +63,31 @@ FROM shifts
 """
 
 
-def quarantine_tables(staff: DataFrame, shifts: DataFrame):
-    """(staff kept, staff quarantined, shifts kept, shifts quarantined), the
-    quarantined rows carrying the violated bound as their reason."""
-    staff_kept, staff_out = split_on(staff, rules.rate_out_of_range(), "hourly_rate outside [20, 100]")
-    shifts_kept, shifts_out = split_on(shifts, rules.hours_out_of_range(), "hours outside (0, 16]")
-    return staff_kept, staff_out, shifts_kept, shifts_out
+def quarantine_labels(staff: DataFrame, shifts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staff and shifts with ``quarantined`` and the violated bound as
+    ``reason``; an unknown (null) outcome stays in."""
+    staff_bad = rules.violated(rules.rate_out_of_range())
+    shift_bad = rules.violated(rules.hours_out_of_range())
+    return (
+        staff.withColumn("quarantined", staff_bad).withColumn(
+            "reason", F.when(staff_bad, F.lit("hourly_rate outside [20, 100]"))),
+        shifts.withColumn("quarantined", shift_bad).withColumn(
+            "reason", F.when(shift_bad, F.lit("hours outside (0, 16]"))),
+    )
 
 
 def quarantine_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every staff and shift row quarantined or kept; write both sides."""
+    """Label every staff and shift row quarantined or kept; each table is
+    written once, partitioned into its kept and quarantined rows."""
     store = _store(spark, "quarantine_out_of_range")
-    staff, shifts = read_table(spark, data_dir, "staff"), read_table(spark, data_dir, "shifts")
-    staff_kept, staff_out, shifts_kept, shifts_out = quarantine_tables(staff, shifts)
-    store.replace("staff_kept", staff_kept)
-    store.replace("staff_quarantined", staff_out)
-    store.replace("shifts_kept", shifts_kept)
-    store.replace("shifts_quarantined", shifts_out)
-
-    def labels(name: str, table: str, id_col: str, flag: bool) -> DataFrame:
-        return store.read(name).select(
-            F.lit(table).alias("table_name"), F.col(id_col).alias("row_id"), F.lit(flag).alias("quarantined")
-        )
-
-    return (
-        labels("staff_kept", "staff", "staff_id", False)
-        .unionByName(labels("staff_quarantined", "staff", "staff_id", True))
-        .unionByName(labels("shifts_kept", "shifts", "shift_id", False))
-        .unionByName(labels("shifts_quarantined", "shifts", "shift_id", True))
-    )
+    staff, shifts = quarantine_labels(read_table(spark, data_dir, "staff"), read_table(spark, data_dir, "shifts"))
+    store.replace("staff_checked", staff, partition_by=["quarantined"])
+    store.replace("shifts_checked", shifts, partition_by=["quarantined"])
+    return store.read("staff_checked").select(
+        F.lit("staff").alias("table_name"), F.col("staff_id").alias("row_id"), "quarantined"
+    ).unionByName(store.read("shifts_checked").select(
+        F.lit("shifts").alias("table_name"), F.col("shift_id").alias("row_id"), "quarantined"
+    ))
 
 
 QUARANTINE_OUT_OF_RANGE_SQL = """
@@ -121,16 +117,16 @@ SELECT shift_id, is_overnight, coalesce(is_overnight IN (0, 1), false) AS accept
 
 
 def drop_duplicate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first record per business key; write kept and removed rows."""
+    """Keep the first record per business key; write kept and removed rows.
+
+    The rows are labelled once and written as one table partitioned by
+    ``kept``, so the kept and removed sets come from a single pass.
+    """
     store = _store(spark, "drop_duplicate_shifts")
     shifts = read_table(spark, data_dir, "shifts")
-    kept, removed = drop_duplicates_by_key(shifts, list(rules.SHIFT_BUSINESS_KEY), DEDUPE_ORDER)
-    store.replace("shifts_kept", kept)
-    store.replace("shifts_removed", removed)
-    return (
-        store.read("shifts_kept").select("shift_id", F.lit(True).alias("kept"))
-        .unionByName(store.read("shifts_removed").select("shift_id", F.lit(False).alias("kept")))
-    )
+    marked = mark_first_per_key(shifts, list(rules.SHIFT_BUSINESS_KEY), DEDUPE_ORDER, "kept")
+    store.replace("shifts_deduplicated", marked, partition_by=["kept"])
+    return store.read("shifts_deduplicated").select("shift_id", "kept")
 
 
 DROP_DUPLICATE_SHIFTS_SQL = """
@@ -227,35 +223,47 @@ def clean_roster(
     quarantine out-of-range rates (with their people's shifts), hours and
     clock text that is still not HH:MM, recode flags and reject invalid
     ones, merge confirmed people, and last drop repeated shift records.
-    Returns (clean staff, clean shifts) as read back from the store.
+
+    Each stage labels rows with a ``reason`` (null = kept) and is written
+    once, partitioned by whether it was kept; the next stage reads the kept
+    side. Returns (clean staff, clean shifts) as read back from the store.
     """
     staff = recode_placeholders(standardise_text(staff, STANDARDISED), rules.TEXT_COLUMNS)
-    shifts = pad_clock_text(shifts, "start_time")
+    staff_reason = F.when(rules.violated(rules.rate_out_of_range()), F.lit("hourly_rate outside [20, 100]"))
+    store.replace("staff_stage", _labelled(staff.withColumn("reason", staff_reason)), partition_by=["kept"])
+    staff_stage = store.read("staff_stage")
+    staff_kept = staff_stage.where("kept").drop("kept", "reason")
+    gone = staff_stage.where("NOT kept").select("staff_id").distinct().withColumn("_gone", F.lit(True))
 
-    staff, staff_out = split_on(staff, rules.rate_out_of_range(), "hourly_rate outside [20, 100]")
-    store.replace("staff_quarantined", staff_out)
-    gone = store.read("staff_quarantined").select("staff_id").distinct()
-    shifts_of_gone = shifts.join(gone, "staff_id", "left_semi").withColumn("reason", F.lit("staff quarantined"))
-    shifts = shifts.join(gone, "staff_id", "left_anti")
-    shifts, bad_hours = split_on(shifts, rules.hours_out_of_range(), "hours outside (0, 16]")
-    shifts, bad_clock = split_on(shifts, rules.start_time_misformatted(), "start_time not HH:MM")
+    shifts = pad_clock_text(shifts, "start_time")
     recoded = recode_flag(shifts, "is_overnight", rules.VALID_FLAGS, flag_mapping or {})
-    bad_flag = recoded.where("NOT accepted").drop("accepted").withColumn("reason", F.lit("invalid is_overnight"))
-    shifts = recoded.where("accepted").drop("accepted")
+    shift_reason = (
+        F.when(F.col("_gone"), F.lit("staff quarantined"))
+        .when(rules.violated(rules.hours_out_of_range()), F.lit("hours outside (0, 16]"))
+        .when(rules.violated(rules.start_time_misformatted()), F.lit("start_time not HH:MM"))
+        .when(~F.col("accepted"), F.lit("invalid is_overnight"))
+    )
+    shift_stage = recoded.join(gone, "staff_id", "left").withColumn("reason", shift_reason)
+    store.replace("shifts_stage", _labelled(shift_stage.select(*SHIFT_COLUMNS, "reason")), partition_by=["kept"])
+    stage = store.read("shifts_stage")
 
-    store.replace("staff_id_map", survivor_map(staff, reviews))
+    store.replace("staff_id_map", survivor_map(staff_kept, reviews))
     id_map = store.read("staff_id_map")
-    staff, shifts = merge_people(staff, shifts, id_map)
-    shifts, repeated = drop_duplicates_by_key(shifts, list(rules.SHIFT_BUSINESS_KEY), DEDUPE_ORDER)
-    repeated = repeated.withColumn("reason", F.lit("repeated shift record"))
-
-    store.replace("staff_clean", staff.select(*STAFF_COLUMNS))
-    store.replace("shifts_clean", shifts.select(*SHIFT_COLUMNS))
-    removed = shifts_of_gone
-    for part in (bad_hours, bad_clock, bad_flag, repeated):
-        removed = removed.unionByName(part.select(*SHIFT_COLUMNS, "reason"))
+    merged_staff, repointed = merge_people(staff_kept, stage.where("kept").select(*SHIFT_COLUMNS), id_map)
+    store.replace("staff_clean", merged_staff.select(*STAFF_COLUMNS))
+    marked = mark_first_per_key(repointed, list(rules.SHIFT_BUSINESS_KEY), DEDUPE_ORDER, "kept")
+    store.replace("shifts_deduplicated", marked, partition_by=["kept"])
+    dedup = store.read("shifts_deduplicated")
+    removed = stage.where("NOT kept").select(*SHIFT_COLUMNS, "reason").unionByName(
+        dedup.where("NOT kept").select(*SHIFT_COLUMNS, F.lit("repeated shift record").alias("reason"))
+    )
     store.replace("shifts_removed", removed)
-    return store.read("staff_clean"), store.read("shifts_clean")
+    store.replace("staff_removed", staff_stage.where("NOT kept").select(*STAFF_COLUMNS, "reason"))
+    return store.read("staff_clean"), dedup.where("kept").select(*SHIFT_COLUMNS)
+
+
+def _labelled(df: DataFrame) -> DataFrame:
+    return df.withColumn("kept", F.col("reason").isNull())
 
 
 def recheck(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._made: set[str] = set()
+        self._schemas: dict = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -35,6 +36,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
         self._made.add(name)
+        self._schemas[name] = df.schema
         return self.path(name)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -42,10 +44,14 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._schemas.setdefault(name, df.schema)
         return self.path(name)
 
     def read(self, name: str, schema=None) -> DataFrame:
+        """Read a table back with the schema it was written with (so
+        partition columns keep their types), or with ``schema``."""
         reader = self.spark.read
+        schema = schema if schema is not None else self._schemas.get(name)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
