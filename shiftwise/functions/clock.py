@@ -40,8 +40,6 @@ def day_minutes(c: Column) -> Column:
     """Minutes since midnight of trimmed 'H:MM' / 'HH:MM' text with a valid hour
     (0-23) and minute (0-59); null for anything else."""
     t = F.trim(c)
-    h = F.regexp_extract(t, CLOCK_WITH_MINUTES, 1)
-    m = F.regexp_extract(t, CLOCK_WITH_MINUTES, 2)
-    ok = t.rlike(CLOCK_WITH_MINUTES)
-    hi, mi = h.try_cast("int"), m.try_cast("int")
-    return F.when(ok & (hi <= 23) & (mi <= 59), hi * 60 + mi)
+    hi = F.substring_index(t, ":", 1).try_cast("int")
+    mi = F.substring_index(t, ":", -1).try_cast("int")
+    return F.when(t.rlike(CLOCK_WITH_MINUTES) & (hi <= 23) & (mi <= 59), hi * 60 + mi)

@@ -32,31 +32,37 @@ def overlapping_pair_counts(
 
     ``intervals`` must hold one row per interval with ``end > start``;
     equal starts overlap, and an interval ending exactly where another
-    starts does not.
+    starts does not. Intervals with a null start or end are ignored (the
+    test sits after the event split, so an expensive start expression is
+    evaluated once, not again in a pushed-down filter).
     """
-    sized = intervals.groupBy(key).agg(F.count(F.lit(1)).alias("intervals"))
-    starts = intervals.groupBy(key, F.col(start).cast("double").alias("t")).agg(
-        F.count(F.lit(1)).alias("n")
-    ).withColumn("is_start", F.lit(1))
-    ends = intervals.groupBy(key, F.col(end).cast("double").alias("t")).agg(
-        F.count(F.lit(1)).alias("n")
-    ).withColumn("is_start", F.lit(0))
+    # Each interval emits a start event and an end event; equal events of a
+    # key collapse into one row with a count before the window.
+    def event(t: str, is_start: int):
+        return F.struct(F.col(t).cast("double").alias("t"), F.lit(is_start).alias("is_start"))
+
+    events = (
+        intervals.select(key, F.explode(F.array(event(start, 1), event(end, 0))).alias("_ev"))
+        .where(F.col("_ev.t").isNotNull())
+        .groupBy(key, "_ev.t", "_ev.is_start")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     # At equal times ends sort first, so C(e) counts starts strictly before e.
     w = Window.partitionBy(key).orderBy("t", "is_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    events = starts.unionByName(ends).withColumn(
+    events = events.withColumn(
         "starts_before", F.sum(F.when(F.col("is_start") == 1, F.col("n")).otherwise(0)).over(w)
     )
-    reach = (
-        events.where(F.col("is_start") == 0)
-        .groupBy(key)
-        .agg(F.sum(F.col("n").cast(_WIDE) * F.col("starts_before").cast(_WIDE)).alias("_reach"))
+    is_end = F.col("is_start") == 0
+    totals = events.groupBy(key).agg(
+        F.sum(F.when(~is_end, F.col("n"))).alias("intervals"),
+        F.sum(F.when(is_end, F.col("n").cast(_WIDE) * F.col("starts_before").cast(_WIDE))).alias("_reach"),
     )
     # Exact integer arithmetic: pair counts grow with the square of a key's size.
     n = F.col("intervals").cast(_WIDE)
     ranks = F.floor(n * (n + 1) / 2).cast(_WIDE)
-    return sized.join(reach, key).select(
+    return totals.select(
         key, "intervals", (F.col("_reach") - ranks).cast("bigint").alias("overlapping_pairs")
     )
 

@@ -435,17 +435,17 @@ CONSTRAINT_AUDIT_SQL = " UNION ALL ".join(
 # ---------------------------------------------------------------- overlaps
 
 def countable_shift_intervals(shifts: DataFrame) -> DataFrame:
-    """One row per distinct shift id with a readable date, clock and length:
-    staff_id, shift_id, start and end in minutes since 1970-01-01."""
-    date_ok = F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    day = F.unix_date(F.try_to_date(F.col("shift_date"), "yyyy-MM-dd"))
-    minute = day_minutes(F.col("start_time"))
+    """One row per distinct shift id with a staff id and a finite, positive
+    length: staff_id, shift_id, start and end in minutes since 1970-01-01.
+    The start (and so the end) is null unless the date is an ISO
+    yyyy-mm-dd date and the clock text is a valid H:MM or HH:MM."""
+    iso = F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    day = F.unix_date(F.when(iso, F.col("shift_date")).try_cast("date"))
     h = F.col("hours")
-    start = day.cast("bigint") * 1440 + minute
+    start = day.cast("bigint") * 1440 + day_minutes(F.col("start_time"))
     return (
-        shifts.where(F.col("staff_id").isNotNull() & date_ok & is_finite(h) & (h > 0))
+        shifts.where(F.col("staff_id").isNotNull() & is_finite(h) & (h > 0))
         .select("staff_id", "shift_id", start.alias("start_minute"), h.alias("hours"))
-        .where(F.col("start_minute").isNotNull())
         .distinct()
         .withColumn("end_minute", F.col("start_minute") + F.col("hours") * 60.0)
     )
