@@ -4,8 +4,8 @@ The feed is read as a stream of files in arrival order. Each micro-batch is
 validated by exactly the rules of the batch load (``plans.feed``) and its
 results are written to tables partitioned by the micro-batch id (``epoch``):
 
-* ``seen_lines``   - delivered (source_file, line_no) keys, for re-sent files;
-* ``lines``        - every delivered line with status and reason;
+* ``lines``        - every delivered line with status and reason (its
+  (source_file, line_no) keys also recognise re-sent files);
 * ``accepted``     - typed shift rows appended to the stored shifts;
 * ``rejected``     - the quarantine, with reasons;
 * ``daily_deltas`` - shifts and hours added per (site, shift_date).
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftwise.plans import feed as feed_rules
 from shiftwise.sources import SCHEMAS, TableStore
 
-STATE_TABLES = ("seen_lines", "lines", "accepted", "rejected", "daily_deltas")
+STATE_TABLES = ("lines", "accepted", "rejected", "daily_deltas")
 
 
 class ShiftFeedIngest:
@@ -61,7 +61,7 @@ class ShiftFeedIngest:
         return self.store.spark.read.parquet(self.store.path(name)).where(F.col("epoch") == epoch)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        seen = self._before("seen_lines", epoch, "source_file string, line_no int")
+        seen = self._before("lines", epoch, "source_file string, line_no int")
         accepted_before = self._before("accepted", epoch, "shift_id bigint")
         first = feed_rules.earliest_deliveries(batch)
         resent = seen.select(*feed_rules.DELIVERY_KEY).join(
@@ -71,7 +71,6 @@ class ShiftFeedIngest:
         stored = self.stored_shifts.select("shift_id").unionByName(accepted_before.select("shift_id"))
         self._write("lines", feed_rules.validate_lines(fresh, self.staff, stored), epoch)
         lines = self._read_epoch("lines", epoch).drop("epoch")
-        self._write("seen_lines", lines.select(*feed_rules.DELIVERY_KEY), epoch)
         accepted = feed_rules.accepted_shifts(lines)
         self._write("accepted", accepted, epoch)
         self._write("rejected", lines.where(F.col("status") == "rejected"), epoch)
