@@ -4,6 +4,7 @@ The feed is read as a stream of files in arrival order. Each micro-batch is
 validated by exactly the rules of the batch load (``plans.feed``) and its
 results are written to tables partitioned by the micro-batch id (``epoch``):
 
+* ``parsed``       - the micro-batch's new deliveries with typed columns;
 * ``lines``        - every delivered line with status and reason (its
   (source_file, line_no) keys also recognise re-sent files);
 * ``accepted``     - typed shift rows appended to the stored shifts;
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftwise.plans import feed as feed_rules
 from shiftwise.sources import SCHEMAS, TableStore
 
-STATE_TABLES = ("lines", "accepted", "rejected", "daily_deltas")
+STATE_TABLES = ("parsed", "lines", "accepted", "rejected", "daily_deltas")
 
 
 class ShiftFeedIngest:
@@ -69,7 +70,9 @@ class ShiftFeedIngest:
         )
         fresh = first.join(resent, list(feed_rules.DELIVERY_KEY), "left_anti")
         stored = self.stored_shifts.select("shift_id").unionByName(accepted_before.select("shift_id"))
-        self._write("lines", feed_rules.validate_lines(fresh, self.staff, stored), epoch)
+        self._write("parsed", feed_rules.parse_lines(fresh), epoch)
+        parsed = self._read_epoch("parsed", epoch).drop("epoch")
+        self._write("lines", feed_rules.label_parsed(parsed, self.staff, stored), epoch)
         lines = self._read_epoch("lines", epoch).drop("epoch")
         accepted = feed_rules.accepted_shifts(lines)
         self._write("accepted", accepted, epoch)
