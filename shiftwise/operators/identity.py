@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     labels = both.groupBy(F.col("a").alias("vertex")).agg(
         F.min(F.least("a", "b")).alias("component")
-    ).checkpoint()
+    )
     for _ in range(max_rounds):
         # Propagate: a vertex takes the smallest label among its neighbours.
         pushed = (
@@ -56,19 +56,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             .agg(F.min("component").alias("_pushed"))
         )
         merged = labels.join(pushed, "vertex", "left").select(
-            "vertex", F.least("component", F.coalesce("_pushed", "component")).alias("component")
+            "vertex",
+            F.col("component").alias("_old"),
+            F.least("component", F.coalesce("_pushed", "component")).alias("component"),
         )
-        # Jump: take the label of the label.
+        # Jump: take the label of the label. The round's outcome, with a
+        # flag for labels that moved, is checkpointed to cut the lineage.
         hop = merged.alias("m").join(
             merged.alias("p"), F.col("m.component") == F.col("p.vertex"), "left"
         ).select(
             F.col("m.vertex").alias("vertex"),
             F.least(F.col("m.component"), F.coalesce(F.col("p.component"), F.col("m.component"))).alias("component"),
-        ).checkpoint()
-        changed = hop.alias("n").join(labels.alias("o"), "vertex").where(
-            F.col("n.component") != F.col("o.component")
-        ).limit(1).count()
-        labels = hop
-        if changed == 0:
+            F.col("m._old").alias("_old"),
+        )
+        hop = hop.withColumn("_moved", F.col("component") != F.col("_old")).drop("_old").checkpoint()
+        labels = hop.drop("_moved")
+        if hop.where("_moved").isEmpty():
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
