@@ -999,3 +999,33 @@ def approx_hours_quantiles_by_site(
         .agg(q.alias("_q"))
         .select("site", *(F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))))
     )
+
+
+# ---------------------------------------------------------------- weekly load
+
+def weekly_hours_over_limit(spark: SparkSession, data_dir: str, limit: float = 48.0) -> DataFrame:
+    """Per person and ISO week (Monday start): shifts and hours, kept when the
+    week's hours exceed ``limit``. Only ISO-dated shifts with a staff id
+    count; NaN hours make the week NaN, which exceeds every limit."""
+    iso = F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    day = F.when(iso, F.col("shift_date")).try_cast("date")
+    week = F.date_format(F.date_trunc("week", day), "yyyy-MM-dd")
+    return (
+        _shifts(spark, data_dir)
+        .where(F.col("staff_id").isNotNull())
+        .select("staff_id", week.alias("week_start"), "hours")
+        .where(F.col("week_start").isNotNull())
+        .groupBy("staff_id", "week_start")
+        .agg(F.count(F.lit(1)).alias("shifts"), F.sum("hours").alias("hours"))
+        .where(F.col("hours") > limit)
+    )
+
+
+WEEKLY_HOURS_OVER_LIMIT_SQL = """
+SELECT staff_id, strftime(date_trunc('week', TRY_CAST(shift_date AS DATE)), '%Y-%m-%d') AS week_start,
+       count(*) AS shifts, CAST(sum(hours) AS DOUBLE) AS hours
+FROM shifts
+WHERE staff_id IS NOT NULL AND regexp_full_match(shift_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND TRY_CAST(shift_date AS DATE) IS NOT NULL
+GROUP BY 1, 2 HAVING sum(hours) > 48.0
+"""
