@@ -1,6 +1,6 @@
 """Checks against the canonical site list and the feed's arrival times.
 
-``sites`` is the reference list of site names; ``staff.site`` is free text
+``sites`` is the canonical list of site names; ``staff.site`` is free text
 that should match one of them. Matching is on the normalised text (outer
 spaces removed, upper-cased), so case and spacing variants still find their
 site, while names that match nothing are reported.

@@ -23,6 +23,7 @@ def test_held_out_accuracy_beats_majority(spark, data_root):
 
 
 def test_candidates_are_linear_in_block_size(spark):
+    # Made-up staff records: one name block of seven spellings and one lone record.
     rows = [(i, "Ann", "Lee", "Cleaner", "Harrowgate", 25.0, "2024-01-01") for i in range(1, 7)]
     rows.append((7, " ann", "LEE ", "Cleaner", "Harrowgate", 25.0, "2024-01-01"))
     rows.append((8, "Bo", None, None, None, None, None))
