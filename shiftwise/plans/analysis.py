@@ -969,13 +969,16 @@ def approx_distinct_staff_per_site(
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct staff per site.
 
-    Sketches merge map-side, so the shuffle carries one small sketch per site
-    and partition instead of every (site, staff_id) pair. The 1% standard
-    error keeps estimates well inside a 5% tolerance.
+    Shifts are first reduced to the staff ids they mention (a partially
+    aggregated group-by, so a person with a third of all shifts costs one row
+    per partition), the ids meet the staff table once each, and the sketch
+    per site merges map-side: the shuffles carry ids and small sketches, never
+    every (site, staff_id) shift pair. A 1% standard error keeps estimates well
+    inside a 5% tolerance.
     """
     staff = _staff(spark, data_dir).select("staff_id", "site")
-    joined = _shifts(spark, data_dir).select("staff_id").join(staff, "staff_id")
-    return joined.groupBy("site").agg(
+    rostered = _shifts(spark, data_dir).where(F.col("staff_id").isNotNull()).select("staff_id").distinct()
+    return rostered.join(staff, "staff_id").groupBy("site").agg(
         F.approx_count_distinct("staff_id", relative_error).cast("double").alias("staff_estimate")
     )
 
