@@ -33,7 +33,7 @@ def per_column_counts(
 def key_summary(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Total rows and distinct key values. A composite key is compared as a
     whole (a struct), so a null part is a value and no row is skipped."""
-    k = F.struct(*key) if len(key) > 1 else F.col(key[0])
+    k = F.struct(*key)
     return df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(k).alias("distinct_keys"))
 
 
