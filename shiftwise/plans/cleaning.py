@@ -224,9 +224,9 @@ def clean_roster(
     clock text that is still not HH:MM, recode flags and reject invalid
     ones, merge confirmed people, and last drop repeated shift records.
 
-    Each stage labels rows with a ``reason`` (null = kept) and is written
-    once, partitioned by whether it was kept; the next stage reads the kept
-    side. Returns (clean staff, clean shifts) as read back from the store.
+    Each stage labels rows with a ``reason`` (null = kept); removed rows are
+    written with their reason and the kept rows flow on. Returns (clean
+    staff, clean shifts) as read back from the store.
     """
     staff = recode_placeholders(standardise_text(staff, STANDARDISED), rules.TEXT_COLUMNS)
     staff_reason = F.when(rules.violated(rules.rate_out_of_range()), F.lit("hourly_rate outside [20, 100]"))
@@ -243,18 +243,23 @@ def clean_roster(
         .when(rules.violated(rules.start_time_misformatted()), F.lit("start_time not HH:MM"))
         .when(~F.col("accepted"), F.lit("invalid is_overnight"))
     )
-    shift_stage = recoded.join(gone, "staff_id", "left").withColumn("reason", shift_reason)
-    store.replace("shifts_stage", _labelled(shift_stage.select(*SHIFT_COLUMNS, "reason")), partition_by=["kept"])
-    stage = store.read("shifts_stage")
+    # The shift labels are row-local plus a join with the (small) set of
+    # quarantined people, so the kept side is recomputed from the scan rather
+    # than written: only the removed rows are materialised here, and the
+    # fact table is written once, after de-duplication.
+    stage = recoded.join(gone, "staff_id", "left").withColumn("reason", shift_reason)
+    stage = stage.select(*SHIFT_COLUMNS, "reason")
+    store.replace("shifts_set_aside", stage.where(F.col("reason").isNotNull()))
 
     store.replace("staff_id_map", survivor_map(staff_kept, reviews))
     id_map = store.read("staff_id_map")
-    merged_staff, repointed = merge_people(staff_kept, stage.where("kept").select(*SHIFT_COLUMNS), id_map)
+    kept_shifts = stage.where(F.col("reason").isNull()).select(*SHIFT_COLUMNS)
+    merged_staff, repointed = merge_people(staff_kept, kept_shifts, id_map)
     store.replace("staff_clean", merged_staff.select(*STAFF_COLUMNS))
     marked = mark_first_per_key(repointed, list(rules.SHIFT_BUSINESS_KEY), DEDUPE_ORDER, "kept")
     store.replace("shifts_deduplicated", marked, partition_by=["kept"])
     dedup = store.read("shifts_deduplicated")
-    removed = stage.where("NOT kept").select(*SHIFT_COLUMNS, "reason").unionByName(
+    removed = store.read("shifts_set_aside").unionByName(
         dedup.where("NOT kept").select(*SHIFT_COLUMNS, F.lit("repeated shift record").alias("reason"))
     )
     store.replace("shifts_removed", removed)
