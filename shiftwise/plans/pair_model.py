@@ -113,7 +113,17 @@ def duplicate_pair_model(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = read_table(spark, data_dir, "staff")
     reviews = read_table(spark, data_dir, "identity_reviews")
     labelled = labelled_pairs(staff, reviews)
-    model = train(pair_features(labelled, staff))
     reviewed = latest_decisions(reviews, "staff_id", "candidate_id", "decision", ["reviewed_at", "review_id"])
     unreviewed = candidate_pairs(staff).join(reviewed.select("a", "b"), ["a", "b"], "left_anti")
+    same, different = labelled.agg(
+        F.count_if(F.col("label") == 1.0), F.count_if(F.col("label") == 0.0)
+    ).first()
+    if not same or not different:
+        # Nothing to learn a boundary from: candidates are listed unscored.
+        return unreviewed.select(
+            F.col("a").alias("staff_id"), F.col("b").alias("candidate_id"),
+            F.lit(None).cast("double").alias("same_probability"),
+            F.lit(None).cast("boolean").alias("predicted_same"),
+        )
+    model = train(pair_features(labelled, staff))
     return score(model, pair_features(unreviewed, staff))
