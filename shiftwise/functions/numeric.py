@@ -38,8 +38,3 @@ def exact_mean(c: Column, places: int, result_type: str) -> Column:
     """
     d = exact_decimal(c)
     return round_half_away(F.try_divide(F.sum(d), F.count(d)), places).cast(result_type)
-
-
-def nan_safe_max_text(c: Column) -> Column:
-    """Shortest round-trip text of a double, as Spark writes it."""
-    return c.cast("string")

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 PLACEHOLDER_TOKENS = ("N/A", "NA", "UNKNOWN", "NULL", "-")
 
 
-def strip_spaces(c: Column) -> Column:
-    """Remove outer U+0020 spaces only; tabs and other whitespace survive."""
-    return F.trim(c)
-
-
 def normalised_text(c: Column) -> Column:
     """Outer spaces removed, then upper-cased (Unicode); null stays null."""
     return F.upper(F.trim(c))

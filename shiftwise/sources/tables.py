@@ -51,8 +51,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one roster table from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def roster_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFrame, ...]:
-    """Read several roster tables at once, in the order named."""
-    return tuple(read_table(spark, data_dir, n) for n in names)

@@ -29,9 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftwise.plans import feed as feed_rules
 from shiftwise.sources import SCHEMAS, TableStore
 
-STATE_TABLES = ("parsed", "lines", "accepted", "rejected", "daily_deltas")
-
-
 class ShiftFeedIngest:
     """The per-micro-batch work of the ingest, usable with ``foreachBatch``."""
 
