@@ -7,8 +7,8 @@ always equals the input and each rejected row carries its reason.
 Choosing one row per key never collects a key's rows in one task: identical
 rows are first collapsed into (row, copies) by a partial aggregation, the
 winner per key is a ``min`` over a struct (also partially aggregated), and
-the winner is matched back on every column, a high-cardinality join key, so a
-key holding a third of the table still spreads over many tasks.
+the winner is marked by grouping on every column, a high-cardinality key, so
+a key holding a third of the table still spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -48,10 +48,6 @@ def foreign_key_outcome(
     return child.join(keys, key, "left").withColumn("outcome", outcome).drop("_parent")
 
 
-def _ordering(order: Sequence[Column | str]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
-
-
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the least in ``order`` (nulls first), then by the
     remaining columns, as a partially aggregated ``min`` of a struct."""
@@ -65,33 +61,28 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     )
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        eq = left[c].eqNullSafe(right[c])
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
 def mark_first_per_key(
     df: DataFrame, key: Sequence[str], order: Sequence[str], flag: str = "is_first"
 ) -> DataFrame:
     """Every input row, with ``flag`` true for exactly one row per key.
 
     The winner is the least row in ``order`` then the remaining columns
-    (nulls first); among identical copies of it, one is flagged.
+    (nulls first); among identical copies of it, one is flagged. Winners are
+    marked by a union with the distinct rows and a second grouping on every
+    column (which groups nulls together natively), not by a join: three
+    shuffles, all on high-cardinality keys.
     """
     cols = df.columns
     variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    winners = first_per_key(df, key, order).withColumn("_win", F.lit(True)).alias("w")
-    v = variants.alias("v")
-    labelled = v.join(winners, _null_safe_on(v, winners, cols), "left").select(
-        *[F.col(f"v.{c}").alias(c) for c in cols],
-        "v._copies",
-        F.coalesce(F.col("w._win"), F.lit(False)).alias("_win"),
+    winners = first_per_key(variants.drop("_copies"), key, order)
+    marked = (
+        variants.withColumn("_win", F.lit(False))
+        .unionByName(winners.withColumn("_copies", F.lit(0).cast("bigint")).withColumn("_win", F.lit(True)))
+        .groupBy(*cols)
+        .agg(F.sum("_copies").alias("_copies"), F.max("_win").alias("_win"))
     )
     copies = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
-    return labelled.select(*cols, "_win", copies).select(
+    return marked.select(*cols, "_win", copies).select(
         *cols, (F.col("_win") & (F.col("_copy") == 1)).alias(flag)
     )
 
