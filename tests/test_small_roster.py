@@ -6,9 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from shiftwise.plans import analysis
+from shiftwise.operators.gates import foreign_key_outcome, not_null_gate
+from shiftwise.plans import analysis, profiling
 from shiftwise.runtime import run_folder
 from shiftwise.sources import SCHEMAS
+from shiftwise.sources.tables import STAFF_COLUMNS
 
 # Made-up practice roster: ten staff with shifts over nine days, then two
 # more people who never worked a shift.
@@ -87,3 +89,64 @@ def test_extended_subqueries(spark, extended):
     assert above == [1, 2, 3, 4, 8, 10]
     bands = {r.staff_id: r.hours_band for r in analysis.staff_hours_band(spark, extended).collect()}
     assert len(bands) == 10 and {k for k, v in bands.items() if v == "Above average"} == {1, 2, 3, 4, 8, 10}
+
+
+# Made-up defects planted into the practice roster: a second record for one
+# person, case/space and placeholder site text, a null role, a tenfold rate,
+# a repeated shift, impossible lengths, an orphan, an unpadded time, a flag of 2.
+PLANTED_STAFF = [
+    (13, "Priya", "Nair", "Console Operator", "Prospect", 29.10, "2026-03-02"),
+    (14, "Omar", "Haddad", "Console Operator", "prospect ", 27.10, "2026-04-15"),
+    (15, "Lena", "Vogel", "Console Operator", "N/A", 28.50, "2026-05-01"),
+    (16, "Tariq", "Aziz", "Console Operator", "", 28.50, "2026-05-06"),
+    (17, "Hana", "Sato", None, "Modbury", 28.50, "2026-05-20"),
+    (18, "Dev", "Kapoor", "Console Operator", "Glenelg", 285.00, "2026-06-01"),
+]
+PLANTED_SHIFTS = [
+    (21, 1, "2026-08-01", "22:00", 8.0, 1), (22, 3, "2026-08-11", "06:00", 0.0, 0),
+    (23, 5, "2026-08-12", "14:00", 26.0, 0), (24, 99, "2026-08-13", "22:00", 8.0, 1),
+    (25, 2, "2026-08-14", "9:00", 7.0, 0), (26, 4, "2026-08-15", "22:00", 8.0, 2),
+]
+
+
+@pytest.fixture(scope="module")
+def dirty(spark):
+    staff_batch = spark.createDataFrame(PLANTED_STAFF, SCHEMAS["staff"])
+    gated = not_null_gate(staff_batch, STAFF_COLUMNS)
+    assert [r.staff_id for r in gated.where("NOT accepted").collect()] == [17]
+    staff = spark.createDataFrame(STAFF + NEVER_WORKED, SCHEMAS["staff"]).unionByName(
+        gated.where("accepted").drop("accepted", "reason"))
+    shift_batch = spark.createDataFrame(PLANTED_SHIFTS, SCHEMAS["shifts"])
+    outcome = foreign_key_outcome(shift_batch, staff, "staff_id")
+    assert [r.shift_id for r in outcome.where("outcome != 'accepted'").collect()] == [24]
+    shifts = spark.createDataFrame(SHIFTS, SCHEMAS["shifts"]).unionByName(
+        outcome.where("outcome = 'accepted'").drop("outcome"))
+    root = run_folder(spark, "small-roster-dirty")
+    staff.write.parquet(f"{root}/staff.parquet")
+    shifts.write.parquet(f"{root}/shifts.parquet")
+    return root
+
+
+def test_dirty_profile(spark, dirty):
+    counts = {r.table_name: r.rows for r in profiling.roster_row_counts(spark, dirty).collect()}
+    assert counts == {"staff": 17, "shifts": 25}
+    people = profiling.duplicate_people(spark, dirty).collect()
+    assert [(r.first_name, r.last_name, r.staff_ids) for r in people] == [("Priya", "Nair", [1, 13])]
+    records = profiling.duplicate_shift_records(spark, dirty).collect()
+    assert [(r.staff_id, r.shift_date, r.start_time, r.times_seen) for r in records] == [(1, "2026-08-01", "22:00", 2)]
+    blank = {r.column_name: r.blank_looking for r in profiling.disguised_missing_text(spark, dirty).collect()}
+    assert blank["site"] == 2
+    assert tuple(profiling.site_spelling_variants(spark, dirty).first()) == (6, 5)
+    bad = {(r.table_name, r.row_id) for r in profiling.out_of_range_rows(spark, dirty).collect()}
+    assert bad == {("shifts", 22), ("shifts", 23), ("staff", 18)}
+    flags = {r.value: r.times_seen for r in profiling.category_frequencies(spark, dirty).collect()
+             if r.column_name == "is_overnight"}
+    assert flags == {"0": 14, "1": 10, "2": 1}
+    assert tuple(profiling.orphan_shifts(spark, dirty).first()) == (0, None)
+    idle = sorted(r.staff_id for r in analysis.staff_without_shifts(spark, dirty).collect())
+    assert idle == [11, 12, 13, 14, 15, 16, 18]
+    lengths = {r.characters: r.times_seen for r in profiling.start_time_length_histogram(spark, dirty).collect()}
+    assert lengths == {4: 1, 5: 24}
+    assert profiling.overnight_flag_early_start(spark, dirty).count() == 0
+    assert profiling.day_flag_late_start(spark, dirty).count() == 0
+    assert sorted(r.shift_id for r in profiling.shift_span_overrun(spark, dirty).collect()) == [5, 8, 23]
