@@ -6,10 +6,12 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shiftwise.operators.gates import foreign_key_outcome, not_null_gate
-from shiftwise.plans import analysis, profiling
+from shiftwise.plans import analysis, checks, cleaning, profiling
 from shiftwise.runtime import run_folder
-from shiftwise.sources import SCHEMAS
+from shiftwise.sources import SCHEMAS, TableStore
 from shiftwise.sources.tables import STAFF_COLUMNS
 
 # Made-up practice roster: ten staff with shifts over nine days, then two
@@ -150,3 +152,34 @@ def test_dirty_profile(spark, dirty):
     assert profiling.overnight_flag_early_start(spark, dirty).count() == 0
     assert profiling.day_flag_late_start(spark, dirty).count() == 0
     assert sorted(r.shift_id for r in profiling.shift_span_overrun(spark, dirty).collect()) == [5, 8, 23]
+
+
+def test_dirty_report_verdict_and_cleaning(spark, dirty):
+    staff = spark.read.parquet(f"{dirty}/staff.parquet")
+    shifts = spark.read.parquet(f"{dirty}/shifts.parquet")
+    report = {r.check_name: (r.rows, r.groups) for r in checks.findings(staff, shifts).collect()}
+    assert report["duplicate_people"] == (2, 1) and report["duplicate_shift_records"] == (2, 1)
+    assert report["hours_out_of_range"][0] == 2 and report["rate_out_of_range"][0] == 1
+    assert report["site_spelling_variants"][0] == 1 and report["disguised_missing_text"][0] == 2
+    assert report["start_time_format"][0] == 1 and report["invalid_overnight_flag"][0] == 1
+    assert report["zero_hours"][0] == 1 and report["shift_span_overrun"][0] == 3
+    assert report["orphan_shifts"][0] == 0 and report["null_required"][0] == 0
+    verdict = {r.metric: (r.blockers, r.safe) for r in checks.verdict(checks.findings(staff, shifts)).collect()}
+    assert verdict == {"hours": (2, False), "wage_cost": (4, False), "headcount": (1, False)}
+
+    # Made-up review: HR confirmed that records 1 and 13 are one person.
+    reviews = spark.createDataFrame(
+        [(1, 13, 1, "same", "2026-09-01 10:00:00", "hr.test", None)],
+        SCHEMAS["identity_reviews"].replace("timestamp_ntz", "string"),
+    ).withColumn("reviewed_at", F.col("reviewed_at").cast("timestamp_ntz"))
+    store = TableStore(spark, run_folder(spark, "small-roster-clean"))
+    clean_staff, clean_shifts = cleaning.clean_roster(staff, shifts, reviews, store)
+    after = checks.check_counts(clean_staff, clean_shifts)
+    assert after.where(F.col("check_name").isin(*cleaning.RECHECKS) & (F.col("rows") > 0)).count() == 0
+    assert sorted(r.staff_id for r in clean_staff.collect()) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 14, 15, 16]
+    removed = {r.shift_id: r.reason for r in store.read("shifts_removed").collect()}
+    assert removed == {22: "hours outside (0, 16]", 23: "hours outside (0, 16]",
+                       26: "invalid is_overnight", 21: "repeated shift record"}
+    assert clean_shifts.count() == 25 - len(removed)
+    sites = {r.site for r in clean_staff.collect()}
+    assert sites == {"PROSPECT", "GLENELG", "MODBURY", None}
