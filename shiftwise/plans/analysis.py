@@ -988,17 +988,24 @@ def approx_hours_quantiles_by_site(
 ) -> DataFrame:
     """Greenwald-Khanna quartiles of finite hours per site.
 
-    ``accuracy`` 1000 bounds the rank error to 0.1% of the group size; each
-    returned value is one of the group's values.
+    Shifts are collapsed to (staff_id, hours, count) before they meet the
+    staff table, so the join shuffles distinct values per person, not every
+    shift; the rows are re-expanded after the join, in the same stage that
+    feeds the map-side sketch. ``accuracy`` 1000 bounds the rank error to
+    0.1% of the group size; each returned value is one of the group's values.
     """
     staff = _staff(spark, data_dir).select("staff_id", "site")
     h = F.col("hours")
-    joined = (
-        _shifts(spark, data_dir).where(is_finite(h)).select("staff_id", "hours").join(staff, "staff_id")
+    per_value = (
+        _shifts(spark, data_dir).where(is_finite(h))
+        .groupBy("staff_id", "hours").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    rows = per_value.join(staff, "staff_id").select(
+        "site", "hours", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")
     )
     q = F.percentile_approx("hours", [0.25, 0.5, 0.75], accuracy)
     return (
-        joined.groupBy("site")
+        rows.groupBy("site")
         .agg(q.alias("_q"))
         .select("site", *(F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))))
     )
