@@ -68,16 +68,15 @@ def mark_first_per_key(
 
     The winner is the least row in ``order`` then the remaining columns
     (nulls first); among identical copies of it, one is flagged. Winners are
-    marked by a union with the distinct rows and a second grouping on every
-    column (which groups nulls together natively), not by a join: three
-    shuffles, all on high-cardinality keys.
+    marked by a union with the rows and a grouping on every column (which
+    collapses identical copies map-side and groups nulls together natively),
+    not by a join: two shuffles, the winners' one partially aggregated.
     """
     cols = df.columns
-    variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    winners = first_per_key(variants.drop("_copies"), key, order)
+    winners = first_per_key(df, key, order)
     marked = (
-        variants.withColumn("_win", F.lit(False))
-        .unionByName(winners.withColumn("_copies", F.lit(0).cast("bigint")).withColumn("_win", F.lit(True)))
+        df.select(*cols, F.lit(1).cast("bigint").alias("_copies"), F.lit(False).alias("_win"))
+        .unionByName(winners.select(*cols, F.lit(0).cast("bigint").alias("_copies"), F.lit(True).alias("_win")))
         .groupBy(*cols)
         .agg(F.sum("_copies").alias("_copies"), F.max("_win").alias("_win"))
     )
