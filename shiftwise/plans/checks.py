@@ -218,3 +218,70 @@ def violating_rows(staff: DataFrame, shifts: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _quality_report_sql() -> str:
+    """The findings report in plain SQL over staff and shifts."""
+    hour = (
+        "CASE WHEN instr(start_time, ':') > 0 AND regexp_full_match(trim(split_part(start_time, ':', 1)), '[0-9]+') "
+        "THEN TRY_CAST(trim(split_part(start_time, ':', 1)) AS INTEGER) END"
+    )
+    blank = " OR ".join(
+        f"({c} IS NOT NULL AND upper(trim({c})) IN ('', 'N/A', 'NA', 'UNKNOWN', 'NULL', '-'))"
+        for c in rules.TEXT_COLUMNS
+    )
+    staff_nulls = " OR ".join(f"{c} IS NULL" for c in STAFF_COLUMNS)
+    shift_nulls = " OR ".join(f"{c} IS NULL" for c in SHIFT_COLUMNS)
+    counts = {
+        "duplicate_staff_ids": "SELECT coalesce(sum(n), 0) AS r, count(*) AS g FROM (SELECT count(*) n FROM staff GROUP BY staff_id HAVING count(*) > 1)",
+        "duplicate_people": "SELECT coalesce(sum(n), 0) AS r, count(*) AS g FROM (SELECT count(*) n FROM staff GROUP BY first_name, last_name HAVING count(*) > 1)",
+        "duplicate_shift_ids": "SELECT coalesce(sum(n), 0) AS r, count(*) AS g FROM (SELECT count(*) n FROM shifts GROUP BY shift_id HAVING count(*) > 1)",
+        "duplicate_shift_records": "SELECT coalesce(sum(n), 0) AS r, count(*) AS g FROM (SELECT count(*) n FROM shifts GROUP BY staff_id, shift_date, start_time HAVING count(*) > 1)",
+        "site_spelling_variants": (
+            "SELECT count(*) AS r, count(*) AS g FROM staff s JOIN ("
+            " SELECT k, min(site) AS preferred FROM ("
+            "  SELECT site, upper(trim(site)) AS k, count(*) AS n, max(count(*)) OVER (PARTITION BY upper(trim(site))) AS top"
+            "  FROM staff WHERE site IS NOT NULL GROUP BY site) WHERE n = top GROUP BY k) p"
+            " ON upper(trim(s.site)) = p.k WHERE s.site <> p.preferred"
+        ),
+        "disguised_missing_text": f"SELECT count(*) AS r, count(*) AS g FROM staff WHERE {blank}",
+        "rate_out_of_range": "SELECT count(*) AS r, count(*) AS g FROM staff WHERE NOT (hourly_rate >= 20 AND hourly_rate <= 100)",
+        "hours_out_of_range": "SELECT count(*) AS r, count(*) AS g FROM shifts WHERE NOT (hours > 0 AND hours <= 16)",
+        "zero_hours": "SELECT count(*) AS r, count(*) AS g FROM shifts WHERE hours = 0",
+        "start_time_format": "SELECT count(*) AS r, count(*) AS g FROM shifts WHERE NOT regexp_full_match(start_time, '[0-9]{2}:[0-9]{2}')",
+        "invalid_overnight_flag": "SELECT count(*) AS r, count(*) AS g FROM shifts WHERE is_overnight IS NOT NULL AND is_overnight NOT IN (0, 1)",
+        "overnight_flag_early_start": f"SELECT count(*) AS r, count(*) AS g FROM shifts WHERE is_overnight = 1 AND {hour} < 12",
+        "day_flag_late_start": f"SELECT count(*) AS r, count(*) AS g FROM shifts WHERE is_overnight = 0 AND {hour} >= 22",
+        "shift_span_overrun": f"SELECT count(*) AS r, count(*) AS g FROM shifts WHERE {hour} + hours > 30",
+        "orphan_shifts": (
+            "SELECT count(*) AS r, count(*) AS g FROM shifts sh WHERE sh.staff_id IS NOT NULL"
+            " AND NOT EXISTS (SELECT 1 FROM staff st WHERE st.staff_id = sh.staff_id)"
+        ),
+        "null_required": (
+            f"SELECT a + b AS r, a + b AS g FROM (SELECT (SELECT count(*) FROM staff WHERE {staff_nulls}) AS a,"
+            f" (SELECT count(*) FROM shifts WHERE {shift_nulls}) AS b)"
+        ),
+    }
+    parts = []
+    for name, (table, action) in CHECKS.items():
+        severity = "blocking" if name in BLOCKING else "warning"
+        action_sql = action.replace("'", "''")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS check_name, '{severity}' AS severity, "
+            f"CAST(r AS BIGINT) AS rows, CAST(g AS BIGINT) AS groups, '{action_sql}' AS action "
+            f"FROM ({counts[name]})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
+
+FITNESS_VERDICT_SQL = f"""
+WITH r AS ({QUALITY_REPORT_SQL}),
+m(metric, check_name) AS (VALUES {", ".join(f"('{m}', '{c}')" for m, cs in METRIC_BLOCKERS.items() for c in cs)}),
+j AS (SELECT m.metric, m.check_name, r.rows > 0 AS found FROM m JOIN r USING (check_name))
+SELECT metric, CAST(count(*) FILTER (WHERE found) AS INTEGER) AS blockers,
+       coalesce(list_sort(list(check_name) FILTER (WHERE found)), []) AS blocking_checks,
+       count(*) FILTER (WHERE found) = 0 AS safe
+FROM j GROUP BY metric
+"""
