@@ -5,8 +5,10 @@ validated by exactly the rules of the batch load (``plans.feed``) and its
 results are written to tables partitioned by the micro-batch id (``epoch``):
 
 * ``parsed``       - the micro-batch's new deliveries with typed columns;
-* ``lines``        - every delivered line with status and reason (its
-  (source_file, line_no) keys also recognise re-sent files);
+* ``lines``        - every delivered line with status and reason, also
+  partitioned by a hash bucket of source_file: a re-sent file keeps its
+  path, so a micro-batch looks for earlier deliveries only in the buckets
+  of its own files, not through the whole history;
 * ``accepted``     - typed shift rows appended to the stored shifts;
 * ``rejected``     - the quarantine, with reasons;
 * ``daily_deltas`` - shifts and hours added per (site, shift_date).
@@ -29,6 +31,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftwise.plans import feed as feed_rules
 from shiftwise.sources import SCHEMAS, TableStore
 
+FILE_BUCKETS = 256
+
+
+def file_bucket(source_file):
+    """Hash bucket of an export file path (stable across runs)."""
+    return F.pmod(F.xxhash64(source_file), F.lit(FILE_BUCKETS)).cast("int")
+
+
 class ShiftFeedIngest:
     """The per-micro-batch work of the ingest, usable with ``foreachBatch``."""
 
@@ -46,12 +56,15 @@ class ShiftFeedIngest:
             return spark.createDataFrame([], empty_schema + ", epoch bigint")
         return df.where(F.col("epoch") < epoch)
 
-    def _write(self, name: str, df: DataFrame, epoch: int) -> None:
+    def _write(self, name: str, df: DataFrame, epoch: int, by_file: bool = False) -> None:
+        parts = ["bucket", "epoch"] if by_file else ["epoch"]
+        if by_file:
+            df = df.withColumn("bucket", file_bucket(F.col("source_file")))
         (
             df.withColumn("epoch", F.lit(epoch).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
+            .partitionBy(*parts)
             .parquet(self.store.path(name))
         )
 
@@ -59,9 +72,12 @@ class ShiftFeedIngest:
         return self.store.spark.read.parquet(self.store.path(name)).where(F.col("epoch") == epoch)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        seen = self._before("lines", epoch, "source_file string, line_no int")
-        accepted_before = self._before("accepted", epoch, "shift_id bigint")
         first = feed_rules.earliest_deliveries(batch)
+        # At most FILE_BUCKETS small integers reach the driver.
+        buckets = [r[0] for r in first.select(file_bucket(F.col("source_file"))).distinct().collect()]
+        seen = self._before("lines", epoch, "source_file string, line_no int, bucket int")
+        seen = seen.where(F.col("bucket").isin(buckets))
+        accepted_before = self._before("accepted", epoch, "shift_id bigint")
         resent = seen.select(*feed_rules.DELIVERY_KEY).join(
             first.select(*feed_rules.DELIVERY_KEY), list(feed_rules.DELIVERY_KEY), "left_semi"
         )
@@ -69,8 +85,8 @@ class ShiftFeedIngest:
         stored = self.stored_shifts.select("shift_id").unionByName(accepted_before.select("shift_id"))
         self._write("parsed", feed_rules.parse_lines(fresh), epoch)
         parsed = self._read_epoch("parsed", epoch).drop("epoch")
-        self._write("lines", feed_rules.label_parsed(parsed, self.staff, stored), epoch)
-        lines = self._read_epoch("lines", epoch).drop("epoch")
+        self._write("lines", feed_rules.label_parsed(parsed, self.staff, stored), epoch, by_file=True)
+        lines = self._read_epoch("lines", epoch).drop("epoch", "bucket")
         accepted = feed_rules.accepted_shifts(lines)
         self._write("accepted", accepted, epoch)
         self._write("rejected", lines.where(F.col("status") == "rejected"), epoch)
