@@ -31,6 +31,4 @@ def all_jobs() -> dict[str, Job]:
                 and not isinstance(fn, type)
             ):
                 jobs[name] = fn
-    if "recode_placeholders_job" in jobs:
-        jobs["recode_placeholders"] = jobs.pop("recode_placeholders_job")
     return jobs

@@ -41,12 +41,12 @@ def standardise_site_text(spark: SparkSession, data_dir: str) -> DataFrame:
 STANDARDISE_SITE_TEXT_SQL = "SELECT staff_id, upper(trim(site)) AS site, upper(trim(role)) AS role FROM staff"
 
 
-def recode_placeholders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def recode_staff_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = read_table(spark, data_dir, "staff")
     return recode_placeholders(staff, rules.TEXT_COLUMNS).select("staff_id", *rules.TEXT_COLUMNS)
 
 
-RECODE_PLACEHOLDERS_JOB_SQL = "SELECT staff_id, " + ", ".join(
+RECODE_STAFF_PLACEHOLDERS_SQL = "SELECT staff_id, " + ", ".join(
     f"CASE WHEN {c} IS NULL OR upper(trim({c})) IN ('', 'N/A', 'NA', 'UNKNOWN', 'NULL', '-') THEN NULL ELSE {c} END AS {c}"
     for c in rules.TEXT_COLUMNS
 ) + " FROM staff"

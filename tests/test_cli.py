@@ -9,9 +9,9 @@ from shiftwise.jobs import all_jobs
 def test_jobs_cover_the_plans():
     jobs = all_jobs()
     for name in ("wage_cost_by_site", "quality_report", "roster_cleaning", "shift_feed_load",
-                 "recode_placeholders", "overlapping_shifts_per_staff", "duplicate_pair_model"):
+                 "recode_staff_placeholders", "overlapping_shifts_per_staff", "duplicate_pair_model"):
         assert name in jobs
-    assert "hours_by_staff" not in jobs and "recode_placeholders_job" not in jobs
+    assert "hours_by_staff" not in jobs
 
 
 def test_run_prints_a_result(spark, sf001, capsys):
