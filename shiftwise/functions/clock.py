@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PADDED_CLOCK = r"^[0-9]{2}:[0-9]{2}$"
-UNPADDED_CLOCK = r"^[0-9]:[0-9]{2}$"
-CLOCK_WITH_MINUTES = r"^([0-9]{1,2}):([0-9]{2})$"
+PADDED_CLOCK = r"^[0-9]{2}:[0-9]{2}\z"
+UNPADDED_CLOCK = r"^[0-9]:[0-9]{2}\z"
+CLOCK_WITH_MINUTES = r"^([0-9]{1,2}):([0-9]{2})\z"
 
 
 def clock_hour(c: Column) -> Column:
@@ -18,7 +18,7 @@ def clock_hour(c: Column) -> Column:
     """
     head = F.trim(F.substring_index(c, ":", 1))
     return F.when(
-        (F.instr(c, ":") > 0) & head.rlike("^[0-9]+$"), head.try_cast("int")
+        (F.instr(c, ":") > 0) & head.rlike(r"^[0-9]+\z"), head.try_cast("int")
     )
 
 

@@ -1017,7 +1017,7 @@ def weekly_hours_over_limit(spark: SparkSession, data_dir: str, limit: float = 4
     """Per person and ISO week (Monday start): shifts and hours, kept when the
     week's hours exceed ``limit``. Only ISO-dated shifts with a staff id
     count; NaN hours make the week NaN, which exceeds every limit."""
-    iso = F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    iso = F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     day = F.when(iso, F.col("shift_date")).try_cast("date")
     week = F.date_format(F.date_trunc("week", day), "yyyy-MM-dd")
     return (

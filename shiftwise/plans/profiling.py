@@ -439,7 +439,7 @@ def countable_shift_intervals(shifts: DataFrame) -> DataFrame:
     length: staff_id, shift_id, start and end in minutes since 1970-01-01.
     The start (and so the end) is null unless the date is an ISO
     yyyy-mm-dd date and the clock text is a valid H:MM or HH:MM."""
-    iso = F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    iso = F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     day = F.unix_date(F.when(iso, F.col("shift_date")).try_cast("date"))
     h = F.col("hours")
     start = day.cast("bigint") * 1440 + day_minutes(F.col("start_time"))

@@ -80,7 +80,7 @@ def shifts_before_site_opened(spark: SparkSession, data_dir: str) -> DataFrame:
     opened = staff.join(
         _canonical(read_table(spark, data_dir, "sites")).select("_norm", "site_name", "opened_on"), "_norm"
     ).select("staff_id", "site_name", "opened_on")
-    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
     return (
         read_table(spark, data_dir, "shifts")
         .where(F.col("shift_date").rlike(iso))
@@ -106,7 +106,7 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str, late_days: int = 7) ->
     lag = F.datediff(F.to_date("received_at"), day)
     folder = F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1)
     return (
-        lines.where(F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+        lines.where(F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
         .select(folder.alias("export_folder"), lag.alias("lag_days"))
         .groupBy("export_folder")
         .agg(

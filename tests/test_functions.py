@@ -37,6 +37,13 @@ def test_blank_looking(spark):
     assert _one(spark, values, blank_looking) == [True] * 7 + [False, False, False, True]
 
 
+def test_trailing_newline_is_not_clock_text(spark):
+    # A made-up export value with a line break left in it.
+    assert _one(spark, ["9\n:00", "09:00\n"], clock_hour) == [None, 9]
+    assert _one(spark, ["9:00\n"], pad_clock) == ["9:00\n"]
+    assert _one(spark, ["07:05\n"], day_minutes) == [None]
+
+
 def test_exact_mean_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(30.43,), (30.44,), (None,), (float("nan"),)], "r double")
     assert df.agg(exact_mean(F.col("r"), 2, "decimal(12,2)")).first()[0] == Decimal("30.44")
