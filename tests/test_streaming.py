@@ -48,3 +48,22 @@ def test_restarted_stream_equals_batch_load(spark):
     assert got == want == {(1, 2, 101), (1, 3, 102), (4, 4, 105)}
     totals = {(r.site, r.shift_date): (r.shifts, r.hours) for r in ingest.daily_totals().collect()}
     assert totals == {("Harrowgate", "2026-01-01"): (2, 15.5), ("Millbrook", "2025-11-20"): (1, 4.0)}
+
+
+def test_replayed_micro_batch_is_not_applied_twice(spark):
+    root = run_folder(spark, "stream-replay-test")
+    staff = spark.createDataFrame([(1, "Ann", "Lee", "Cleaner", "Harrowgate", 30.0, "2024-01-01"),
+                                   (2, "Bo", "Tan", "Cashier", "Millbrook", 25.0, "2023-01-01")], SCHEMAS["staff"])
+    shifts = spark.createDataFrame([(1, 1, "2025-01-01", "09:00", 8.0, 0)], SCHEMAS["shifts"])
+    ingest = ShiftFeedIngest(TableStore(spark, f"{root}/state"), staff, shifts)
+    ingest.process(_lines(spark, FIRST), 0)
+    ingest.process(_lines(spark, SECOND), 1)
+    once = sorted(tuple(r) for r in ingest.accepted().collect())
+    totals = sorted(tuple(r) for r in ingest.daily_totals().collect())
+    # A crash after epoch 1's writes makes Spark run epoch 1 again with the same input.
+    ingest.process(_lines(spark, SECOND), 1)
+    assert sorted(tuple(r) for r in ingest.accepted().collect()) == once
+    assert sorted(tuple(r) for r in ingest.daily_totals().collect()) == totals
+    # Replaying the first epoch after the second one still sees only earlier state.
+    ingest.process(_lines(spark, FIRST), 0)
+    assert sorted(tuple(r) for r in ingest.accepted().collect()) == once
