@@ -140,11 +140,20 @@ def findings(staff: DataFrame, shifts: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Run the suite over stored staff and shifts and write the findings table."""
+def quality_report(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, with_rows: bool = False
+) -> DataFrame:
+    """Run the suite over stored staff and shifts and write the findings table.
+
+    ``with_rows`` also writes ``finding_rows`` (check_name, table_name,
+    row_id for every reported row), partitioned by check, for reviewers who
+    need the offending records rather than their counts.
+    """
     store = store or TableStore(spark, run_folder(spark, "quality_report"))
     staff, shifts = read_table(spark, data_dir, "staff"), read_table(spark, data_dir, "shifts")
     store.replace("findings", findings(staff, shifts))
+    if with_rows:
+        store.replace("finding_rows", violating_rows(staff, shifts), partition_by=["check_name"])
     return store.read("findings")
 
 

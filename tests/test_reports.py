@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shiftwise.plans import analysis, audit, checks
-from shiftwise.sources import SCHEMAS, read_table
+from shiftwise.runtime import run_folder
+from shiftwise.sources import SCHEMAS, TableStore, read_table
 
 
 def test_preview_rows_come_from_the_table(spark, odd):
@@ -60,3 +61,10 @@ def test_planted_rows_use_fresh_ids(spark, sf001):
     max_staff = staff.agg(F.max("staff_id")).first()[0]
     fresh_staff = manifest.where("table_name = 'staff' AND defect != 'duplicate_staff_id'")
     assert fresh_staff.where(F.col("row_id") <= max_staff).count() == 0
+
+
+def test_report_rows_match_counts(spark, odd):
+    store = TableStore(spark, run_folder(spark, "report-rows"))
+    report = {r.check_name: r.rows for r in checks.quality_report(spark, odd, store, with_rows=True).collect()}
+    rows = store.read("finding_rows").groupBy("check_name").count().collect()
+    assert {r.check_name: r["count"] for r in rows} == {k: v for k, v in report.items() if v}
