@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.functions import blank_looking, day_minutes, is_finite, normalised_text
+from shiftwise.operators.contracts import audit
 from shiftwise.operators.intervals import overlapping_pair_counts
 from shiftwise.operators.profiling import (
     join_row_counts, key_summary, orphans, per_column_counts, repeated_keys, stack_tables,
@@ -379,34 +380,10 @@ def constraint_violations(staff: DataFrame, shifts: DataFrame) -> DataFrame:
     null cells (empty text and NaN are values). Foreign key: shifts with a
     non-null staff_id that no staff row holds.
     """
-
-    def pk(df: DataFrame, key: str) -> DataFrame:
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        bad = F.col(key).isNull() | (F.col("_n") > 1)
-        return per_key.agg(F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0)).cast("bigint").alias("violations"))
-
-    def not_null(df: DataFrame, cols) -> DataFrame:
-        return per_column_counts(df, cols, lambda c: F.count_if(c.isNull()), "violations")
-
-    def tag(df: DataFrame, table: str, kind: str, column: str | None = None) -> DataFrame:
-        col = F.lit(column) if column else F.col("column_name")
-        return df.select(
-            F.lit(table).alias("table_name"), F.lit(kind).alias("constraint_type"),
-            col.alias("column_name"), "violations",
-        )
-
-    fk = orphans(shifts, staff, "staff_id").agg(F.count(F.lit(1)).alias("violations"))
-    parts = [
-        tag(pk(staff, "staff_id"), "staff", "primary_key", "staff_id"),
-        tag(not_null(staff, STAFF_COLUMNS[1:]), "staff", "not_null"),
-        tag(pk(shifts, "shift_id"), "shifts", "primary_key", "shift_id"),
-        tag(not_null(shifts, SHIFT_COLUMNS[1:]), "shifts", "not_null"),
-        tag(fk, "shifts", "foreign_key", "staff_id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parents = {"staff": staff}
+    return audit(rules.STAFF_CONTRACT, staff, parents).unionByName(
+        audit(rules.SHIFTS_CONTRACT, shifts, parents)
+    )
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

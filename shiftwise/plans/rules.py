@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shiftwise.functions import clock_hour, is_padded_clock
+from shiftwise.operators.contracts import ForeignKey, TableContract
 from shiftwise.sources.tables import SHIFT_COLUMNS, STAFF_COLUMNS
 
 # Plausible values: hours in (0, 16], hourly rate in [20, 100].
@@ -25,6 +26,12 @@ VALID_FLAGS = (0, 1)
 
 STAFF_REQUIRED = STAFF_COLUMNS
 SHIFT_REQUIRED = SHIFT_COLUMNS
+
+# The declared rules of the stored roster tables.
+STAFF_CONTRACT = TableContract("staff", STAFF_COLUMNS, "staff_id")
+SHIFTS_CONTRACT = TableContract(
+    "shifts", SHIFT_COLUMNS, "shift_id", (ForeignKey("staff_id", "staff", "staff_id"),)
+)
 TEXT_COLUMNS = ("first_name", "last_name", "role", "site", "start_date")
 SHIFT_BUSINESS_KEY = ("staff_id", "shift_date", "start_time")
 PERSON_KEY = ("first_name", "last_name")
