@@ -3,7 +3,7 @@
 The library answers analyst questions about a staff roster (staff, shifts and
 their feeds), profiles the tables for defects, loads new batches under the
 declared constraints, and cleans the data. Every job is a DataFrame plan that
-Catalyst optimises; nothing passes table rows through the driver.
+Catalyst optimises; no table rows pass through Spark's driver.
 
 Packages:
 

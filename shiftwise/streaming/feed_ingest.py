@@ -73,7 +73,7 @@ class ShiftFeedIngest:
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         first = feed_rules.earliest_deliveries(batch)
-        # At most FILE_BUCKETS small integers reach the driver.
+        # At most FILE_BUCKETS small integers reach Spark's driver.
         buckets = [r[0] for r in first.select(file_bucket(F.col("source_file"))).distinct().collect()]
         seen = self._before("lines", epoch, "source_file string, line_no int, bucket int")
         seen = seen.where(F.col("bucket").isin(buckets))
