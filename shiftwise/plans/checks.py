@@ -9,6 +9,8 @@ report, the fitness verdict, the detection audit and the cleaning recheck.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,30 +99,41 @@ def misspelled_rows(column: str = "site") -> Column:
 
 # ---------------------------------------------------------------- counts for the report
 
-def check_counts(staff: DataFrame, shifts: DataFrame) -> DataFrame:
-    """check_name, rows, groups for every check of the suite."""
+def check_counts(staff: DataFrame, shifts: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """check_name, rows, groups for every check of the suite, or for the
+    checks named in ``only`` (the others are not computed at all)."""
+    wanted = set(CHECKS if only is None else only)
     parts: list[DataFrame] = []
 
-    def fused(df: DataFrame, table: str, rs: dict[str, Column]) -> DataFrame:
+    def fused(df: DataFrame, rs: dict[str, Column]) -> DataFrame | None:
+        rs = {n: p for n, p in rs.items() if n in wanted}
+        if not rs:
+            return None
         wide = df.agg(*(F.count_if(rules.violated(p)).alias(n) for n, p in rs.items()))
-        return wide.unpivot([], list(rs), "check_name", "rows").withColumn("table", F.lit(table))
-
-    staff_counts = fused(staff, "staff", staff_row_rules())
-    shift_counts = fused(shifts, "shifts", shift_row_rules())
-    row_counts = staff_counts.unionByName(shift_counts).groupBy("check_name").agg(
-        F.sum("rows").cast("bigint").alias("rows")
-    ).withColumn("groups", F.col("rows"))
-    parts.append(row_counts)
-    tables = {"staff": staff, "shifts": shifts}
-    for name, (table, key) in KEY_CHECKS.items():
+        return wide.unpivot([], list(rs), "check_name", "rows")
+
+    row_parts = [p for p in (fused(staff, staff_row_rules()), fused(shifts, shift_row_rules())) if p is not None]
+    if row_parts:
+        rows = row_parts[0] if len(row_parts) == 1 else row_parts[0].unionByName(row_parts[1])
         parts.append(
-            rows_in_repeated_groups(tables[table], key).select(F.lit(name).alias("check_name"), "rows", "groups")
+            rows.groupBy("check_name").agg(F.sum("rows").cast("bigint").alias("rows"))
+            .withColumn("groups", F.col("rows"))
         )
-    spelled = staff.select("site").join(preferred_spellings(staff), "site")
-    variants = spelled.agg(F.count_if(misspelled_rows()).cast("bigint").alias("rows"))
-    parts.append(variants.select(F.lit("site_spelling_variants").alias("check_name"), "rows", F.col("rows").alias("groups")))
-    orphan_rows = orphans(shifts, staff, "staff_id").agg(F.count(F.lit(1)).alias("rows"))
-    parts.append(orphan_rows.select(F.lit("orphan_shifts").alias("check_name"), "rows", F.col("rows").alias("groups")))
+    tables = {"staff": staff, "shifts": shifts}
+    for name, (table, key) in KEY_CHECKS.items():
+        if name in wanted:
+            parts.append(
+                rows_in_repeated_groups(tables[table], key).select(F.lit(name).alias("check_name"), "rows", "groups")
+            )
+    if "site_spelling_variants" in wanted:
+        spelled = staff.select("site").join(preferred_spellings(staff), "site")
+        variants = spelled.agg(F.count_if(misspelled_rows()).cast("bigint").alias("rows"))
+        parts.append(variants.select(F.lit("site_spelling_variants").alias("check_name"), "rows",
+                                     F.col("rows").alias("groups")))
+    if "orphan_shifts" in wanted:
+        orphan_rows = orphans(shifts, staff, "staff_id").agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(orphan_rows.select(F.lit("orphan_shifts").alias("check_name"), "rows",
+                                        F.col("rows").alias("groups")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

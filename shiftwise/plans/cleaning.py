@@ -282,5 +282,6 @@ def roster_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     staff, shifts = read_table(spark, data_dir, "staff"), read_table(spark, data_dir, "shifts")
     reviews = read_table(spark, data_dir, "identity_reviews")
     clean_staff, clean_shifts = clean_roster(staff, shifts, reviews, store)
-    store.replace("rechecks", recheck(check_counts(staff, shifts), check_counts(clean_staff, clean_shifts)))
+    before = check_counts(staff, shifts, RECHECKS)
+    store.replace("rechecks", recheck(before, check_counts(clean_staff, clean_shifts, RECHECKS)))
     return store.read("rechecks")
