@@ -42,7 +42,7 @@ def not_in(
         F.count("_inner_key").alias("_inner_present"),
     )
     survivors = outer.join(
-        inner.where(F.col("_inner_key").isNotNull()),
+        inner.where(F.col("_inner_key").isNotNull()).distinct(),
         F.col(outer_key) == F.col("_inner_key"),
         "left_anti",
     )

@@ -500,14 +500,23 @@ WHERE st.site = 'Kestrel Park' AND sh.is_overnight = 1
 
 
 def staff_shift_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staff record with each of its shifts, or one null row when none."""
+    """Every staff record with each of its shifts, or one null row when none.
+
+    Written as (shifts joined to staff) plus (staff without shifts) rather
+    than staff LEFT JOIN shifts: the fact side, where a hot person's rows
+    sit, is then on the side whose skewed partitions adaptive execution can
+    split; the staff-without-shifts part probes distinct ids only.
+    """
+    staff = _staff(spark, data_dir).select("staff_id", "first_name")
     shifts = _shifts(spark, data_dir).select("staff_id", "shift_id", "shift_date", "hours")
-    return (
-        _staff(spark, data_dir)
-        .select("staff_id", "first_name")
-        .join(shifts, "staff_id", "left")
-        .select("staff_id", "first_name", "shift_id", "shift_date", "hours")
+    matched = shifts.join(staff, "staff_id")
+    idle = staff.join(shifts.select("staff_id").distinct(), "staff_id", "left_anti").select(
+        "staff_id", "first_name",
+        F.lit(None).cast("bigint").alias("shift_id"),
+        F.lit(None).cast("string").alias("shift_date"),
+        F.lit(None).cast("double").alias("hours"),
     )
+    return matched.select("staff_id", "first_name", "shift_id", "shift_date", "hours").unionByName(idle)
 
 
 STAFF_SHIFT_LEFT_JOIN_SQL = """
@@ -520,7 +529,7 @@ def staff_without_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Childless parents: staff with no shift (anti join, not outer join + IS NULL)."""
     return (
         _staff(spark, data_dir)
-        .join(_shifts(spark, data_dir).select("staff_id"), "staff_id", "left_anti")
+        .join(_shifts(spark, data_dir).select("staff_id").distinct(), "staff_id", "left_anti")
         .select("staff_id", "first_name", "last_name", "site")
     )
 
@@ -532,7 +541,8 @@ WHERE NOT EXISTS (SELECT 1 FROM shifts sh WHERE sh.staff_id = st.staff_id)
 
 
 def _overnight_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _shifts(spark, data_dir).where(F.col("is_overnight") == 1).select("staff_id")
+    """Distinct staff ids of overnight shifts (a hot person collapses map-side)."""
+    return _shifts(spark, data_dir).where(F.col("is_overnight") == 1).select("staff_id").distinct()
 
 
 def staff_never_overnight(spark: SparkSession, data_dir: str) -> DataFrame:
