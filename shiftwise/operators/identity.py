@@ -1,10 +1,10 @@
 """Entity resolution on confirmed "same record" pairs: connected components.
 
 Records linked by a chain of confirmations are one entity, represented by
-its lowest id. Components are found by min-label propagation with pointer
-jumping, each round a join and a partially aggregated ``min`` per vertex,
-so hubs and long chains spread over tasks and no component is gathered in
-one place. Each round cuts lineage with a reliable ``checkpoint()`` to the
+its lowest id. Components are found by alternating two steps that re-hang
+edges on ever lower ids, each a join with a partially aggregated ``min`` per
+vertex, so hubs and long chains spread over tasks and no component is gathered
+in one place. Each round cuts lineage with a reliable ``checkpoint()`` to the
 session's checkpoint directory, so a lost executor recomputes at most one
 round.
 """
@@ -32,45 +32,36 @@ def latest_decisions(
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _hang(edges: DataFrame) -> DataFrame:
+    """Each edge (a, b) beside ``low``, the least of ``a`` and its partners."""
+    least = edges.groupBy("a").agg(F.min(F.least("a", "b")).alias("low"))
+    return edges.join(least, "a")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``edges`` (a, b) -> one row per vertex seen: vertex, component (min id).
 
-    Converges in O(log of the longest chain) rounds thanks to pointer jumping.
+    Large star: every vertex hangs its larger partners on its least partner.
+    Small star: it hangs its smaller partners, and itself, there. Alternating
+    both turns each component into a star around its lowest id, in a number
+    of rounds that grows with the logarithm of the component's size; the loop
+    ends when a round changes no edge.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = (
-        edges.select("a", "b")
-        .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    labels = both.groupBy(F.col("a").alias("vertex")).agg(
-        F.min(F.least("a", "b")).alias("component")
-    )
-    for _ in range(max_rounds):
-        # Propagate: a vertex takes the smallest label among its neighbours.
-        pushed = (
-            both.join(labels.withColumnRenamed("vertex", "a"), "a")
-            .groupBy(F.col("b").alias("vertex"))
-            .agg(F.min("component").alias("_pushed"))
-        )
-        merged = labels.join(pushed, "vertex", "left").select(
-            "vertex",
-            F.col("component").alias("_old"),
-            F.least("component", F.coalesce("_pushed", "component")).alias("component"),
-        )
-        # Jump: take the label of the label. The round's outcome, with a
-        # flag for labels that moved, is checkpointed to cut the lineage.
-        hop = merged.alias("m").join(
-            merged.alias("p"), F.col("m.component") == F.col("p.vertex"), "left"
-        ).select(
-            F.col("m.vertex").alias("vertex"),
-            F.least(F.col("m.component"), F.coalesce(F.col("p.component"), F.col("m.component"))).alias("component"),
-            F.col("m._old").alias("_old"),
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("a", "b").where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        if state == before:
+            break
+        before = state
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _hang(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        hung = _hang(large)
+        edges = (
+            hung.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .unionByName(hung.select("a", F.col("low").alias("b"))).distinct().checkpoint()
         )
-        hop = hop.withColumn("_moved", F.col("component") != F.col("_old")).drop("_old").checkpoint()
-        labels = hop.drop("_moved")
-        if hop.where("_moved").isEmpty():
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    return edges.select(F.col("a").alias("vertex"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct())
