@@ -20,10 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftwise.llm.tables import corpus_table, workers_find_package
-from shiftwise.llm.tokenizing import cut_text, read_text, texts_of, tokenizer_folder
-
-#: The split pattern that belongs to the rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from shiftwise.llm.tokenizing import SPLIT_PATTERN, cut_text, read_text, texts_of, tokenizer_folder
 
 _BYTES_A_QUERY = 200_000
 _IDS_A_QUERY = 400_000

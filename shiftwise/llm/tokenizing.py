@@ -13,12 +13,17 @@ import re
 import struct
 from collections.abc import Iterable
 
+import regex
 from tokenizers import Tokenizer
 
 _CUT = re.compile(r"(?<=\S) ")
 _UNSAFE = re.compile(r"\s ")
 _LONG = 64
 
+#: The split pattern of the byte-level vocabularies.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORDS = regex.compile(SPLIT_PATTERN)
+
 
 def cut_text(text: str) -> tuple[str, list[str]]:
     """The text up to the first safe cut, then the pieces after each cut,
@@ -49,7 +54,7 @@ class _Pieces(dict):
 
     def _one_word(self, word: str) -> list[int]:
         """Ids of text that the split pattern leaves whole."""
-        if word.isascii():
+        if word.isascii() and word.isprintable():
             written = word.replace(" ", chr(_ALPHABET[32]))
         else:
             written = word.encode().decode("latin-1").translate(_ALPHABET)
@@ -60,6 +65,8 @@ class _Pieces(dict):
             ids = self._one_word(self.prefix + piece)
         elif piece[:-1].isalpha() and piece[-1] in ".,":
             ids = self._one_word(self.prefix + piece[:-1]) + self._one_word(piece[-1])
+        elif len(piece) <= _LONG:
+            ids = [i for word in _WORDS.findall(self.prefix + piece) for i in self._one_word(word)]
         else:
             ids = self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids
         found = struct.pack(f"<{len(ids)}I", *ids)

@@ -18,9 +18,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftwise.llm.bpe_relations import SPLIT_PATTERN, read_ranks
+from shiftwise.llm.bpe_relations import read_ranks
 from shiftwise.llm.tables import corpus_table, workers_find_package
-from shiftwise.llm.tokenizing import cut_text, read_text, texts_of, tokenizer_folder
+from shiftwise.llm.tokenizing import SPLIT_PATTERN, cut_text, read_text, texts_of, tokenizer_folder
 
 _REMEMBERED = 600_000
 _CHARS_AT_ONCE = 4_000_000
