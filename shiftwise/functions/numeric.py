@@ -19,9 +19,17 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def above(c: Column, exceeds: Column) -> Column:
+    """``exceeds``, or NaN, which counts as greater than every number. Naming
+    NaN keeps file statistics, which leave it out, from skipping its rows."""
+    return F.isnan(c) | exceeds
+
+
 def exact_decimal(c: Column, type_: str = EXACT_TYPE) -> Column:
-    """The double as an exact decimal; null unless finite and in range."""
-    return F.when(is_finite(c), c).try_cast(type_)
+    """The double as an exact decimal; null unless finite. A finite number
+    that does not fit raises an error rather than vanish from a sum."""
+    too_large = F.raise_error(F.concat(F.lit("does not fit " + type_ + ": "), c.cast("string"))).cast(type_)
+    return F.when(is_finite(c), F.coalesce(c.try_cast(type_), too_large))
 
 
 def round_half_away(c: Column, places: int) -> Column:

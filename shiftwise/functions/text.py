@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -23,3 +24,15 @@ def blank_looking(c: Column, tokens: Iterable[str] = PLACEHOLDER_TOKENS) -> Colu
     Never null itself, so it can be summed or used to split rows.
     """
     return c.isNull() | normalised_text(c).isin(["", *tokens])
+
+
+def wildcard_regex(pattern: str) -> str:
+    """A LIKE pattern as a regular expression that ignores case.
+
+    ``%`` is any text, ``_`` one stored character, and a backslash makes the
+    next character literal. Upper case writes a sharp s as SS, so both
+    spellings find both.
+    """
+    parts = re.findall(r"\\.|ss|.", pattern.upper().lower(), re.DOTALL)
+    wild = {"%": ".*", "_": ".", "ss": "(?:ss|\u00df)"}
+    return r"(?ius)\A" + "".join(wild.get(p) or re.escape(p[-1]) for p in parts) + r"\z"

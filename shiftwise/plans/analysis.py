@@ -18,7 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.functions import clock_hour, exact_decimal, exact_mean, is_finite, round_half_away
+from shiftwise.functions import (
+    above, clock_hour, exact_decimal, exact_mean, is_finite, round_half_away, wildcard_regex,
+)
 from shiftwise.operators.relational import attach_scalars, not_in, ranked_limit, rows_at_max
 from shiftwise.sources import read_table
 
@@ -51,7 +53,7 @@ def hours_by_staff(shifts: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("shifts"),
             F.sum(h).alias("total_hours"),
-            F.sum(exact_decimal(h)).cast("decimal(24,6)").alias("finite_hours_exact"),
+            F.sum(exact_decimal(h)).cast("decimal(20,6)").alias("finite_hours_exact"),
             F.count(exact_decimal(h)).alias("finite_rows"),
             F.sum(F.when(is_finite(h), h)).alias("finite_hours"),
         )
@@ -337,7 +339,7 @@ STAFF_AT_SITE_SQL = (
 def long_shifts(spark: SparkSession, data_dir: str, min_hours: float = 8.0) -> DataFrame:
     return (
         _shifts(spark, data_dir)
-        .where(F.col("hours") > min_hours)
+        .where(above(F.col("hours"), F.col("hours") > min_hours))
         .select("shift_id", "staff_id", "shift_date", "hours")
     )
 
@@ -348,7 +350,7 @@ LONG_SHIFTS_SQL = "SELECT shift_id, staff_id, shift_date, hours FROM shifts WHER
 def overnight_long_shifts(spark: SparkSession, data_dir: str, min_hours: float = 8.0) -> DataFrame:
     return (
         _shifts(spark, data_dir)
-        .where((F.col("is_overnight") == 1) & (F.col("hours") >= min_hours))
+        .where((F.col("is_overnight") == 1) & above(F.col("hours"), F.col("hours") >= min_hours))
         .select("shift_id", "staff_id", "start_time", "hours", "is_overnight")
     )
 
@@ -421,7 +423,7 @@ def staff_name_like(spark: SparkSession, data_dir: str, pattern: str = "mc%") ->
     """Whole last name matches the wildcard pattern, case ignored."""
     return (
         _staff(spark, data_dir)
-        .where(F.col("last_name").ilike(pattern))
+        .where(F.col("last_name").rlike(wildcard_regex(pattern)))
         .select("staff_id", "last_name")
     )
 
@@ -615,7 +617,7 @@ def wage_cost_per_site(shifts: DataFrame, staff: DataFrame) -> DataFrame:
     and only one row per person meets the staff table.
     """
     per_person = hours_by_staff(shifts)
-    rate = exact_decimal(F.col("hourly_rate"), "decimal(12,6)")
+    rate = exact_decimal(F.col("hourly_rate"), "decimal(17,6)")
     cost = F.when(F.col("finite_rows") > 0, F.col("finite_hours_exact") * rate)
     return (
         per_person.join(staff.select("staff_id", "site", "hourly_rate"), "staff_id")
@@ -979,16 +981,12 @@ def approx_distinct_staff_per_site(
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct staff per site.
 
-    Shifts are first reduced to the staff ids they mention (a partially
-    aggregated group-by, so a person with a third of all shifts costs one row
-    per partition), the ids meet the staff table once each, and the sketch
-    per site merges map-side: the shuffles carry ids and small sketches, never
-    every (site, staff_id) shift pair. A 1% standard error keeps estimates well
-    inside a 5% tolerance.
+    Each task sketches the ids of the shifts it joins, so only small sketches
+    are shuffled per site. A 1% standard error keeps estimates well inside a
+    5% tolerance.
     """
     staff = _staff(spark, data_dir).select("staff_id", "site")
-    rostered = _shifts(spark, data_dir).where(F.col("staff_id").isNotNull()).select("staff_id").distinct()
-    return rostered.join(staff, "staff_id").groupBy("site").agg(
+    return _shifts(spark, data_dir).select("staff_id").join(staff, "staff_id").groupBy("site").agg(
         F.approx_count_distinct("staff_id", relative_error).cast("double").alias("staff_estimate")
     )
 
@@ -998,24 +996,14 @@ def approx_hours_quantiles_by_site(
 ) -> DataFrame:
     """Greenwald-Khanna quartiles of finite hours per site.
 
-    Shifts are collapsed to (staff_id, hours, count) before they meet the
-    staff table, so the join shuffles distinct values per person, not every
-    shift; the rows are re-expanded after the join, in the same stage that
-    feeds the map-side sketch. ``accuracy`` 1000 bounds the rank error to
-    0.1% of the group size; each returned value is one of the group's values.
+    ``accuracy`` 1000 bounds the rank error to 0.1% of the group size; each
+    returned value is one of the group's values.
     """
     staff = _staff(spark, data_dir).select("staff_id", "site")
-    h = F.col("hours")
-    per_value = (
-        _shifts(spark, data_dir).where(is_finite(h))
-        .groupBy("staff_id", "hours").agg(F.count(F.lit(1)).alias("_n"))
-    )
-    rows = per_value.join(staff, "staff_id").select(
-        "site", "hours", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")
-    )
+    shifts = _shifts(spark, data_dir).where(is_finite(F.col("hours"))).select("staff_id", "hours")
     q = F.percentile_approx("hours", [0.25, 0.5, 0.75], accuracy)
     return (
-        rows.groupBy("site")
+        shifts.join(staff, "staff_id").groupBy("site")
         .agg(q.alias("_q"))
         .select("site", *(F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))))
     )

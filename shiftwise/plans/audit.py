@@ -78,7 +78,7 @@ def inject_defects(staff: DataFrame, shifts: DataFrame, per_kind: int = 2):
     )
     fresh_staff = F.col("max_staff") + 1 + F.col("kind_index") * k + F.col("pos") - 1
     planted_staff = s.select(
-        _when_kind(fresh_staff, duplicate_staff_id=F.col("staff_id")).alias("staff_id"),
+        _when_kind(fresh_staff, duplicate_staff_id=F.col("max_staff") + 1 + F.col("kind_index") * k).alias("staff_id"),
         _when_kind(F.concat(F.lit("Planted"), fresh_staff.cast("string")),
                    duplicate_person=F.col("first_name")).alias("first_name"),
         _when_kind(F.col("defect"), duplicate_person=F.col("last_name")).alias("last_name"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftwise.functions import clock_hour, is_padded_clock
+from shiftwise.functions import above, clock_hour, is_padded_clock
 from shiftwise.operators.contracts import ForeignKey, TableContract
 from shiftwise.sources.tables import SHIFT_COLUMNS, STAFF_COLUMNS
 
@@ -44,13 +44,13 @@ def _c(name: str) -> Column:
 def hours_out_of_range(hours: Column | None = None) -> Column:
     """Outside (0, 16]; NaN violates (it compares above every number)."""
     h = _c("hours") if hours is None else hours
-    return ~((h > HOURS_LOW) & (h <= HOURS_HIGH))
+    return above(h, ~((h > HOURS_LOW) & (h <= HOURS_HIGH)))
 
 
 def rate_out_of_range(rate: Column | None = None) -> Column:
     """Outside [20, 100]; NaN violates."""
     r = _c("hourly_rate") if rate is None else rate
-    return ~((r >= RATE_LOW) & (r <= RATE_HIGH))
+    return above(r, ~((r >= RATE_LOW) & (r <= RATE_HIGH)))
 
 
 def start_hour() -> Column:

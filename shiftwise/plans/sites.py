@@ -100,14 +100,15 @@ WHERE regexp_full_match(sh.shift_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND sh.shif
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str, late_days: int = 7) -> DataFrame:
     """Per export folder: delivered lines, lines received more than
-    ``late_days`` after their shift date, and the longest lag in days."""
+    ``late_days`` after their shift date, and the longest lag in days. Lines
+    without an ISO date count as delivered but have no lag."""
     lines = feed_rules.earliest_deliveries(read_table(spark, data_dir, "shift_feed"))
     day = F.try_to_date(F.col("shift_date"), "yyyy-MM-dd")
     lag = F.datediff(F.to_date("received_at"), day)
+    iso = F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     folder = F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1)
     return (
-        lines.where(F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
-        .select(folder.alias("export_folder"), lag.alias("lag_days"))
+        lines.select(folder.alias("export_folder"), F.when(iso, lag).alias("lag_days"))
         .groupBy("export_folder")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -122,8 +123,9 @@ WITH d AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY received_at, batch_id) AS rn
                  FROM shift_feed) WHERE rn = 1),
 l AS (SELECT regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS export_folder,
-             CAST(date_diff('day', TRY_CAST(shift_date AS DATE), CAST(received_at AS DATE)) AS INTEGER) AS lag_days
-      FROM d WHERE regexp_full_match(shift_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+             CASE WHEN regexp_full_match(shift_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(date_diff('day', TRY_CAST(shift_date AS DATE), CAST(received_at AS DATE)) AS INTEGER) END AS lag_days
+      FROM d)
 SELECT export_folder, count(*) AS lines, count(*) FILTER (WHERE lag_days > 7) AS late_lines, max(lag_days) AS max_lag_days
 FROM l GROUP BY export_folder
 """

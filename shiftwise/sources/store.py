@@ -1,9 +1,9 @@
-"""A folder of Parquet tables that one run of a job owns.
+"""A lasting folder of Parquet tables.
 
 Spark's Parquet tables enforce no constraint, so loads validate first and then
-write here. The store only ever replaces tables it wrote itself during this
-run; it never deletes a path it was handed, and appends are the only way
-rows reach a table it did not create.
+write here. Replacing a table that an earlier run stored writes a new version
+beside it and leaves the old one in place: readers see the latest complete
+version, a stopped run changes nothing, and no file of another run is deleted.
 """
 
 from __future__ import annotations
@@ -12,32 +12,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class TableStore:
-    """Tables under ``root``, each a Parquet folder named after the table."""
+    """Tables under ``root``, each a Parquet folder named after the table,
+    later versions with a number behind the name."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._made: set[str] = set()
+        self._made: dict[str, str] = {}
         self._schemas: dict = {}
 
+    def _versions(self, name: str) -> list[int]:
+        """Complete versions in the folder; the first is number 0."""
+        fs_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        pattern = fs_path(f"{self.root}/{name}{{,.v*}}/_SUCCESS")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return sorted(int(f.getPath().getParent().getName()[len(name) + 2 :] or 0) for f in found)
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The latest complete version, or where the first will be."""
+        if name in self._made:
+            return self._made[name]
+        latest = max(self._versions(name), default=0)
+        return f"{self.root}/{name}" + (f".v{latest}" if latest else "")
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as table ``name``, replacing this run's earlier copy.
+    def has(self, name: str) -> bool:
+        return name in self._made or bool(self._versions(name))
 
-        The first write of a name creates it (error if it already exists, so
-        a table this run did not make is never dropped); later writes of the
-        same name overwrite the copy made earlier in this run.
-        """
-        mode = "overwrite" if name in self._made else "errorifexists"
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as table ``name`` in place of any earlier copy."""
+        if name in self._made:
+            path, mode = self._made[name], "overwrite"
+        else:
+            versions = self._versions(name)
+            path = f"{self.root}/{name}" + (f".v{versions[-1] + 1}" if versions else "")
+            mode = "overwrite" if versions else "errorifexists"
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        self._made.add(name)
+        writer.parquet(path)
+        self._made[name] = path
         self._schemas[name] = df.schema
-        return self.path(name)
+        return path
+
+    def with_appended(self, name: str, given: DataFrame) -> DataFrame:
+        """``given`` and the rows that loads have appended to table ``name``."""
+        return given.unionByName(self.read(name, given.schema)) if self.has(name) else given
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         writer = df.write.mode("append")
