@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +12,18 @@ from shiftwise.plans import analysis, audit, checks, cleaning, loading, pair_mod
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (analysis, profiling, loading, checks, cleaning, audit, pair_model, sites)
-# Public job functions are the ones taking (spark, data_dir) that the modules define.
-_NOT_JOBS = {"hours_by_staff", "wage_cost_per_site", "length_band", "role_rank", "row_counts",
-             "spelling_variant_counts", "countable_shift_intervals", "constraint_violations",
-             "rebuild_tables", "validate_staff_feed", "load_staff_feed", "load_shift_feed",
-             "findings", "verdict", "check_counts", "violating_rows", "preferred_spellings",
-             "misspelled_rows", "staff_row_rules", "shift_row_rules", "quarantine_labels",
-             "survivor_map", "merge_people", "clean_roster", "recheck", "inject_defects", "plant",
-             "audit", "pair_features", "labelled_pairs", "candidate_pairs", "train", "score"}
+
+
+def _is_job(fn: object, module: str) -> bool:
+    """Jobs are the public functions of a module that start from a session and
+    a data folder and need nothing else."""
+    if not inspect.isfunction(fn) or fn.__module__ != module or fn.__name__.startswith("_"):
+        return False
+    given = list(inspect.signature(fn).parameters.values())
+    return [p.name for p in given[:2]] == ["spark", "data_dir"] and all(p.default is not p.empty for p in given[2:])
 
 
 def all_jobs() -> dict[str, Job]:
-    jobs: dict[str, Job] = {}
-    for module in _MODULES:
-        for name, fn in vars(module).items():
-            if (
-                callable(fn) and not name.startswith("_") and name not in _NOT_JOBS
-                and getattr(fn, "__module__", None) == module.__name__
-                and not isinstance(fn, type)
-            ):
-                jobs[name] = fn
-    return jobs
+    return {
+        name: fn for module in _MODULES for name, fn in vars(module).items() if _is_job(fn, module.__name__)
+    }

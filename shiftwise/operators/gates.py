@@ -8,7 +8,9 @@ Choosing one row per key never collects a key's rows in one task: identical
 rows are first collapsed into (row, copies) by a partial aggregation, the
 winner per key is a ``min`` over a struct (also partially aggregated), and
 the winner is marked by grouping on every column, a high-cardinality key, so
-a key holding a third of the table still spreads over many tasks.
+a key holding a third of the table still spreads over many tasks. Where
+collapsed rows are written out again, those with very many copies are dealt
+out to many tasks in pieces of bounded size.
 """
 
 from __future__ import annotations
@@ -48,6 +50,24 @@ def foreign_key_outcome(
     return child.join(keys, key, "left").withColumn("outcome", outcome).drop("_parent")
 
 
+_COPIES_AT_ONCE = 1 << 16
+
+
+def _numbered_copies(df: DataFrame, first: str, last: str, number: str) -> DataFrame:
+    """Each row once for every ``number`` from ``first`` to ``last`` (columns,
+    replaced by it). No array exceeds ``_COPIES_AT_ONCE``."""
+    cols = [c for c in df.columns if c not in (first, last)]
+    many = F.col(last) - F.col(first) >= _COPIES_AT_ONCE
+    piece = F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"({last} - {first}) div {_COPIES_AT_ONCE}")))
+    start = F.col(first) + F.col("_piece") * _COPIES_AT_ONCE
+    pieces = (
+        df.where(many).select("*", piece.alias("_piece")).repartition("_piece")
+        .withColumns({first: start, last: F.least(F.col(last), start + (_COPIES_AT_ONCE - 1))})
+    )
+    return df.where(~many).unionByName(pieces.drop("_piece")).select(
+        *cols, F.explode(F.sequence(first, last)).alias(number))
+
+
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the least in ``order`` (nulls first), then by the
     remaining columns, as a partially aggregated ``min`` of a struct."""
@@ -80,8 +100,8 @@ def mark_first_per_key(
         .groupBy(*cols)
         .agg(F.sum("_copies").alias("_copies"), F.max("_win").alias("_win"))
     )
-    copies = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
-    return marked.select(*cols, "_win", copies).select(
+    marked = marked.withColumn("_first", F.lit(1).cast("bigint"))
+    return _numbered_copies(marked, "_first", "_copies", "_copy").select(
         *cols, (F.col("_win") & (F.col("_copy") == 1)).alias(flag)
     )
 
@@ -103,9 +123,7 @@ def rank_in_key(
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     upto = F.sum("_copies").over(w)
     spans = variants.select(*cols, (upto - F.col("_copies") + 1).alias("_from"), upto.alias("_to"))
-    return spans.select(*cols, F.explode(F.sequence("_from", "_to")).alias(rank)).withColumn(
-        rank, F.col(rank).cast("int")
-    )
+    return _numbered_copies(spans, "_from", "_to", rank).withColumn(rank, F.col(rank).cast("int"))
 
 
 def insert_or_ignore(

@@ -127,6 +127,21 @@ def staff_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
 STAFF_PER_SITE_SQL = "SELECT site, count(*) AS staff_count FROM staff GROUP BY site"
 
 
+def mean_rate_per_site(spark: SparkSession, data_dir: str, more_than: float | None = None) -> DataFrame:
+    """Headcount and mean hourly rate per stored site value; with
+    ``more_than``, only sites whose mean exceeds it. Rates that are null or
+    not finite do not count towards the mean."""
+    rate = F.when(is_finite(F.col("hourly_rate")), F.col("hourly_rate"))
+    sites = _staff(spark, data_dir).groupBy("site").agg(F.count(F.lit(1)).alias("staff_count"), F.avg(rate).alias("mean_rate"))
+    return sites if more_than is None else sites.where(F.col("mean_rate") > more_than)
+
+
+MEAN_RATE_PER_SITE_SQL = """
+SELECT site, count(*) AS staff_count, avg(hourly_rate) FILTER (WHERE isfinite(hourly_rate)) AS mean_rate
+FROM staff GROUP BY site
+"""
+
+
 def staff_hours_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staff id on shifts (null is one group): shifts, total and mean hours."""
     return _shifts(spark, data_dir).groupBy("staff_id").agg(
@@ -269,6 +284,21 @@ FROM shifts
 """
 
 
+def site_shift_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per home site, how many overnight and day shifts its people worked."""
+    per_person = _shifts(spark, data_dir).where(F.col("staff_id").isNotNull()).groupBy("staff_id").agg(
+        F.count_if(F.col("is_overnight") == 1).alias("overnight"), F.count_if(F.col("is_overnight") == 0).alias("day"))
+    return per_person.join(_staff(spark, data_dir).select("staff_id", "site"), "staff_id").groupBy("site").agg(
+        F.sum("overnight").alias("overnight_shifts"), F.sum("day").alias("day_shifts"))
+
+
+SITE_SHIFT_TYPE_COUNTS_SQL = """
+SELECT st.site, count(*) FILTER (WHERE sh.is_overnight = 1) AS overnight_shifts,
+       count(*) FILTER (WHERE sh.is_overnight = 0) AS day_shifts
+FROM shifts sh JOIN staff st ON sh.staff_id = st.staff_id GROUP BY st.site
+"""
+
+
 def site_shift_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, overnight and day hours side by side (flags other than 0/1 ignored)."""
     per_person = (

@@ -140,15 +140,16 @@ def check_counts(staff: DataFrame, shifts: DataFrame, only: Sequence[str] | None
     return out
 
 
-def findings(staff: DataFrame, shifts: DataFrame) -> DataFrame:
-    """The findings report: table_name, check_name, severity, rows, groups, action."""
+def findings(staff: DataFrame, shifts: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """The findings report: table_name, check_name, severity, rows, groups,
+    action; of all checks, or of those named in ``only``."""
     spark = staff.sparkSession
     meta = spark.createDataFrame(
         [(name, table, "blocking" if name in BLOCKING else "warning", action)
          for name, (table, action) in CHECKS.items()],
         "check_name string, table_name string, severity string, action string",
     )
-    return meta.join(check_counts(staff, shifts), "check_name").select(
+    return meta.join(check_counts(staff, shifts, only), "check_name").select(
         "table_name", "check_name", "severity", "rows", "groups", "action"
     )
 
@@ -196,7 +197,8 @@ def verdict(report: DataFrame) -> DataFrame:
 
 def fitness_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     staff, shifts = read_table(spark, data_dir, "staff"), read_table(spark, data_dir, "shifts")
-    return verdict(findings(staff, shifts))
+    needed = {check for checks in METRIC_BLOCKERS.values() for check in checks}
+    return verdict(findings(staff, shifts, sorted(needed)))
 
 
 # ---------------------------------------------------------------- row-level findings

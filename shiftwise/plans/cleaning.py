@@ -101,14 +101,13 @@ SELECT 'shifts', shift_id, coalesce(NOT (hours > 0 AND hours <= 16), false) FROM
 def recode_overnight_flag(
     spark: SparkSession, data_dir: str, mapping: Mapping[int, int] | None = None
 ) -> DataFrame:
+    """Replace flag values by ``mapping`` and accept what is then 0 or 1; the
+    table is written once, partitioned into its accepted and rejected rows."""
     store = _store(spark, "recode_overnight_flag")
     shifts = read_table(spark, data_dir, "shifts")
     recoded = recode_flag(shifts, "is_overnight", rules.VALID_FLAGS, mapping or {})
-    store.replace("shifts_recoded", recoded)
-    out = store.read("shifts_recoded")
-    store.replace("shifts_accepted", out.where("accepted").drop("accepted"))
-    store.replace("shifts_rejected", out.where("NOT accepted").drop("accepted"))
-    return out.select("shift_id", "is_overnight", "accepted")
+    store.replace("shifts_recoded", recoded, partition_by=["accepted"])
+    return store.read("shifts_recoded").select("shift_id", "is_overnight", "accepted")
 
 
 RECODE_OVERNIGHT_FLAG_SQL = """

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions import blank_looking, day_minutes, is_finite, normalised_text
 from shiftwise.operators.contracts import audit
 from shiftwise.operators.intervals import overlapping_pair_counts
+from shiftwise.operators.near_text import one_slip_pairs
 from shiftwise.operators.profiling import (
     join_row_counts, key_summary, orphans, per_column_counts, repeated_keys, stack_tables,
     value_frequencies,
@@ -439,9 +440,8 @@ def overlapping_shifts_per_staff(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-# Brute force: every pair of distinct counted shifts of one person.
-OVERLAPPING_SHIFTS_PER_STAFF_SQL = """
-WITH c AS (
+# Shifts with a known start (in minutes) and a positive length, once each.
+_COUNTED_SHIFTS_SQL = """
   SELECT DISTINCT staff_id, shift_id,
          (date_diff('day', DATE '1970-01-01', TRY_CAST(shift_date AS DATE)) * 1440
           + CAST(split_part(trim(start_time), ':', 1) AS BIGINT) * 60
@@ -453,7 +453,12 @@ WITH c AS (
     AND regexp_full_match(trim(start_time), '[0-9]{1,2}:[0-9]{2}')
     AND CAST(split_part(trim(start_time), ':', 1) AS INTEGER) <= 23
     AND CAST(split_part(trim(start_time), ':', 2) AS INTEGER) <= 59
-    AND isfinite(hours) AND hours > 0),
+    AND isfinite(hours) AND hours > 0"""
+
+# Brute force: every pair of distinct counted shifts of one person.
+OVERLAPPING_SHIFTS_PER_STAFF_SQL = """
+WITH c AS (
+""" + _COUNTED_SHIFTS_SQL + """),
 i AS (SELECT staff_id, shift_id, s, s + hours * 60.0 AS e FROM c),
 n AS (SELECT staff_id, count(*) AS shifts FROM i GROUP BY staff_id),
 p AS (SELECT a.staff_id, count(*) AS overlapping_pairs FROM i a JOIN i b
@@ -461,3 +466,50 @@ p AS (SELECT a.staff_id, count(*) AS overlapping_pairs FROM i a JOIN i b
       GROUP BY a.staff_id)
 SELECT n.staff_id, n.shifts, p.overlapping_pairs FROM n JOIN p ON n.staff_id = p.staff_id
 """
+
+
+def short_rest_breaks(spark: SparkSession, data_dir: str, min_rest: float = 10.0) -> DataFrame:
+    """People who start work less than ``min_rest`` hours after their last
+    stretch of work ended.
+
+    Shifts that overlap or touch form one stretch. Shifts over 16 hours are
+    entry errors and do not count. Per person only the latest end of each
+    distinct start time meets in one task, so copies add nothing to it.
+    """
+    _, shifts = _tables(spark, data_dir)
+    counted = countable_shift_intervals(shifts.where(F.col("hours") <= 16))
+    starts = counted.groupBy("staff_id", "start_minute").agg(F.max("end_minute").alias("end_minute"))
+    before = Window.partitionBy("staff_id").orderBy("start_minute").rowsBetween(Window.unboundedPreceding, -1)
+    rest = (F.col("start_minute") - F.max("end_minute").over(before)) / 60
+    began = F.expr("timestamp_ntz '1970-01-01 00:00:00' + start_minute * interval '1' minute")
+    return (
+        starts.where(F.col("start_minute").isNotNull())
+        .select("staff_id", began.alias("next_start"), rest.alias("rest_hours"))
+        .where((F.col("rest_hours") > 0) & (F.col("rest_hours") < min_rest))
+    )
+
+
+# Brute force: a stretch begins where no earlier shift reaches.
+SHORT_REST_BREAKS_SQL = """
+WITH c AS (""" + _COUNTED_SHIFTS_SQL + """ AND hours <= 16),
+i AS (SELECT DISTINCT staff_id, s, s + hours * 60.0 AS e FROM c),
+b AS (SELECT a.staff_id, a.s, max(p.e) AS reach FROM (SELECT DISTINCT staff_id, s FROM i) a
+      JOIN i p ON p.staff_id = a.staff_id AND p.s < a.s GROUP BY a.staff_id, a.s)
+SELECT staff_id, TIMESTAMP '1970-01-01' + to_minutes(s) AS next_start, (s - reach) / 60 AS rest_hours
+FROM b WHERE reach < s AND (s - reach) / 60 < 10
+"""
+
+
+def near_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different names that one typing slip turns into each other,
+    with the number of staff rows bearing each."""
+    staff, _ = _tables(spark, data_dir)
+    first, last = F.col("first_name"), F.col("last_name")
+    names = (
+        staff.where(~blank_looking(first) & ~blank_looking(last))
+        .groupBy(F.concat_ws(" ", normalised_text(first), normalised_text(last)).alias("name"))
+        .agg(F.count(F.lit(1)).alias("staff"))
+    )
+    sides = [names.select(F.col("name").alias(f"name_{s}"), F.col("staff").alias(f"staff_{s}")) for s in "ab"]
+    return one_slip_pairs(names, "name").join(sides[0], "name_a").join(sides[1], "name_b").select(
+        "name_a", "name_b", "staff_a", "staff_b")
