@@ -8,10 +8,11 @@ come from a cache.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import struct
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import regex
 from tokenizers import Tokenizer
@@ -44,39 +45,34 @@ def _byte_alphabet() -> dict[int, int]:
 _ALPHABET = _byte_alphabet()
 
 
-class _Pieces(dict):
-    """Piece -> its ids as little-endian unsigned 32-bit integers."""
+class _Recent(dict):
+    """What ``find`` says of a key, remembered for keys used of late.
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str, limit: int):
-        super().__init__()
-        self.tokenizer, self.prefix, self.limit = tokenizer, prefix, limit
-        self.model = tokenizer.model
+    When half of ``limit`` is new, the half before it is forgotten, so frequent
+    keys stay however many rare ones pass through.
+    """
 
-    def _one_word(self, word: str) -> list[int]:
-        """Ids of text that the split pattern leaves whole."""
-        if word.isascii() and word.isprintable():
-            written = word.replace(" ", chr(_ALPHABET[32]))
-        else:
-            written = word.encode().decode("latin-1").translate(_ALPHABET)
-        return [t.id for t in self.model.tokenize(written)]
-
-    def __missing__(self, piece: str) -> bytes:
-        if piece.isalpha():
-            ids = self._one_word(self.prefix + piece)
-        elif piece[:-1].isalpha() and piece[-1] in ".,":
-            ids = self._one_word(self.prefix + piece[:-1]) + self._one_word(piece[-1])
-        elif len(piece) <= _LONG:
-            ids = [i for word in _WORDS.findall(self.prefix + piece) for i in self._one_word(word)]
-        else:
-            ids = self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids
-        found = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= _LONG:
-            if len(self) >= self.limit:
+    def __init__(self, find: Callable[[str], bytes], limit: int):
+        super().__init__()
+        self.find, self.half, self.older = find, limit // 2, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.find(key)
+        if len(key) <= _LONG:
+            if len(self) >= self.half:
+                self.older = dict(self)
                 self.clear()
-            self[piece] = found
+            self[key] = found
         return found
 
 
+def _packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextEncoder:
     """Token ids of whole texts by a ``tokenizers`` file, as packed integers.
 
@@ -84,15 +80,41 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str, cache: int = 600_000):
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        self._heads = _Pieces(tokenizer, "", cache // 8)
-        self._pieces = _Pieces(tokenizer, " ", cache)
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._words = _Recent(self._one_word, cache // 4)
+        self._heads = _Recent(self._piece, cache // 8)
+        self._pieces = _Recent(lambda piece: self._piece(" " + piece), cache)
+
+    def _one_word(self, word: str) -> bytes:
+        """Ids of text that the split pattern leaves whole."""
+        if word.isascii() and word.isprintable():
+            written = word.replace(" ", chr(_ALPHABET[32]))
+        else:
+            written = word.encode().decode("latin-1").translate(_ALPHABET)
+        return _packed([t.id for t in self._model.tokenize(written)])
+
+    def _piece(self, piece: str) -> bytes:
+        if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+            return self._one_word(piece)
+        if len(piece) > _LONG:
+            return _packed(self._tokenizer.encode(piece, add_special_tokens=False).ids)
+        return b"".join([
+            self._pieces[word[1:]] if word[0] == " " and word[1:].isalpha() else self._words[word]
+            for word in _WORDS.findall(piece)
+        ])
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` (null counts as empty), 4 bytes each."""
         head, rest = cut_text(text or "")
-        return self._heads[head] + b"".join(map(self._pieces.__getitem__, rest))
+        collecting = gc.isenabled()
+        gc.disable()  # nothing made here refers to itself, and scanning the caches takes a fifth of the time
+        try:
+            return self._heads[head] + b"".join(map(self._pieces.__getitem__, rest))
+        finally:
+            if collecting:
+                gc.enable()
 
 
 _encoders: dict[str, TextEncoder] = {}
