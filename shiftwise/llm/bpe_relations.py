@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -20,32 +21,41 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftwise.llm.tables import corpus_table, workers_find_package
-from shiftwise.llm.tokenizing import SPLIT_PATTERN, cut_text, read_text, texts_of, tokenizer_folder
+from shiftwise.llm.tokenizing import SPLIT_PATTERN, cut_text, paused_collection, read_text, texts_of, tokenizer_folder
 
-_BYTES_A_QUERY = 200_000
-_IDS_A_QUERY = 400_000
+_BYTES_A_QUERY = 400_000
+_IDS_A_QUERY = 2_000_000
 _REMEMBERED = 600_000
 
+# Every row knows its right neighbour, so a step needs no sorting: find each word's least (rank, position), look up
+# what follows the token that vanishes, and update the three rows the contraction touches.
 CONTRACT_PAIRS = """
-with recursive bpe(step, word, pos, id) as (
-    select 0, word, pos, id from symbols
+with recursive linked as (
+    select word, pos, id, lead(pos) over whole as next_pos, lead(id) over whole as next_id
+    from symbols window whole as (partition by word order by pos)
+),
+bpe(done, word, pos, id, next_pos, next_id) as (
+    select false, word, pos, id, next_pos, next_id from linked
     union all
-    select step + 1, word, pos, case when key = best then best // 4294967296 else id end
-    from (
-        select step, word, pos, id, key, lag(key) over neighbours as key_before, min(key) over whole as best
-        from (
-            select step, word, pos, id, m.merged * 4294967296 + pos as key
-            from (select *, lead(id) over (partition by word order by pos) as next_id from bpe) t
-            left join merges m on m.first = t.id and m.second = t.next_id
-        )
-        window neighbours as (partition by word order by pos),
-            whole as (partition by word order by pos rows between unbounded preceding and unbounded following)
+    (with pairs as materialized (
+        select word, pos, id, next_pos, next_id, m.merged * 4294967296 + pos as key
+        from bpe left join merges m on m.first = id and m.second = next_id
+        where not done
+    ),
+    least as materialized (
+        select word, min(key) as key, arg_min(next_pos, key) as gone from pairs group by word
+    ),
+    contractions as materialized (
+        select l.word, l.key // 4294967296 as merged, l.key % 4294967296 as kept, l.gone, p.next_pos as after_pos, p.next_id as after_id
+        from least l left join pairs p on p.word = l.word and p.pos = l.gone
     )
-    where best is not null and key_before is distinct from best
+    select merged is null, word, pos, case when pos = kept then merged else id end,
+        case when pos = kept then after_pos else next_pos end,
+        case when pos = kept then after_id when next_pos = kept then merged else next_id end
+    from pairs join contractions using (word)
+    where pos is distinct from gone)
 )
-select word, id from bpe
-qualify step = max(step) over (partition by word)
-order by word, pos
+select word, id from bpe where done order by word, pos
 """
 
 DECODE = """
@@ -82,20 +92,22 @@ class RelationalBpe:
         self.db.execute(f"create or replace table {name} as select * from given").fetchall()
         self.db.unregister("given")
 
-    def _contract(self, words: list[bytes]) -> list[list[int]]:
+    def _contract(self, words: list[bytes]) -> list[bytes]:
         lengths = np.array([len(w) for w in words], np.int64)
         starts = np.cumsum(lengths) - lengths
         self._table("symbols", word=np.repeat(np.arange(len(words)), lengths), pos=np.arange(lengths.sum()) - np.repeat(starts, lengths),
                     id=self.byte_ids[np.frombuffer(b"".join(words), np.uint8)])
         found = self.db.execute(CONTRACT_PAIRS).fetchnumpy()
-        ends = np.searchsorted(found["word"], np.arange(1, len(words)))
-        return [part.tolist() for part in np.split(found["id"], ends)]
-
-    def encode_words(self, words: list[bytes]) -> dict[bytes, list[int]]:
-        """Ids of each distinct word; one that is a token itself is done."""
-        found = {w: [self.ranks[w]] for w in words if w in self.ranks}
+        ids = found["id"].astype("<u4").tobytes()
+        ends = (4 * np.searchsorted(found["word"], np.arange(len(words) + 1))).tolist()
+        return [ids[a:b] for a, b in pairwise(ends)]
+
+    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """Ids of each distinct word, 4 bytes each; one that is a token itself is done."""
+        distinct = set(words)
+        found = {w: self.ranks[w].to_bytes(4, "little") for w in distinct & self.ranks.keys()}
         batch, held = [], 0
-        for word in {w for w in words if w not in found}:
+        for word in distinct - self.ranks.keys():
             batch.append(word)
             held += len(word)
             if held >= _BYTES_A_QUERY:
@@ -115,7 +127,7 @@ class RelationalBpe:
         words = {p: [w.encode() for w in self.split.findall(p)] for p in unknown}
         ids = self.encode_words([w for own in words.values() for w in own])
         for piece, own in words.items():
-            self.pieces[piece] = np.array([i for w in own for i in ids[w]], "<u4").tobytes()
+            self.pieces[piece] = ids[own[0]] if len(own) == 1 else b"".join([ids[w] for w in own])
         get = self.pieces.__getitem__
         return [np.frombuffer(get(head) + b"".join(map(get, rest)), "<u4") for head, rest in cut]
 
@@ -160,7 +172,8 @@ def encode_and_decode(docs: DataFrame, ranks: str) -> DataFrame:
         for batch in batches:
             texts, rows = texts_of(batch.column(1)), []
             for part in _bounded(texts, _IDS_A_QUERY):
-                coded = codec.encode(texts[part])
+                with paused_collection():
+                    coded = codec.encode(texts[part])
                 for ids, decoded in zip(coded, codec.decode(coded), strict=True):
                     rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
                                  hashlib.sha256(decoded).hexdigest()))

@@ -12,7 +12,8 @@ import gc
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import regex
 from tokenizers import Tokenizer
@@ -45,6 +46,19 @@ def _byte_alphabet() -> dict[int, int]:
 _ALPHABET = _byte_alphabet()
 
 
+@contextmanager
+def paused_collection() -> Iterator[None]:
+    """No garbage collection inside: encoding makes nothing that refers to
+    itself, and scanning the caches takes a fifth of the time."""
+    collecting = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if collecting:
+            gc.enable()
+
+
 class _Recent(dict):
     """What ``find`` says of a key, remembered for keys used of late.
 
@@ -108,13 +122,8 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` (null counts as empty), 4 bytes each."""
         head, rest = cut_text(text or "")
-        collecting = gc.isenabled()
-        gc.disable()  # nothing made here refers to itself, and scanning the caches takes a fifth of the time
-        try:
+        with paused_collection():
             return self._heads[head] + b"".join(map(self._pieces.__getitem__, rest))
-        finally:
-            if collecting:
-                gc.enable()
 
 
 _encoders: dict[str, TextEncoder] = {}
