@@ -27,18 +27,14 @@ _BYTES_A_QUERY = 400_000
 _IDS_A_QUERY = 2_000_000
 _REMEMBERED = 600_000
 
-# Every row knows its right neighbour, so a step needs no sorting: find each word's least (rank, position), look up
-# what follows the token that vanishes, and update the three rows the contraction touches.
+# Positions count through all words, and every row knows its right neighbour, so a step needs no sorting: find each
+# word's least (rank, position), look up what follows the token that vanishes, and update the rows it touches.
 CONTRACT_PAIRS = """
-with recursive linked as (
-    select word, pos, id, lead(pos) over whole as next_pos, lead(id) over whole as next_id
-    from symbols window whole as (partition by word order by pos)
-),
-bpe(done, word, pos, id, next_pos, next_id) as (
-    select false, word, pos, id, next_pos, next_id from linked
+with recursive bpe(done, word, pos, id, next_pos, next_id) as (
+    select false, word, pos, id, nullif(next_pos, -1), nullif(next_id, -1) from symbols
     union all
     (with pairs as materialized (
-        select word, pos, id, next_pos, next_id, m.merged * 4294967296 + pos as key
+        select word, pos, id, next_pos, next_id, m.merged::long * 4294967296 + pos as key
         from bpe left join merges m on m.first = id and m.second = next_id
         where not done
     ),
@@ -46,8 +42,9 @@ bpe(done, word, pos, id, next_pos, next_id) as (
         select word, min(key) as key, arg_min(next_pos, key) as gone from pairs group by word
     ),
     contractions as materialized (
-        select l.word, l.key // 4294967296 as merged, l.key % 4294967296 as kept, l.gone, p.next_pos as after_pos, p.next_id as after_id
-        from least l left join pairs p on p.word = l.word and p.pos = l.gone
+        select l.word, (l.key // 4294967296)::int as merged, (l.key % 4294967296)::int as kept, l.gone,
+            p.next_pos as after_pos, p.next_id as after_id
+        from least l left join pairs p on p.pos = l.gone
     )
     select merged is null, word, pos, case when pos = kept then merged else id end,
         case when pos = kept then after_pos else next_pos end,
@@ -55,11 +52,11 @@ bpe(done, word, pos, id, next_pos, next_id) as (
     from pairs join contractions using (word)
     where pos is distinct from gone)
 )
-select word, id from bpe where done order by word, pos
+select word, id from bpe where done order by pos
 """
 
 DECODE = """
-select doc, string_agg(hex, '' order by pos) as hex
+select doc, string_agg(bytes, '' order by pos) as bytes
 from ids join vocabulary using (id)
 group by doc
 """
@@ -76,7 +73,7 @@ class RelationalBpe:
     def __init__(self, ranks: str):
         self.ranks = read_ranks(ranks)
         self.split = regex.compile(SPLIT_PATTERN)
-        self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.pieces: dict[str, bytes] = {}
         pairs = [
             (self.ranks[token[:i]], self.ranks[token[i:]], rank)
@@ -84,8 +81,8 @@ class RelationalBpe:
             if token[:i] in self.ranks and token[i:] in self.ranks
         ]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        self._table("merges", first=[p[0] for p in pairs], second=[p[1] for p in pairs], merged=[p[2] for p in pairs])
-        self._table("vocabulary", id=list(self.ranks.values()), hex=[t.hex() for t in self.ranks])
+        self._table("merges", **dict(zip(("first", "second", "merged"), np.array(pairs, np.int32).reshape(-1, 3).T)))
+        self._table("vocabulary", id=list(self.ranks.values()), bytes=[t.decode("latin-1") for t in self.ranks])
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -94,9 +91,12 @@ class RelationalBpe:
 
     def _contract(self, words: list[bytes]) -> list[bytes]:
         lengths = np.array([len(w) for w in words], np.int64)
-        starts = np.cumsum(lengths) - lengths
-        self._table("symbols", word=np.repeat(np.arange(len(words)), lengths), pos=np.arange(lengths.sum()) - np.repeat(starts, lengths),
-                    id=self.byte_ids[np.frombuffer(b"".join(words), np.uint8)])
+        ids = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        pos = np.arange(len(ids), dtype=np.int32)
+        next_pos, next_id, last = pos + np.int32(1), np.roll(ids, -1), np.cumsum(lengths) - 1
+        next_pos[last] = next_id[last] = -1
+        self._table("symbols", word=np.repeat(np.arange(len(words), dtype=np.int32), lengths), pos=pos, id=ids,
+                    next_pos=next_pos, next_id=next_id)
         found = self.db.execute(CONTRACT_PAIRS).fetchnumpy()
         ids = found["id"].astype("<u4").tobytes()
         ends = (4 * np.searchsorted(found["word"], np.arange(len(words) + 1))).tolist()
@@ -124,7 +124,10 @@ class RelationalBpe:
         if len(self.pieces) + len(unknown) > _REMEMBERED:
             unknown = {p for head, rest in cut for p in (head, *rest)}
             self.pieces.clear()
-        words = {p: [w.encode() for w in self.split.findall(p)] for p in unknown}
+        words = {
+            p: [p.encode()] if p[:1] == " " and p[1:].isalpha() else [w.encode() for w in self.split.findall(p)]
+            for p in unknown
+        }
         ids = self.encode_words([w for own in words.values() for w in own])
         for piece, own in words.items():
             self.pieces[piece] = ids[own[0]] if len(own) == 1 else b"".join([ids[w] for w in own])
@@ -135,9 +138,9 @@ class RelationalBpe:
         """The bytes that each document's ids stand for."""
         lengths = [len(d) for d in documents]
         self._table("ids", doc=np.repeat(np.arange(len(documents)), lengths), pos=np.arange(sum(lengths)),
-                    id=np.concatenate([*documents, np.zeros(0, "<u4")]).astype(np.int64))
+                    id=np.concatenate([*documents, np.zeros(0, "<u4")]).astype(np.int32))
         found = dict(self.db.execute(DECODE).fetchall())
-        return [bytes.fromhex(found.get(i, "")) for i in range(len(documents))]
+        return [found.get(i, "").encode("latin-1") for i in range(len(documents))]
 
 
 _codecs: dict[str, RelationalBpe] = {}
