@@ -45,7 +45,7 @@ class _Predictions:
         self.rows = np.arange(lanes, dtype=np.int64) * 4
         self.last = np.zeros(lanes, np.int64)
         self.before = np.zeros(lanes, np.int64)
-        self.followers = [np.zeros(lanes * _SLOTS, np.int64) for _ in range(2)]
+        self.followers = [np.zeros(lanes * _SLOTS, np.int32) for _ in range(2)]
         self.trust = [np.full(lanes * 4, 1 << 13, np.int64) for _ in range(2)]
 
     def guess(self, n: int) -> list[tuple[np.ndarray, np.ndarray]]:
