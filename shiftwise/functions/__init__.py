@@ -3,13 +3,13 @@
 from shiftwise.functions.text import (
     PLACEHOLDER_TOKENS, blank_looking, normalised_text, wildcard_regex,
 )
-from shiftwise.functions.clock import clock_hour, is_padded_clock, pad_clock, day_minutes
+from shiftwise.functions.clock import calendar_date, clock_hour, is_padded_clock, pad_clock, day_minutes
 from shiftwise.functions.numeric import (
     above, exact_decimal, exact_mean, is_finite, round_half_away,
 )
 
 __all__ = [
     "PLACEHOLDER_TOKENS", "blank_looking", "normalised_text",
-    "clock_hour", "is_padded_clock", "pad_clock", "day_minutes",
+    "calendar_date", "clock_hour", "is_padded_clock", "pad_clock", "day_minutes",
     "above", "exact_decimal", "exact_mean", "wildcard_regex", "is_finite", "round_half_away",
 ]

@@ -43,3 +43,9 @@ def day_minutes(c: Column) -> Column:
     hi = F.substring_index(t, ":", 1).try_cast("int")
     mi = F.substring_index(t, ":", -1).try_cast("int")
     return F.when(t.rlike(CLOCK_WITH_MINUTES) & (hi <= 23) & (mi <= 59), hi * 60 + mi)
+
+
+def calendar_date(c: Column) -> Column:
+    """The date that text such as 2025-03-09 or 2025/3/9 names, else null."""
+    written = c.rlike(r"^[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}\z")
+    return F.when(written, F.try_to_date(F.translate(c, "/", "-"), "yyyy-M-d"))

@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftwise.plans import analysis, audit, checks, cleaning, loading, pair_model, profiling, sites
+from shiftwise.plans import analysis, audit, checks, cleaning, loading, pair_model, payroll, profiling, sites
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (analysis, profiling, loading, checks, cleaning, audit, pair_model, sites)
+_MODULES = (analysis, profiling, loading, checks, cleaning, audit, pair_model, payroll, sites)
 
 
 def _is_job(fn: object, module: str) -> bool:

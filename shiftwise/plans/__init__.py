@@ -11,5 +11,6 @@ statement of their result keep it beside them as a ``*_SQL`` constant.
 * ``cleaning``   - cleaners, identity merge and the full cleaning pipeline.
 * ``audit``      - planted defects and the detection audit.
 * ``pair_model`` - the duplicate-person pair model.
+* ``payroll``    - staff records over time and monthly pay.
 * ``sites``      - checks against the canonical site list and feed arrival lag.
 """
