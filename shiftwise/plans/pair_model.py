@@ -6,11 +6,12 @@ normalised name agreement, edit distance and Soundex of names, agreement of
 role, site, start date and rate (including tenfold slips). The model then
 scores unreviewed same-name pairs.
 
-Candidate pairs are formed by blocking on the normalised name, and each
-record is paired with the lowest id of its block rather than with every
-other member. Pairs therefore grow linearly with a block's size (a common
-name cannot explode into all pairs), and chains of re-registrations still
-connect through the block's anchor.
+Candidate pairs are formed by blocking on the normalised name. All pairs of a
+name are scored where few records share it. A common name would explode into
+pairs, so there each record meets the lowest id of its name, and the lowest
+ids among those of the same name that also share its site, role or start date.
+Pairs therefore grow linearly with the records, and chains of
+re-registrations stay connected.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ FEATURES = (
     "same_role", "same_site", "same_start_date", "rate_gap", "rate_tenfold", "both_rates",
 )
 
+#: A name that more records share than this counts as common.
+COMMON_NAME = 32
+
 
 def _agree(a: Column, b: Column) -> Column:
     """1.0 when both present and equal, else 0.0."""
@@ -78,18 +82,27 @@ def labelled_pairs(staff: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(staff: DataFrame) -> DataFrame:
-    """Same-name pairs (normalised name block) as (anchor, other): the block's
-    lowest id paired with each other member. The anchor is a partially
-    aggregated min, so a huge block costs no more than its rows."""
+def candidate_pairs(staff: DataFrame, common: int = COMMON_NAME) -> DataFrame:
+    """Unordered pairs (a, b), a < b, of records with the same normalised name.
+
+    Names of up to ``common`` records give all their pairs. Of more common
+    names each record is paired with the lowest id of its name, and of its name
+    together with its site, role or start date; these are partially aggregated
+    minimums, so no task holds a whole name.
+    """
     key = normalised_text(F.concat_ws(" ", F.col("first_name"), F.col("last_name")))
     named = staff.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()).select(
-        "staff_id", key.alias("_name")
-    )
-    anchors = named.groupBy("_name").agg(F.min("staff_id").alias("a"))
-    return named.join(anchors, "_name").where(F.col("staff_id") != F.col("a")).select(
-        "a", F.col("staff_id").alias("b")
+        "staff_id", key.alias("_name"), *[normalised_text(F.col(c)).alias(c) for c in ("site", "role", "start_date")]
     )
+    sizes = named.groupBy("_name").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    sized = named.join(sizes, "_name")
+    rare, many = sized.where(F.col("_size") <= common), sized.where(F.col("_size") > common)
+    pairs = rare.select("_name", F.col("staff_id").alias("a")).join(
+        rare.select("_name", F.col("staff_id").alias("b")), "_name").select("a", "b")
+    for shared in ([], ["site"], ["role"], ["start_date"]):
+        lowest = many.groupBy("_name", *shared).agg(F.min("staff_id").alias("a"))
+        pairs = pairs.unionByName(many.join(lowest, ["_name", *shared]).select("a", F.col("staff_id").alias("b")))
+    return pairs.where(F.col("a") < F.col("b")).distinct()
 
 
 def train(features: DataFrame) -> PipelineModel:

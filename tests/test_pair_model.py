@@ -22,14 +22,23 @@ def test_held_out_accuracy_beats_majority(spark, data_root):
     assert acc > max(rate, 1 - rate)
 
 
-def test_candidates_are_linear_in_block_size(spark):
+def test_every_pair_of_a_name_is_a_candidate(spark):
     # Made-up staff records: one name block of seven spellings and one lone record.
     rows = [(i, "Ann", "Lee", "Cleaner", "Harrowgate", 25.0, "2024-01-01") for i in range(1, 7)]
     rows.append((7, " ann", "LEE ", "Cleaner", "Harrowgate", 25.0, "2024-01-01"))
     rows.append((8, "Bo", None, None, None, None, None))
     staff = spark.createDataFrame(rows, SCHEMAS["staff"])
-    pairs = pair_model.candidate_pairs(staff).collect()
-    assert sorted((r.a, r.b) for r in pairs) == [(1, b) for b in range(2, 8)]
+    pairs = sorted((r.a, r.b) for r in pair_model.candidate_pairs(staff).collect())
+    assert pairs == [(a, b) for a in range(1, 8) for b in range(a + 1, 8)]
+
+
+def test_candidates_are_linear_in_a_common_name(spark):
+    # Made-up staff records of one name; every fifth shares a site.
+    rows = [(i, "Ann", "Lee", None, f"Site {i % 5}", 25.0, None) for i in range(1, 101)]
+    pairs = {(r.a, r.b) for r in pair_model.candidate_pairs(spark.createDataFrame(rows, SCHEMAS["staff"])).collect()}
+    lowest = {(1, b) for b in range(2, 101)}
+    same_site = {(a, b) for a in range(1, 6) for b in range(a + 5, 101, 5)}
+    assert pairs == lowest | same_site
 
 
 def test_scores_are_probabilities(spark, sf001):
