@@ -9,7 +9,9 @@ results are written to tables partitioned by the micro-batch id (``epoch``):
   partitioned by a hash bucket of source_file: a re-sent file keeps its
   path, so a micro-batch looks for earlier deliveries only in the buckets
   of its own files, not through the whole history;
-* ``accepted``     - typed shift rows appended to the stored shifts;
+* ``accepted``     - typed shift rows appended to the stored shifts, also
+  partitioned by range of shift_id, as are the ids stored before the ingest
+  began: a micro-batch looks for its ids only in the ranges they fall into;
 * ``rejected``     - the quarantine, with reasons;
 * ``daily_deltas`` - shifts and hours added per (site, shift_date).
 
@@ -24,7 +26,7 @@ Late lines (shift_date long past) simply add to their date's totals.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +34,7 @@ from shiftwise.plans import feed as feed_rules
 from shiftwise.sources import SCHEMAS, TableStore
 
 FILE_BUCKETS = 256
+IDS_A_RANGE, ID_BUCKETS = 1_000_000, 1024
 
 
 def file_bucket(source_file):
@@ -39,6 +42,12 @@ def file_bucket(source_file):
     return F.pmod(F.xxhash64(source_file), F.lit(FILE_BUCKETS)).cast("int")
 
 
+def id_bucket(shift_id):
+    """Bucket of the id's range. Ids are given out in order, so those of one
+    delivery share few ranges; the buckets repeat beyond ``ID_BUCKETS`` ranges."""
+    return F.pmod(F.floor(shift_id / IDS_A_RANGE), F.lit(ID_BUCKETS)).cast("int")
+
+
 class ShiftFeedIngest:
     """The per-micro-batch work of the ingest, usable with ``foreachBatch``."""
 
@@ -56,10 +65,10 @@ class ShiftFeedIngest:
             return spark.createDataFrame([], empty_schema + ", epoch bigint")
         return df.where(F.col("epoch") < epoch)
 
-    def _write(self, name: str, df: DataFrame, epoch: int, by_file: bool = False) -> None:
-        parts = ["bucket", "epoch"] if by_file else ["epoch"]
-        if by_file:
-            df = df.withColumn("bucket", file_bucket(F.col("source_file")))
+    def _write(self, name: str, df: DataFrame, epoch: int, bucket: Column | None = None) -> None:
+        parts = ["epoch"] if bucket is None else ["bucket", "epoch"]
+        if bucket is not None:
+            df = df.withColumn("bucket", bucket)
         (
             df.withColumn("epoch", F.lit(epoch).cast("bigint"))
             .write.mode("overwrite")
@@ -68,6 +77,20 @@ class ShiftFeedIngest:
             .parquet(self.store.path(name))
         )
 
+    def ids_stored_near(self, parsed: DataFrame, epoch: int) -> DataFrame:
+        """Shift ids stored before ``epoch`` in the ranges that the ids of
+        ``parsed`` fall into; files of other ranges are not read."""
+        if not self.store.has("ids_at_start"):
+            ids = self.stored_shifts.select("shift_id").where(F.col("shift_id").isNotNull())
+            self.store.replace(
+                "ids_at_start", ids.repartitionByRange("shift_id").withColumn("bucket", id_bucket(F.col("shift_id"))), ["bucket"])
+        bucket = id_bucket(F.col("shift_id_v"))
+        # At most ID_BUCKETS small integers reach Spark's driver.
+        touched = [r[0] for r in parsed.select(bucket).where(bucket.isNotNull()).distinct().collect()]
+        at_start = self.store.read("ids_at_start", "shift_id bigint, bucket int")
+        accepted = self._before("accepted", epoch, "shift_id bigint, bucket int")
+        return at_start.unionByName(accepted.select("shift_id", "bucket")).where(F.col("bucket").isin(touched)).select("shift_id")
+
     def _read_epoch(self, name: str, epoch: int) -> DataFrame:
         return self.store.spark.read.parquet(self.store.path(name)).where(F.col("epoch") == epoch)
 
@@ -77,18 +100,17 @@ class ShiftFeedIngest:
         buckets = [r[0] for r in first.select(file_bucket(F.col("source_file"))).distinct().collect()]
         seen = self._before("lines", epoch, "source_file string, line_no int, bucket int")
         seen = seen.where(F.col("bucket").isin(buckets))
-        accepted_before = self._before("accepted", epoch, "shift_id bigint")
         resent = seen.select(*feed_rules.DELIVERY_KEY).join(
             first.select(*feed_rules.DELIVERY_KEY), list(feed_rules.DELIVERY_KEY), "left_semi"
         )
         fresh = first.join(resent, list(feed_rules.DELIVERY_KEY), "left_anti")
-        stored = self.stored_shifts.select("shift_id").unionByName(accepted_before.select("shift_id"))
         self._write("parsed", feed_rules.parse_lines(fresh), epoch)
         parsed = self._read_epoch("parsed", epoch).drop("epoch")
-        self._write("lines", feed_rules.label_parsed(parsed, self.staff, stored), epoch, by_file=True)
+        stored = self.ids_stored_near(parsed, epoch)
+        self._write("lines", feed_rules.label_parsed(parsed, self.staff, stored), epoch, file_bucket(F.col("source_file")))
         lines = self._read_epoch("lines", epoch).drop("epoch", "bucket")
         accepted = feed_rules.accepted_shifts(lines)
-        self._write("accepted", accepted, epoch)
+        self._write("accepted", accepted, epoch, id_bucket(F.col("shift_id")))
         self._write("rejected", lines.where(F.col("status") == "rejected"), epoch)
         sites = self.staff.select("staff_id", "site")
         deltas = accepted.join(sites, "staff_id").groupBy("site", "shift_date").agg(
@@ -98,7 +120,7 @@ class ShiftFeedIngest:
 
     def accepted(self) -> DataFrame:
         """All accepted rows so far, one per accepted line."""
-        return self.store.spark.read.parquet(self.store.path("accepted")).drop("epoch")
+        return self.store.spark.read.parquet(self.store.path("accepted")).drop("epoch", "bucket")
 
     def daily_totals(self) -> DataFrame:
         """Running shifts and hours per (site, shift_date) over every epoch."""

@@ -67,3 +67,16 @@ def test_replayed_micro_batch_is_not_applied_twice(spark):
     # Replaying the first epoch after the second one still sees only earlier state.
     ingest.process(_lines(spark, FIRST), 0)
     assert sorted(tuple(r) for r in ingest.accepted().collect()) == once
+
+
+def test_micro_batch_reads_only_its_ranges_of_stored_ids(spark):
+    """Ids far apart lie in different folders, and only one of them is scanned."""
+    root = run_folder(spark, "stream-ranges-test")
+    shifts = spark.createDataFrame(
+        [(i, 1, "2025-01-01", "09:00", 8.0, 0) for i in (1, 2, 5_000_000, 9_000_000)], SCHEMAS["shifts"])
+    ingest = ShiftFeedIngest(TableStore(spark, f"{root}/state"), spark.createDataFrame([], SCHEMAS["staff"]), shifts)
+    stored = ingest.ids_stored_near(spark.createDataFrame([(5_000_001,), (None,)], "shift_id_v bigint"), 0)
+    assert [r.shift_id for r in stored.collect()] == [5_000_000]
+    assert len(stored.inputFiles()) == 3  # one a range
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [(bucket" in plan
