@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shiftwise.llm.tables import corpus_table, keep, workers_find_package
 
 _BLOCK = 1 << 14
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 8  # bounds the survivors held at once
 _RESOLUTIONS = (4, 16)
 
 
