@@ -1,13 +1,16 @@
-"""Interpolated modified Kneser-Ney bigram model, counted and applied in Spark.
+"""Interpolated modified Kneser-Ney n-gram model, counted and applied in Spark.
 
-Counting: each task reduces its texts to distinct word pairs, dealt out by a
-hash of the pair, so even a word that starts a third of all pairs spreads
-evenly. The task that owns a shard adds up the counts and writes the shard: a
-sorted array of 64-bit hashes with the count in the low byte. What a pair says
-about its two words (how often, before and after how many different words) is
-summed per word in a second, smaller step.
+Counting: each task reduces its texts to distinct n-grams, dealt out by a hash
+of the whole n-gram, so even a word that starts a third of all n-grams spreads
+evenly. The task that owns a shard adds up the counts, writes the shard, and
+deals out in the same way what its n-grams say about the n-grams one word
+shorter: how many different words stand before them and after them. That
+repeats down to single words.
 
-Scoring: workers map the arrays into memory and find pairs by binary search,
+A shard is a sorted array of 64-bit hashes whose low byte holds the numbers of
+a rare n-gram; those of frequent ones are in a second, smaller array.
+
+Scoring: workers map the arrays into memory and find n-grams by binary search,
 in sorted order, so only the pages that are needed are read, and all workers
 of a machine share them. Arrays in a store that cannot be mapped are copied to
 the worker once.
@@ -37,8 +40,13 @@ _ID_BITS = (1 << 48) - 1
 START, END = (xxh64_intdigest(mark) & _ID_BITS for mark in (b" start", b" end"))  # no word holds a space
 _TOKENS_AT_ONCE = 1 << 20
 _CHARS_A_SHARD = 1 << 24
-_WORD = np.dtype([("id", "<u8"), ("count", "<i8"), ("before", "<i4"), ("one", "<i4"), ("two", "<i4"), ("more", "<i4")])
-_FACTS = _WORD.names[1:]
+_LOW = _U(255)
+#: What is known of an n-gram: how often it occurs (kept for single words), its
+#: adjusted count (of the longest n-grams how often they occur, of others how many
+#: different words precede them), and of the n-grams that continue it by a word the
+#: sum of the adjusted counts and how many of these are 1, 2 and more.
+_FACTS = {"count": "<i8", "adjusted": "<u4", "total": "<i8", "one": "<u4", "two": "<u4", "more": "<u4"}
+_OWN = ("count", "adjusted")
 
 
 class _WordIds(dict):
@@ -60,30 +68,33 @@ def tokens(text: str) -> np.ndarray:
     return np.append(np.fromiter(map(_word_ids.__getitem__, words), _U, len(words)), _U(END))
 
 
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first * _U(0x9E3779B97F4A7C15)) ^ (second * _U(0xC2B2AE3D27D4EB4F))
-    mixed ^= mixed >> _U(32)
-    mixed *= _U(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> _U(32))
+def gram_hash(words: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the n-grams in the columns of ``words``."""
+    mixed = np.zeros(words.shape[1], _U)
+    for ids in words:
+        mixed = (mixed ^ ids) * _U(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> _U(32)
+        mixed *= _U(0xD6E8FEB86659FD93)
+        mixed ^= mixed >> _U(32)
+    return mixed
 
 
-def _token_runs(texts: Iterator[tuple[int, str]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, preceding token, token) of all tokens, a bounded number at once."""
-    rows, firsts, seconds, held = [], [], [], 0
+def _token_runs(texts: Iterator[tuple[int, str]], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row of each token, and in columns the token after the ``order`` - 1
+    before it, a bounded number at once."""
+    rows, grams, held = [], [], 0
     for row, text in texts:
-        second = tokens(text)
-        first = np.r_[_U(START), second[:-1]]
-        for i in range(0, len(second), _TOKENS_AT_ONCE):
-            part = slice(i, i + _TOKENS_AT_ONCE)
-            firsts.append(first[part])
-            seconds.append(second[part])
-            rows.append(np.full(len(seconds[-1]), row))
-            held += len(seconds[-1])
+        ids = np.r_[np.full(order - 1, START, _U), tokens(text)]
+        for i in range(0, len(ids) - order + 1, _TOKENS_AT_ONCE):
+            n = min(_TOKENS_AT_ONCE, len(ids) - order + 1 - i)
+            grams.append(np.stack([ids[i + j : i + j + n] for j in range(order)]))
+            rows.append(np.full(n, row))
+            held += n
             if held >= _TOKENS_AT_ONCE:
-                yield np.concatenate(rows), np.concatenate(firsts), np.concatenate(seconds)
-                rows, firsts, seconds, held = [], [], [], 0
+                yield np.concatenate(rows), np.concatenate(grams, axis=1)
+                rows, grams, held = [], [], 0
     if held:
-        yield np.concatenate(rows), np.concatenate(firsts), np.concatenate(seconds)
+        yield np.concatenate(rows), np.concatenate(grams, axis=1)
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,19 +108,32 @@ def _sum_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts) if len(starts) else values[:0]
 
 
-def _short(ids: np.ndarray) -> bytes:
-    return ids.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+def _short(grams: np.ndarray) -> bytes:
+    return np.ascontiguousarray(grams.T, "<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
 
-def _long(packed: bytes) -> np.ndarray:
+def _long(packed: bytes, order: int) -> np.ndarray:
     ids = np.zeros((len(packed) // 6, 8), np.uint8)
     ids[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-    return ids.view("<u8").ravel()
+    return ids.view("<u8").reshape(-1, order).T
+
+
+def _low_bytes(facts: np.ndarray) -> np.ndarray:
+    """The facts in one byte each where they are small, else 255."""
+    count, adjusted, total, one, two, _ = facts
+    small = (count == adjusted) & (adjusted < 8) & (one < 8) & (two < 4) & (total == one + 2 * two)
+    return np.where(small, adjusted | one << 3 | two << 6, 255).astype(_U)
+
+
+def _from_low_bytes(low: np.ndarray) -> np.ndarray:
+    low = low.astype(np.int64)
+    adjusted, one, two = low & 7, low >> 3 & 7, low >> 6
+    return np.stack([adjusted, adjusted, one + 2 * two, one, two, np.zeros_like(low)])
 
 
-def _shard(hashes: np.ndarray, bits: int, shards: int) -> np.ndarray:
-    """Shard of sorted hashes of so many bits: equal ranges, in order."""
-    return ((hashes >> _U(bits - 32)) * _U(shards)) >> _U(32)
+def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Shard of sorted hashes: equal ranges, in order."""
+    return ((hashes >> _U(32)) * _U(shards)) >> _U(32)
 
 
 def _split(shard_of: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -153,73 +177,55 @@ def discounts(having: list[int]) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
+class NgramModel:
     """Where a trained model lies and its corpus-wide numbers; a few hundred
     bytes a shard."""
 
     folder: str
+    order: int
     shards: int
-    pairs: dict[int, tuple[str, str]] = field(default_factory=dict)  # shard -> file of hashes, file of high counts
-    words: dict[int, str] = field(default_factory=dict)
+    files: dict[tuple[int, int], list[str]] = field(default_factory=dict)  # (n, shard) -> hashes, facts of frequent n-grams
     n_tokens: int = 0
     n_words: int = 0
-    n_pairs: int = 0
-    pairs_having: list[int] = field(default_factory=lambda: [0] * 4)
-    words_having: list[int] = field(default_factory=lambda: [0] * 4)
-    words_more: int = 0
-
-    def word_facts(self, ids: np.ndarray) -> np.ndarray:
-        """What is stored on each of the sorted ``ids``; zeros if unknown."""
-        found = np.zeros(len(ids), _WORD)
-        for shard, part in _split(_shard(ids, 48, self.shards)):
-            if shard in self.words:
-                table = _mapped(self.folder, self.words[shard], _WORD)
-                at = np.minimum(np.searchsorted(table["id"], ids[part]), len(table) - 1)
-                rows = table[at]
-                found[part] = np.where(rows["id"] == ids[part], rows, np.zeros(1, _WORD))
-        return found
-
-    def pair_counts(self, hashes: np.ndarray) -> np.ndarray:
-        order = np.argsort(hashes)
-        wanted, found = hashes[order] & ~_U(255), np.zeros(len(hashes), np.int64)
-        for shard, part in _split(_shard(wanted, 64, self.shards)):
-            if shard not in self.pairs:
+    adjusted: dict[int, list[int]] = field(default_factory=dict)  # n -> sum of adjusted counts, how many are 1, 2, 3, 4, above 2
+
+    def facts(self, grams: np.ndarray) -> np.ndarray:
+        """What is stored on the n-grams in the columns of ``grams``, a row for
+        each of the facts; zeros if unknown."""
+        hashes, at = np.unique(gram_hash(grams) & ~_LOW, return_inverse=True)
+        found = np.zeros((len(_FACTS), len(hashes)), np.int64)
+        for shard, part in _split(_shard(hashes, self.shards)):
+            if (len(grams), shard) not in self.files:
                 continue
-            table = _mapped(self.folder, self.pairs[shard][0], _U)
-            rows = table[np.minimum(np.searchsorted(table, wanted[part]), len(table) - 1)]
-            counts = np.where(rows & ~_U(255) == wanted[part], rows & _U(255), _U(0)).astype(np.int64)
-            if (counts == 255).any():
-                high = _mapped(self.folder, self.pairs[shard][1], _U).reshape(-1, 2)
-                often = np.flatnonzero(counts == 255)
-                counts[often] = high[np.searchsorted(high[:, 0], wanted[part][often]), 1]
-            found[part] = counts
-        out = np.zeros(len(hashes), np.int64)
-        out[order] = found
-        return out
-
-    def log10(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: log10 probability after its preceding token, whether it
-        is known, and log10 probability by add-one word frequency."""
-        ids, at = np.unique(np.concatenate([first, second]), return_inverse=True)
-        facts = self.word_facts(ids)
-        after, own = facts[at[: len(first)]], at[len(first) :]
-        if not self.n_pairs:
-            zeros = np.zeros(len(second))
+            names, wanted = self.files[len(grams), shard], hashes[part]
+            table = _mapped(self.folder, names[0], _U)
+            rows = table[np.minimum(np.searchsorted(table, wanted), len(table) - 1)]
+            low = np.where(rows & ~_LOW == wanted, rows & _LOW, _U(0))
+            found[:, part] = _from_low_bytes(low)
+            often = np.flatnonzero(low == _LOW)
+            if len(often):
+                high = _mapped(self.folder, names[1], _U).reshape(1 + len(_FACTS), -1)
+                found[:, part.start + often] = high[1:, np.searchsorted(high[0], wanted[often])]
+        return found[:, at]
+
+    def log10(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per column of ``grams``, a token after those before it: its log10
+        probability, whether it is known, and log10 probability by add-one
+        word frequency."""
+        if not self.n_tokens:
+            zeros = np.zeros(grams.shape[1])
             return zeros, zeros > 0, zeros
-        cut = discounts(self.words_having)
-        new = (cut[1] * self.words_having[0] + cut[2] * self.words_having[1] + cut[3] * self.words_more) / self.n_pairs
-        before = facts["before"]
-        low = (before - cut[np.minimum(before, 3)]) / self.n_pairs + new / (self.n_words + 1)
-        cut = discounts(self.pairs_having)
-        n_start = self.word_facts(np.array([END], _U))["count"][0]
-        total = np.where(first == _U(START), n_start, after["count"])
-        seen = after["one"] + after["two"] + after["more"] > 0
-        total = np.where(seen, total, 1)
-        count = self.pair_counts(pair_hash(first, second))
-        rest = np.where(seen, (cut[1] * after["one"] + cut[2] * after["two"] + cut[3] * after["more"]) / total, 1.0)
-        high = (count - cut[np.minimum(count, 3)]) / total + rest * low[own]
-        base = np.log10((facts["count"] + 1) / (self.n_tokens + self.n_words + 1))
-        return np.log10(high), facts["count"][own] > 0, base[own]
+        count, adjusted, *_ = self.facts(grams[-1:])
+        chance = 1 / (self.n_words + 1)
+        for n in range(1, self.order + 1):
+            total, one, two, three, four, more = self.adjusted[n]
+            cut = discounts([one, two, three, four])
+            if n > 1:
+                adjusted = self.facts(grams[-n:])[1]
+                total, one, two, more = self.facts(grams[-n:-1])[2:]
+            rest = np.where(total, (cut[1] * one + cut[2] * two + cut[3] * more) / np.maximum(total, 1), 1.0)
+            chance = (adjusted - cut[np.minimum(adjusted, 3)]) / np.maximum(total, 1) + rest * chance
+        return np.log10(chance), count > 0, np.log10((count + 1) / (self.n_tokens + self.n_words + 1))
 
 
 _maps: dict[tuple[str, str], np.ndarray] = {}
@@ -233,96 +239,90 @@ def _mapped(folder: str, name: str, dtype) -> np.ndarray:
     return _maps[folder, name]
 
 
-def _having(counts: np.ndarray) -> list[int]:
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
+def _deal(grams: np.ndarray | None, hashes: np.ndarray, shards: int, **facts: np.ndarray) -> Iterator[dict]:
+    """Messages to the owners of these n-grams, with the sums of the facts of
+    equal ones. Without ``grams`` they hold the hashes alone."""
+    order, starts = _runs(hashes)
+    at = order[starts]
+    sums = {f: _sum_runs(values[order], starts) for f, values in facts.items()}
+    for shard, part in _split(_shard(hashes[at], shards)):
+        named = {"contexts": hashes[at[part]].tobytes()} if grams is None else {"grams": _short(grams[:, at[part]])}
+        yield {"shard": shard} | named | {f: values[part].astype(_FACTS[f]).tobytes() for f, values in sums.items()}
 
 
-def train(texts: DataFrame) -> BigramModel:
-    """A model of all rows of the one column ``texts``; null counts as empty."""
+def train(texts: DataFrame, order: int = 3) -> NgramModel:
+    """A model of n-grams of up to ``order`` words, at least 2, of all rows of
+    the one column ``texts``; null counts as empty."""
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = texts.sparkSession
     workers_find_package(spark)
-    folder = run_folder(spark, "bigram_model")
+    folder = run_folder(spark, "ngram_model")
     texts = texts.toDF("text")
     shards = max(16, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _CHARS_A_SHARD)
+    binaries = ["grams", "contexts", *_FACTS]
+    ddl = f"shard long, {', '.join(f'{c} binary' for c in binaries)}, files array<string>, about array<long>"
+    columns = ["shard", *binaries, "files", "about"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = pa.schema([("shard", pa.int64()), *((c, pa.binary()) for c in binaries),
+                           ("files", pa.list_(pa.string())), ("about", pa.list_(pa.int64()))])
         all_texts = ((0, text) for batch in batches for text in texts_of(batch.column(0)))
-        for _, first, second in _token_runs(all_texts):
-            hashes = pair_hash(first, second)
-            order, starts = _runs(hashes)
-            counts = np.diff(np.r_[starts, len(order)]).astype("<u4")
-            at = order[starts]
-            rows = [(shard, _short(first[at[part]]), _short(second[at[part]]), counts[part].tobytes())
-                    for shard, part in _split(_shard(hashes[at], 64, shards))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
-                names=["shard", "first", "second", "counts"])
-
-    def add_pairs(shard: pd.DataFrame) -> pd.DataFrame:
-        first, second = _long(b"".join(shard["first"])), _long(b"".join(shard["second"]))
-        counts = np.frombuffer(b"".join(shard["counts"]), "<u4").astype(np.int64)
-        hashes = pair_hash(first, second)
-        order, starts = _runs(hashes)
-        counts, at = _sum_runs(counts[order], starts), order[starts]
-        first, second, hashes = first[at], second[at], hashes[at] & ~_U(255)
-        high = np.column_stack([hashes, counts.astype(_U)])[counts >= 255]
-        files = [_write(folder, hashes | np.minimum(counts, 255).astype(_U)), _write(folder, high)]
-        facts = np.zeros(2 * len(first), _WORD)
-        facts["id"] = np.concatenate([first, second])
-        facts["one"][: len(first)], facts["two"][: len(first)], facts["more"][: len(first)] = counts == 1, counts == 2, counts > 2
-        facts["before"][len(first) :], facts["count"][len(first) :] = 1, counts
-        facts = _add_words(facts)
-        rows = [(slot, _short(facts["id"][part]), *(facts[f][part].tobytes() for f in _FACTS), None, None)
-                for slot, part in _split(_shard(facts["id"], 48, shards))]
-        about = [int(shard["shard"].iloc[0]), len(counts), *_having(counts)]
-        rows.append((0, b"", *[b""] * len(_FACTS), files, about))
-        return pd.DataFrame(rows, columns=["slot", "id", *_FACTS, "files", "about"])
-
-    def add_words(slot: pd.DataFrame) -> pd.DataFrame:
-        facts = np.zeros(sum(map(len, slot["id"])) // 6, _WORD)
-        facts["id"] = _long(b"".join(slot["id"]))
-        for f in _FACTS:
-            facts[f] = np.frombuffer(b"".join(slot[f]), _WORD[f])
-        facts = _add_words(facts)
-        rows = [("pairs", files, about) for files, about in zip(slot["files"], slot["about"]) if files is not None]
-        if len(facts):
-            before = facts["before"].astype(np.int64)
-            about = [int(slot["slot"].iloc[0]), int(facts["count"].sum()), int((facts["count"] > 0).sum()),
-                     int((before > 2).sum()), *_having(before)]
-            rows.append(("words", [_write(folder, facts)], about))
-        return pd.DataFrame(rows, columns=["kind", "files", "about"])
-
-    facts_ddl = ", ".join(f"{f} binary" for f in _FACTS)
-    written = (
-        texts.mapInArrow(count, "shard long, first binary, second binary, counts binary")
-        .groupBy("shard").applyInPandas(add_pairs, f"slot long, id binary, {facts_ddl}, files array<string>, about array<long>")
-        .groupBy("slot").applyInPandas(add_words, "kind string, files array<string>, about array<long>")
-    )
-    model = BigramModel(folder, shards)
-    for kind, files, about in written.collect():  # names and sums, one row a shard
-        if kind == "pairs":
-            model.pairs[about[0]] = tuple(files)
-            model.n_pairs += about[1]
-            model.pairs_having = [a + b for a, b in zip(model.pairs_having, about[2:])]
-        else:
-            model.words[about[0]] = files[0]
-            model.n_tokens += about[1]
-            model.n_words += about[2]
-            model.words_more += about[3]
-            model.words_having = [a + b for a, b in zip(model.words_having, about[4:])]
+        for _, grams in _token_runs(all_texts, order):
+            ones = np.ones(grams.shape[1], np.int64)
+            yield pa.RecordBatch.from_pylist(list(_deal(grams, gram_hash(grams), shards, count=ones, adjusted=ones)), types)
+
+    def adder(n: int):
+        def add(sent: pd.DataFrame) -> pd.DataFrame:
+            """Writes a shard of the n-grams of ``n`` words and deals out what they say about shorter ones."""
+            def joined(column: str) -> bytes:
+                return b"".join(sent[column].dropna())
+
+            out = [{"shard": shard, "files": files, "about": about}
+                   for shard, files, about in zip(sent["shard"], sent["files"], sent["about"]) if files is not None]
+            grams, contexts = _long(joined("grams"), n), np.frombuffer(joined("contexts"), _U)
+            hashes = np.r_[gram_hash(grams), contexts]
+            if len(hashes):
+                by_hash, starts = _runs(hashes)
+                at = np.minimum.reduceat(by_hash, starts)  # an entry with its words, if there is one
+                hashes, facts = hashes[at], np.zeros((len(_FACTS), len(at)), np.int64)
+                for i, (f, kind) in enumerate(_FACTS.items()):
+                    values = np.zeros(len(by_hash), np.int64)
+                    values[slice(grams.shape[1]) if f in _OWN else slice(grams.shape[1], None)] = np.frombuffer(joined(f), kind)
+                    facts[i] = _sum_runs(values[by_hash], starts)
+                counts, adjusted = facts[0].copy(), facts[1]
+                if n > 1:
+                    facts[0] = adjusted
+                low = _low_bytes(facts)
+                high = np.vstack([hashes & ~_LOW, facts.astype(_U)])[:, low == _LOW]
+                files = [_write(folder, hashes & ~_LOW | low), _write(folder, high)]
+                having = np.bincount(np.minimum(adjusted, 5), minlength=6)
+                about = [n, counts.sum(), (counts > 0).sum(), adjusted.sum(), *having[1:5], having[3:].sum()]
+                out.append({"shard": int(sent["shard"].iloc[0]), "files": files, "about": [int(x) for x in about]})
+                if n > 1:
+                    own = at < grams.shape[1]  # the start of a text is only a context
+                    grams, counts, adjusted = grams[:, at[own]], counts[own], adjusted[own]
+                    out += _deal(grams[1:], gram_hash(grams[1:]), shards, count=counts, adjusted=np.ones_like(counts))
+                    out += _deal(None, gram_hash(grams[:-1]), shards, total=adjusted, one=(adjusted == 1).astype(int),
+                                 two=(adjusted == 2).astype(int), more=(adjusted > 2).astype(int))
+            return pd.DataFrame([[row.get(c) for c in columns] for row in out], columns=columns)
+
+        return add
+
+    written = texts.mapInArrow(count, ddl)
+    for n in range(order, 0, -1):
+        written = written.groupBy("shard").applyInPandas(adder(n), ddl)
+    model = NgramModel(folder, order, shards, adjusted={n: [0] * 6 for n in range(1, order + 1)})
+    for shard, files, (n, n_tokens, n_words, *adjusted) in written.select("shard", "files", "about").collect():  # a row a shard and n
+        model.files[n, shard] = files
+        model.adjusted[n] = [a + b for a, b in zip(model.adjusted[n], adjusted, strict=True)]
+        if n == 1:
+            model.n_tokens += n_tokens
+            model.n_words += n_words
     return model
 
 
-def _add_words(facts: np.ndarray) -> np.ndarray:
-    order, starts = _runs(facts["id"])
-    out = np.zeros(len(starts), _WORD)
-    out["id"] = facts["id"][order[starts]]
-    for f in _FACTS:
-        out[f] = _sum_runs(facts[f][order], starts)
-    return out
-
-
-def score(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Every row of ``docs`` (doc_id, held_out, text) with its tokens, how many
     of them the model knows, and its log10 probabilities."""
 
@@ -330,8 +330,8 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
         for batch in batches:
             n = batch.num_rows
             sums = np.zeros((4, n))
-            for rows, first, second in _token_runs(enumerate(texts_of(batch.column(2)))):
-                found, known, base = model.log10(first, second)
+            for rows, grams in _token_runs(enumerate(texts_of(batch.column(2))), model.order):
+                found, known, base = model.log10(grams)
                 for total, values in zip(sums, (np.ones(len(rows)), known, base, found), strict=True):
                     total += np.bincount(rows, values, n)
             yield pa.RecordBatch.from_arrays(
@@ -343,8 +343,9 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
         apply, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def train_and_score(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame:
-    """Score all ``docs`` (doc_id, text) by a model of those outside one fold.
+def train_and_score(docs: DataFrame, folds: int = 7, held_out: int = 2, order: int = 3) -> DataFrame:
+    """Score all ``docs`` (doc_id, text) by a model of those outside one fold,
+    with n-grams of up to ``order`` words.
 
     A row's fold is the CRC-32 of its id as text. Null texts count as empty
     and hold their end alone; a null id counts as empty text. Repeated rows
@@ -353,9 +354,9 @@ def train_and_score(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataF
     """
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
     docs = docs.select("doc_id", (fold == held_out).alias("held_out"), "text")
-    return score(docs, train(docs.where("not held_out").select("text")))
+    return score(docs, train(docs.where("not held_out").select("text"), order))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents scored by a bigram model of six sevenths of them."""
+    """All documents scored by a trigram model of six sevenths of them."""
     return train_and_score(corpus_table(spark, data_dir, "documents"))

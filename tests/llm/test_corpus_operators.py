@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -189,17 +190,48 @@ def test_links_find_every_pair_within_three_bits(spark):
     assert found == {(i, j) for j in range(len(prints)) for i in range(j) if (prints[i] ^ prints[j]).bit_count() <= 3}
 
 
-def test_bigram_probabilities_sum_to_one(spark):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_ngram_probabilities_sum_to_one(spark, order):
     rng = random.Random(8)
     texts = [" ".join(rng.choices(WORDS, range(1, len(WORDS) + 1), k=rng.randint(0, 12))) for _ in range(300)]
-    model = kneser_ney.train(spark.createDataFrame([(t,) for t in texts] + [(None,)], "text string"))
+    model = kneser_ney.train(spark.createDataFrame([(t,) for t in texts] + [(None,)], "text string"), order)
     assert model.n_tokens == sum(len(t.split()) + 1 for t in texts) + 1
     every = np.append(kneser_ney.tokens(" ".join(WORDS)), kneser_ney.tokens("unseen")[0])
-    for context in (kneser_ney.START, kneser_ney.tokens("river")[0], kneser_ney.tokens("unseen")[0]):
-        chances, known, _ = model.log10(np.full(len(every), context, np.uint64), every)
+    seen = kneser_ney.tokens(max(texts, key=len))[: order - 1]
+    for last in (kneser_ney.START, kneser_ney.tokens("river")[0], kneser_ney.tokens("unseen")[0], seen[-1]):
+        context = seen.copy() if last == seen[-1] else np.full(order - 1, last, np.uint64)
+        chances, known, _ = model.log10(np.vstack([np.repeat(context[:, None], len(every), 1), every]))
         assert abs((10**chances).sum() - 1) < 1e-9 and known.tolist() == [True] * (len(every) - 1) + [False]
 
 
+def test_trigram_scores_match_plain_counting(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(WORDS[:6], k=rng.randrange(30))) for _ in range(60)]
+    counts = {3: Counter(), 2: Counter(), 1: Counter()}
+    for text in texts:
+        words = ["<", "<", *text.split(), ">"]
+        counts[3].update(zip(words, words[1:], words[2:]))
+    for n in (2, 1):
+        counts[n].update(gram[1:] for gram in counts[n + 1])
+
+    def chance(gram: tuple) -> float:
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        table = counts[len(gram)]
+        cut = kneser_ney.discounts([sum(c == i for c in table.values()) for i in range(1, 5)])
+        after = [c for g, c in table.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        return (table[gram] - cut[min(table[gram], 3)] + sum(cut[min(c, 3)] for c in after) * chance(gram[1:])) / sum(after)
+
+    model = kneser_ney.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    tested = [*texts[:3], "river the unseen runs river"]
+    found = kneser_ney.score(spark.createDataFrame(list(enumerate(tested)), "doc_id long, text string").selectExpr("doc_id", "true held_out", "text"), model)
+    for row in found.collect():
+        words = ["<", "<", *tested[row.doc_id].split(), ">"]
+        assert row.score == pytest.approx(sum(np.log10(chance(g)) for g in zip(words, words[1:], words[2:])))
+
+
 def test_operators_take_an_empty_table(spark, docs):
     none = docs.where("false")
     tokenizer, ranks = (read_text(f"{FOLDER}/byte_bpe_50k.{kind}") for kind in ("json", "tiktoken"))
