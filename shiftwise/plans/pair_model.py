@@ -6,12 +6,10 @@ normalised name agreement, edit distance and Soundex of names, agreement of
 role, site, start date and rate (including tenfold slips). The model then
 scores unreviewed same-name pairs.
 
-Candidate pairs are formed by blocking on the normalised name. All pairs of a
-name are scored where few records share it. A common name would explode into
-pairs, so there each record meets the lowest id of its name, and the lowest
-ids among those of the same name that also share its site, role or start date.
-Pairs therefore grow linearly with the records, and chains of
-re-registrations stay connected.
+Candidate pairs are formed by blocking on the normalised name: all pairs of
+records that share it are scored, so their number grows with the square of a
+name's records. A common name is cut into blocks that meet each other in
+separate groups, so no task has to form all of its pairs.
 """
 
 from __future__ import annotations
@@ -32,8 +30,8 @@ FEATURES = (
     "same_role", "same_site", "same_start_date", "rate_gap", "rate_tenfold", "both_rates",
 )
 
-#: A name that more records share than this counts as common.
-COMMON_NAME = 32
+#: About how many records of one name are in a block.
+BLOCK_SIZE = 32
 
 
 def _agree(a: Column, b: Column) -> Column:
@@ -82,27 +80,28 @@ def labelled_pairs(staff: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(staff: DataFrame, common: int = COMMON_NAME) -> DataFrame:
+def candidate_pairs(staff: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Unordered pairs (a, b), a < b, of records with the same normalised name.
 
-    Names of up to ``common`` records give all their pairs. Of more common
-    names each record is paired with the lowest id of its name, and of its name
-    together with its site, role or start date; these are partially aggregated
-    minimums, so no task holds a whole name.
+    The records of a name are dealt into blocks by a hash of their id, and each
+    block meets itself and every later block, so each pair is formed once, in
+    groups of bounded size.
     """
     key = normalised_text(F.concat_ws(" ", F.col("first_name"), F.col("last_name")))
-    named = staff.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()).select(
-        "staff_id", key.alias("_name"), *[normalised_text(F.col(c)).alias(c) for c in ("site", "role", "start_date")]
-    )
+    named = staff.dropna(subset=["staff_id", "first_name", "last_name"]).select("staff_id", key.alias("_name"))
     sizes = named.groupBy("_name").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
-    sized = named.join(sizes, "_name")
-    rare, many = sized.where(F.col("_size") <= common), sized.where(F.col("_size") > common)
-    pairs = rare.select("_name", F.col("staff_id").alias("a")).join(
-        rare.select("_name", F.col("staff_id").alias("b")), "_name").select("a", "b")
-    for shared in ([], ["site"], ["role"], ["start_date"]):
-        lowest = many.groupBy("_name", *shared).agg(F.min("staff_id").alias("a"))
-        pairs = pairs.unionByName(many.join(lowest, ["_name", *shared]).select("a", F.col("staff_id").alias("b")))
-    return pairs.where(F.col("a") < F.col("b")).distinct()
+    blocks = F.ceil(F.col("_size") / block_size)
+    dealt = named.join(sizes, "_name").select("_name", "staff_id", blocks.alias("_blocks"), F.pmod(F.xxhash64("staff_id"), blocks).alias("_own"))
+    earlier = dealt.select(
+        "_name", F.col("staff_id").alias("a"), F.col("_own").alias("_from"), F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_to"))
+    later = dealt.select(
+        "_name", F.col("staff_id").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), "_own")).alias("_from"), F.col("_own").alias("_to"))
+    return (
+        earlier.join(later, ["_name", "_from", "_to"])
+        .where((F.col("_from") < F.col("_to")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
 
 
 def train(features: DataFrame) -> PipelineModel:

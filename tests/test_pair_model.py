@@ -32,13 +32,12 @@ def test_every_pair_of_a_name_is_a_candidate(spark):
     assert pairs == [(a, b) for a in range(1, 8) for b in range(a + 1, 8)]
 
 
-def test_candidates_are_linear_in_a_common_name(spark):
+def test_every_pair_of_a_common_name_is_a_candidate(spark):
     # Made-up staff records of one name; every fifth shares a site.
     rows = [(i, "Ann", "Lee", None, f"Site {i % 5}", 25.0, None) for i in range(1, 101)]
-    pairs = {(r.a, r.b) for r in pair_model.candidate_pairs(spark.createDataFrame(rows, SCHEMAS["staff"])).collect()}
-    lowest = {(1, b) for b in range(2, 101)}
-    same_site = {(a, b) for a in range(1, 6) for b in range(a + 5, 101, 5)}
-    assert pairs == lowest | same_site
+    rows.append((None, "Ann", "Lee", None, "Site 1", 25.0, None))
+    pairs = sorted((r.a, r.b) for r in pair_model.candidate_pairs(spark.createDataFrame(rows, SCHEMAS["staff"])).collect())
+    assert pairs == [(a, b) for a in range(1, 101) for b in range(a + 1, 101)]
 
 
 def test_scores_are_probabilities(spark, sf001):
