@@ -6,6 +6,10 @@ are one template. A branch whose share of blocked examples does not differ
 from its parent's beyond chance is merged with it. What remains is judged by
 its share of blocked examples, smoothed towards the parent's.
 
+Examples are pages labelled by their content, whether a rule fits them or not.
+A rule speaks for the paths it names, so its verdicts on pages without a label
+count for the page's own template alone, never for its host or other branches.
+
 All steps are DataFrame operations. Only distinct templates are compared, and
 they are aggregated before any shuffle, so a host with a third of all pages
 weighs no more than its number of templates.
@@ -24,6 +28,8 @@ RULES = (
     ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
     ("com", "/fr/", "allow"), ("com", "/de/", "block"),
 )
+#: Words by which gambling, drug and adult offers name themselves.
+_OFFERS = r"(?i)\b(?:casinos?|poker|jackpots?|bets|betting|viagra|cialis|pills|porn|xxx|escorts?)\b"
 _LEVELS = 3
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -56,16 +62,18 @@ def _segment(level: int) -> Column:
 def template_verdicts(
     templates: DataFrame, strength: float = 10.0, deviations: float = 2.0, most_blocked: float = 0.8, rare: float = 0.01,
 ) -> DataFrame:
-    """Judge templates (host, s1..s3, pages, examples, blocked).
+    """Judge templates (host, s1..s3, pages, examples, blocked, ruled,
+    ruled_blocked), where the last two count rule verdicts on unlabelled pages.
 
     Adds ``share``: the smoothed share of blocked examples, and ``verdict``:
     block if it exceeds ``most_blocked``. A template without examples inherits
-    its parent's share, a host without any the share of all hosts.
+    its parent's share, a host without any the share of all hosts, and one half
+    stands for that if there are no examples at all.
     """
     levels = [f"s{i}" for i in range(1, _LEVELS + 1)]
     everywhere = Window.partitionBy()
     totals = templates.groupBy("host").agg(F.sum("examples").alias("examples"), F.sum("blocked").alias("blocked"))
-    overall = F.coalesce(F.try_divide(F.sum("blocked").over(everywhere), F.sum("examples").over(everywhere)), F.lit(0.0))
+    overall = F.coalesce(F.try_divide(F.sum("blocked").over(everywhere), F.sum("examples").over(everywhere)), F.lit(0.5))
     share = (F.col("blocked") + strength * F.col("overall")) / (F.col("examples") + strength)
     hosts = totals.withColumn("overall", overall).select("host", share.alias("share"))
     judged = templates.join(hosts, "host")
@@ -82,28 +90,38 @@ def template_verdicts(
         differs = F.abs(F.try_divide(blocked, examples) - above) > deviations * chance
         smoothed = (blocked + strength * above) / (examples + strength)
         judged = judged.withColumn("share", F.when(differs, smoothed).otherwise(above))
+    judged = judged.withColumn("share", (F.col("ruled_blocked") + strength * F.col("share")) / (F.col("ruled") + strength))
     return judged.withColumn("verdict", F.when(F.col("share") > most_blocked, "block").otherwise("allow"))
 
 
-def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
+def names_offers(html: Column) -> Column:
+    """Whether the text between the tags names an unwanted offer; null for null."""
+    return F.regexp_replace(html, "<[^>]*>", " ").rlike(_OFFERS)
+
+
+def judge_urls(pages: DataFrame, rules=RULES, unwanted: Column | None = None) -> DataFrame:
     """Host, path, rule and verdict of every row of ``pages`` (page_id, url).
 
-    Pages that a rule judges are the examples from which templates learn. A
-    null url, or one without ``://``, has an empty host and path. Repeated
+    Templates learn from ``unwanted``, a condition on the columns of ``pages``
+    that is null where nothing is known of a page's content. A null url, or one without ``://``, has an empty host and path. Repeated
     rows are judged each; other columns are ignored.
     """
     url = F.coalesce("url", F.lit(""))
     pages = with_rule(pages.select(
-        "page_id", lower_ascii(F.regexp_extract(url, _URL, 1)).alias("host"), F.regexp_extract(url, _URL, 2).alias("path")), rules)
+        "page_id", (F.lit(None).cast("boolean") if unwanted is None else unwanted).alias("unwanted"),
+        lower_ascii(F.regexp_extract(url, _URL, 1)).alias("host"), F.regexp_extract(url, _URL, 2).alias("path")), rules)
     levels = [f"s{i}" for i in range(1, _LEVELS + 1)]
     pages = pages.withColumns({level: _segment(i) for i, level in enumerate(levels, 1)})
+    unlabelled = F.col("unwanted").isNull()
     templates = pages.groupBy("host", *levels).agg(
-        F.count("*").alias("pages"), F.count("rule_verdict").alias("examples"), F.count_if(F.col("rule_verdict") == "block").alias("blocked"))
+        F.count("*").alias("pages"), F.count("unwanted").alias("examples"), F.count_if("unwanted").alias("blocked"),
+        F.count_if(unlabelled & F.col("rule_verdict").isNotNull()).alias("ruled"),
+        F.count_if(unlabelled & (F.col("rule_verdict") == "block")).alias("ruled_blocked"))
     verdicts = template_verdicts(templates).select("host", *levels, "verdict")
     return pages.join(verdicts, ["host", *levels]).select(
         "page_id", "host", "path", "rule", F.coalesce("rule_verdict", "verdict").alias("verdict"))
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every page's URL."""
-    return judge_urls(corpus_table(spark, data_dir, "pages"))
+    """The verdict on every page's URL, with examples from the pages' text."""
+    return judge_urls(corpus_table(spark, data_dir, "pages"), unwanted=names_offers(F.col("html")))

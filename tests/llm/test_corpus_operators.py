@@ -103,6 +103,21 @@ def test_urls_follow_rules_then_templates(spark):
     assert rows[82][:3] == rows[83][:3] == ("", "", None) and rows[84][:2] == ("other.net", "")
 
 
+def test_urls_learn_from_labelled_pages_that_no_rule_fits(spark):
+    # Made-up pages: every address and text is invented for the test.
+    rows = [(f"http://a.net/{path}/{i}", f"<p>{text}</p>") for path, text in (("x", "Best Casino"), ("y", "<a casino>News</a>")) for i in range(60)]
+    rows += [("http://a.net/x/99", None), ("http://a.net/y/99", None)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_templates.judge_urls(pages, unwanted=url_templates.names_offers(pages.html)).collect()}
+    assert found == {i: "block" if "/x/" in url else "allow" for i, (url, _) in enumerate(rows)}
+
+
+def test_rules_on_one_path_do_not_decide_others(spark):
+    urls = [f"http://a.com/de/{i}" for i in range(40)] + [f"http://a.com/en/{i}" for i in range(5)]
+    found = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    assert {r.page_id: r.verdict for r in found.collect()} == {i: "block" if i < 40 else "allow" for i in range(45)}
+
+
 def test_relational_bpe_matches_the_library(docs):
     ranks = read_text(f"{FOLDER}/byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe_relations.read_ranks(ranks), special_tokens={})
