@@ -17,11 +17,11 @@ weighs no more than its number of templates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.llm.exact_dedup import lower_ascii
-from shiftwise.llm.tables import corpus_table
+from shiftwise.llm.tables import corpus_table, keep
 
 #: (domain, start of the path, verdict)
 RULES = (
@@ -70,26 +70,28 @@ def template_verdicts(
     its parent's share, a host without any the share of all hosts, and one half
     stands for that if there are no examples at all.
     """
-    levels = [f"s{i}" for i in range(1, _LEVELS + 1)]
-    everywhere = Window.partitionBy()
-    totals = templates.groupBy("host").agg(F.sum("examples").alias("examples"), F.sum("blocked").alias("blocked"))
-    overall = F.coalesce(F.try_divide(F.sum("blocked").over(everywhere), F.sum("examples").over(everywhere)), F.lit(0.5))
+    templates = keep(templates, "url_templates")
+    examples, blocked = F.sum("examples").alias("examples"), F.sum("blocked").alias("blocked")
+    totals = templates.groupBy("host").agg(examples, blocked)
+    overall = totals.agg(F.coalesce(F.try_divide(F.sum("blocked"), F.sum("examples")), F.lit(0.5)).alias("overall"))
     share = (F.col("blocked") + strength * F.col("overall")) / (F.col("examples") + strength)
-    hosts = totals.withColumn("overall", overall).select("host", share.alias("share"))
-    judged = templates.join(hosts, "host")
-    for i, level in enumerate(levels):
-        # The branch of this template at this level: host and generalised segments so far.
-        parent = Window.partitionBy("host", *[f"t{j}" for j in range(1, i + 1)])
-        branch = Window.partitionBy("host", *[f"t{j}" for j in range(1, i + 1)], level)
-        few = F.sum("pages").over(branch) < rare * F.sum("pages").over(parent)
-        judged = judged.withColumn(f"t{i + 1}", F.when(few, "*").otherwise(F.col(level)))
-        own = Window.partitionBy("host", *[f"t{j}" for j in range(1, i + 2)])
-        examples, blocked = F.sum("examples").over(own), F.sum("blocked").over(own)
-        above = F.col("share")
-        chance = F.sqrt(F.greatest(above * (1 - above), F.lit(0.01)) / F.greatest(examples, F.lit(1)))
-        differs = F.abs(F.try_divide(blocked, examples) - above) > deviations * chance
-        smoothed = (blocked + strength * above) / (examples + strength)
-        judged = judged.withColumn("share", F.when(differs, smoothed).otherwise(above))
+    judged = templates.join(totals.crossJoin(F.broadcast(overall)).select("host", share.alias("share")), "host")
+    above = F.col("share")
+    chance = F.sqrt(F.greatest(above * (1 - above), F.lit(0.01)) / F.greatest("examples", F.lit(1)))
+    differs = F.abs(F.try_divide("blocked", "examples") - above) > deviations * chance
+    smoothed = (F.col("blocked") + strength * above) / (F.col("examples") + strength)
+    parent = ["host"]
+    for i in range(1, _LEVELS + 1):
+        # Sums for each branch are joined back. What is kept is dealt anew, so no task has to hold a host.
+        judged, level, own = keep(judged, "url_templates"), f"s{i}", f"t{i}"
+        branches = judged.groupBy(*parent, level).agg(F.sum("pages").alias("pages"), examples, blocked, F.max("share").alias("share"))
+        siblings = branches.groupBy(*parent).agg(F.sum("pages").alias("siblings"))
+        few = F.col("pages") < rare * F.col("siblings")
+        named = keep(branches.join(siblings, parent).withColumn(own, F.when(few, "*").otherwise(F.col(level))), "url_templates")
+        shares = named.groupBy(*parent, own).agg(examples, blocked, F.max("share").alias("share")).select(
+            *parent, own, F.when(differs, smoothed).otherwise(above).alias("share"))
+        judged = judged.drop("share").join(named.select(*parent, level, own), [*parent, level]).join(shares, [*parent, own])
+        parent = [*parent, own]
     judged = judged.withColumn("share", (F.col("ruled_blocked") + strength * F.col("share")) / (F.col("ruled") + strength))
     return judged.withColumn("verdict", F.when(F.col("share") > most_blocked, "block").otherwise("allow"))
 

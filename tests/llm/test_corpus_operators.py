@@ -118,6 +118,11 @@ def test_rules_on_one_path_do_not_decide_others(spark):
     assert {r.page_id: r.verdict for r in found.collect()} == {i: "block" if i < 40 else "allow" for i in range(45)}
 
 
+def test_no_task_holds_a_whole_host(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/x")], "page_id long, url string")
+    assert "Window" not in url_templates.judge_urls(pages)._jdf.queryExecution().toString()
+
+
 def test_relational_bpe_matches_the_library(docs):
     ranks = read_text(f"{FOLDER}/byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe_relations.read_ranks(ranks), special_tokens={})
