@@ -25,7 +25,6 @@ Late lines (shift_date long past) simply add to their date's totals.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,11 +58,9 @@ class ShiftFeedIngest:
     def _before(self, name: str, epoch: int, empty_schema: str) -> DataFrame:
         """Rows of state table ``name`` written by epochs before ``epoch``."""
         spark = self.store.spark
-        try:
-            df = spark.read.parquet(self.store.path(name))
-        except AnalysisException:
+        if not self.store.exists(name):
             return spark.createDataFrame([], empty_schema + ", epoch bigint")
-        return df.where(F.col("epoch") < epoch)
+        return spark.read.parquet(self.store.path(name)).where(F.col("epoch") < epoch)
 
     def _write(self, name: str, df: DataFrame, epoch: int, bucket: Column | None = None) -> None:
         parts = ["epoch"] if bucket is None else ["bucket", "epoch"]
