@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shiftwise.functions import blank_looking, normalised_text
 from shiftwise.operators.profiling import orphans, repeated_keys, rows_in_repeated_groups
 from shiftwise.plans import rules
+from shiftwise.plans.sites import UNKNOWN_SITE_NAMES_SQL, staff_at_unknown_sites
 from shiftwise.runtime import run_folder
 from shiftwise.sources import TableStore, read_table
 from shiftwise.sources.tables import SHIFT_COLUMNS, STAFF_COLUMNS
@@ -33,6 +34,7 @@ CHECKS = {
     "duplicate_shift_ids": ("shifts", "Keep one copy per shift id; fix the loader that appended twice."),
     "duplicate_shift_records": ("shifts", "Keep the first record per person, date and start time."),
     "site_spelling_variants": ("staff", "Standardise case and outer spaces onto one spelling."),
+    "unknown_site_names": ("staff", "Correct the site, or add it to the list of sites."),
     "disguised_missing_text": ("staff", "Recode blanks and placeholder tokens to null."),
     "rate_out_of_range": ("staff", "Quarantine and confirm the rate with payroll."),
     "hours_out_of_range": ("shifts", "Quarantine and confirm the length with the site."),
@@ -47,12 +49,13 @@ CHECKS = {
 }
 
 
-def staff_row_rules() -> dict[str, Column]:
+def staff_row_rules(count_nulls: bool = True) -> dict[str, Column]:
+    """Without ``count_nulls`` only text that is there can be disguised."""
     return {
         "rate_out_of_range": rules.rate_out_of_range(),
         "disguised_missing_text": F.exists(
             F.array(*[F.col(c) for c in rules.TEXT_COLUMNS]),
-            lambda v: v.isNotNull() & blank_looking(v),
+            lambda v: blank_looking(v) if count_nulls else v.isNotNull() & blank_looking(v),
         ),
         "null_required": F.exists(F.array(*[F.col(c).isNull() for c in STAFF_COLUMNS]), lambda v: v),
     }
@@ -99,9 +102,12 @@ def misspelled_rows(column: str = "site") -> Column:
 
 # ---------------------------------------------------------------- counts for the report
 
-def check_counts(staff: DataFrame, shifts: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+def check_counts(
+    staff: DataFrame, shifts: DataFrame, only: Sequence[str] | None = None, sites: DataFrame | None = None, count_nulls: bool = True,
+) -> DataFrame:
     """check_name, rows, groups for every check of the suite, or for the
-    checks named in ``only`` (the others are not computed at all)."""
+    checks named in ``only`` (the others are not computed at all). Site names
+    can be checked only against ``sites``."""
     wanted = set(CHECKS if only is None else only)
     parts: list[DataFrame] = []
 
@@ -112,7 +118,7 @@ def check_counts(staff: DataFrame, shifts: DataFrame, only: Sequence[str] | None
         wide = df.agg(*(F.count_if(rules.violated(p)).alias(n) for n, p in rs.items()))
         return wide.unpivot([], list(rs), "check_name", "rows")
 
-    row_parts = [p for p in (fused(staff, staff_row_rules()), fused(shifts, shift_row_rules())) if p is not None]
+    row_parts = [p for p in (fused(staff, staff_row_rules(count_nulls)), fused(shifts, shift_row_rules())) if p is not None]
     if row_parts:
         rows = row_parts[0] if len(row_parts) == 1 else row_parts[0].unionByName(row_parts[1])
         parts.append(
@@ -130,17 +136,22 @@ def check_counts(staff: DataFrame, shifts: DataFrame, only: Sequence[str] | None
         variants = spelled.agg(F.count_if(misspelled_rows()).cast("bigint").alias("rows"))
         parts.append(variants.select(F.lit("site_spelling_variants").alias("check_name"), "rows",
                                      F.col("rows").alias("groups")))
-    if "orphan_shifts" in wanted:
-        orphan_rows = orphans(shifts, staff, "staff_id").agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(orphan_rows.select(F.lit("orphan_shifts").alias("check_name"), "rows",
-                                        F.col("rows").alias("groups")))
+    unmatched = {"orphan_shifts": orphans(shifts, staff, "staff_id")}
+    if sites is not None:
+        unmatched["unknown_site_names"] = staff_at_unknown_sites(staff, sites)
+    for name, found in unmatched.items():
+        if name in wanted:
+            parts.append(found.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("check_name"), "rows", F.col("rows").alias("groups")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def findings(staff: DataFrame, shifts: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+def findings(
+    staff: DataFrame, shifts: DataFrame, only: Sequence[str] | None = None, sites: DataFrame | None = None,
+) -> DataFrame:
     """The findings report: table_name, check_name, severity, rows, groups,
     action; of all checks, or of those named in ``only``."""
     spark = staff.sparkSession
@@ -149,7 +160,7 @@ def findings(staff: DataFrame, shifts: DataFrame, only: Sequence[str] | None = N
          for name, (table, action) in CHECKS.items()],
         "check_name string, table_name string, severity string, action string",
     )
-    return meta.join(check_counts(staff, shifts, only), "check_name").select(
+    return meta.join(check_counts(staff, shifts, only, sites), "check_name").select(
         "table_name", "check_name", "severity", "rows", "groups", "action"
     )
 
@@ -157,17 +168,17 @@ def findings(staff: DataFrame, shifts: DataFrame, only: Sequence[str] | None = N
 def quality_report(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, with_rows: bool = False
 ) -> DataFrame:
-    """Run the suite over stored staff and shifts and write the findings table.
+    """Run the suite over stored staff, shifts and sites and write the findings table.
 
     ``with_rows`` also writes ``finding_rows`` (check_name, table_name,
     row_id for every reported row), partitioned by check, for reviewers who
     need the offending records rather than their counts.
     """
     store = store or TableStore(spark, run_folder(spark, "quality_report"))
-    staff, shifts = read_table(spark, data_dir, "staff"), read_table(spark, data_dir, "shifts")
-    store.replace("findings", findings(staff, shifts))
+    staff, shifts, sites = (read_table(spark, data_dir, name) for name in ("staff", "shifts", "sites"))
+    store.replace("findings", findings(staff, shifts, sites=sites))
     if with_rows:
-        store.replace("finding_rows", violating_rows(staff, shifts), partition_by=["check_name"])
+        store.replace("finding_rows", violating_rows(staff, shifts, sites), partition_by=["check_name"])
     return store.read("findings")
 
 
@@ -203,7 +214,7 @@ def fitness_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- row-level findings
 
-def violating_rows(staff: DataFrame, shifts: DataFrame) -> DataFrame:
+def violating_rows(staff: DataFrame, shifts: DataFrame, sites: DataFrame | None = None) -> DataFrame:
     """check_name, table_name, row_id for every row each check reports;
     repeated rows appear once per copy."""
 
@@ -238,6 +249,9 @@ def violating_rows(staff: DataFrame, shifts: DataFrame) -> DataFrame:
     parts.append(orphans(shifts, staff, "staff_id").select(
         F.lit("orphan_shifts").alias("check_name"), F.lit("shifts").alias("table_name"),
         F.col("shift_id").alias("row_id")))
+    if sites is not None:
+        parts.append(staff_at_unknown_sites(staff, sites).select(
+            F.lit("unknown_site_names").alias("check_name"), F.lit("staff").alias("table_name"), F.col("staff_id").alias("row_id")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -245,13 +259,13 @@ def violating_rows(staff: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def _quality_report_sql() -> str:
-    """The findings report in plain SQL over staff and shifts."""
+    """The findings report in plain SQL over staff, shifts and sites."""
     hour = (
         "CASE WHEN instr(start_time, ':') > 0 AND regexp_full_match(trim(split_part(start_time, ':', 1)), '[0-9]+') "
         "THEN TRY_CAST(trim(split_part(start_time, ':', 1)) AS INTEGER) END"
     )
     blank = " OR ".join(
-        f"({c} IS NOT NULL AND upper(trim({c})) IN ('', 'N/A', 'NA', 'UNKNOWN', 'NULL', '-'))"
+        f"({c} IS NULL OR upper(trim({c})) IN ('', 'N/A', 'NA', 'UNKNOWN', 'NULL', '-'))"
         for c in rules.TEXT_COLUMNS
     )
     staff_nulls = " OR ".join(f"{c} IS NULL" for c in STAFF_COLUMNS)
@@ -268,6 +282,7 @@ def _quality_report_sql() -> str:
             "  FROM staff WHERE site IS NOT NULL GROUP BY site) WHERE n = top GROUP BY k) p"
             " ON upper(trim(s.site)) = p.k WHERE s.site <> p.preferred"
         ),
+        "unknown_site_names": f"SELECT count(*) AS r, count(*) AS g FROM ({UNKNOWN_SITE_NAMES_SQL})",
         "disguised_missing_text": f"SELECT count(*) AS r, count(*) AS g FROM staff WHERE {blank}",
         "rate_out_of_range": "SELECT count(*) AS r, count(*) AS g FROM staff WHERE NOT (hourly_rate >= 20 AND hourly_rate <= 100)",
         "hours_out_of_range": "SELECT count(*) AS r, count(*) AS g FROM shifts WHERE NOT (hours > 0 AND hours <= 16)",

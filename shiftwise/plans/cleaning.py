@@ -281,6 +281,8 @@ def roster_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     staff, shifts = read_table(spark, data_dir, "staff"), read_table(spark, data_dir, "shifts")
     reviews = read_table(spark, data_dir, "identity_reviews")
     clean_staff, clean_shifts = clean_roster(staff, shifts, reviews, store)
-    before = check_counts(staff, shifts, RECHECKS)
-    store.replace("rechecks", recheck(before, check_counts(clean_staff, clean_shifts, RECHECKS)))
+    # Recoded placeholders are nulls, which are therefore not counted here.
+    before = check_counts(staff, shifts, RECHECKS, count_nulls=False)
+    after = check_counts(clean_staff, clean_shifts, RECHECKS, count_nulls=False)
+    store.replace("rechecks", recheck(before, after))
     return store.read("rechecks")

@@ -441,7 +441,7 @@ def overlapping_shifts_per_staff(spark: SparkSession, data_dir: str) -> DataFram
 
 
 # Shifts with a known start (in minutes) and a positive length, once each.
-_COUNTED_SHIFTS_SQL = """
+COUNTED_SHIFTS_SQL = """
   SELECT DISTINCT staff_id, shift_id,
          (date_diff('day', DATE '1970-01-01', TRY_CAST(shift_date AS DATE)) * 1440
           + CAST(split_part(trim(start_time), ':', 1) AS BIGINT) * 60
@@ -458,7 +458,7 @@ _COUNTED_SHIFTS_SQL = """
 # Brute force: every pair of distinct counted shifts of one person.
 OVERLAPPING_SHIFTS_PER_STAFF_SQL = """
 WITH c AS (
-""" + _COUNTED_SHIFTS_SQL + """),
+""" + COUNTED_SHIFTS_SQL + """),
 i AS (SELECT staff_id, shift_id, s, s + hours * 60.0 AS e FROM c),
 n AS (SELECT staff_id, count(*) AS shifts FROM i GROUP BY staff_id),
 p AS (SELECT a.staff_id, count(*) AS overlapping_pairs FROM i a JOIN i b
@@ -491,7 +491,7 @@ def short_rest_breaks(spark: SparkSession, data_dir: str, min_rest: float = 10.0
 
 # Brute force: a stretch begins where no earlier shift reaches.
 SHORT_REST_BREAKS_SQL = """
-WITH c AS (""" + _COUNTED_SHIFTS_SQL + """ AND hours <= 16),
+WITH c AS (""" + COUNTED_SHIFTS_SQL + """ AND hours <= 16),
 i AS (SELECT DISTINCT staff_id, s, s + hours * 60.0 AS e FROM c),
 b AS (SELECT a.staff_id, a.s, max(p.e) AS reach FROM (SELECT DISTINCT staff_id, s FROM i) a
       JOIN i p ON p.staff_id = a.staff_id AND p.s < a.s GROUP BY a.staff_id, a.s)

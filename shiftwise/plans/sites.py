@@ -23,20 +23,31 @@ def _canonical(sites: DataFrame) -> DataFrame:
     )
 
 
-def unknown_site_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_sites(staff: DataFrame, sites: DataFrame) -> DataFrame:
+    """staff_id with the region and site_name of the person's site, null where
+    the text names none; of sites with one name that of the lowest id counts."""
+    named = sites.groupBy(normalised_text(F.col("site_name")).alias("_norm")).agg(
+        F.min_by(F.struct("region", "site_name"), "site_id").alias("_site"))
+    return staff.select("staff_id", normalised_text(F.col("site")).alias("_norm")).join(named, "_norm", "left").select(
+        "staff_id", F.col("_site.region").alias("region"), F.col("_site.site_name").alias("site_name"))
+
+
+def staff_at_unknown_sites(staff: DataFrame, sites: DataFrame) -> DataFrame:
     """Staff whose site is filled but matches no canonical site, even after
     normalising case and outer spaces."""
-    staff = read_table(spark, data_dir, "staff")
-    known = _canonical(read_table(spark, data_dir, "sites")).select("_norm")
     site = F.col("site")
     return (
         staff.where(~blank_looking(site))
         .withColumn("_norm", normalised_text(site))
-        .join(known, "_norm", "left_anti")
+        .join(_canonical(sites).select("_norm"), "_norm", "left_anti")
         .select("staff_id", "site")
     )
 
 
+def unknown_site_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff_at_unknown_sites(read_table(spark, data_dir, "staff"), read_table(spark, data_dir, "sites"))
+
+
 UNKNOWN_SITE_NAMES_SQL = """
 SELECT staff_id, site FROM staff
 WHERE NOT (site IS NULL OR upper(trim(site)) IN ('', 'N/A', 'NA', 'UNKNOWN', 'NULL', '-'))

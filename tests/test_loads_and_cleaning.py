@@ -93,7 +93,8 @@ def test_cleaning_recheck_reaches_zero_and_is_stable(spark, odd):
     store = _store(spark)
     staff, shifts, reviews = (read_table(spark, odd, n) for n in ("staff", "shifts", "identity_reviews"))
     clean_staff, clean_shifts = cleaning.clean_roster(staff, shifts, reviews, store)
-    result = cleaning.recheck(checks.check_counts(staff, shifts), checks.check_counts(clean_staff, clean_shifts))
+    result = cleaning.recheck(
+        checks.check_counts(staff, shifts, count_nulls=False), checks.check_counts(clean_staff, clean_shifts, count_nulls=False))
     assert result.count() == len(cleaning.RECHECKS)
     assert result.where("after != 0").count() == 0
     again_staff, again_shifts = cleaning.clean_roster(clean_staff, clean_shifts, reviews, _store(spark))
@@ -105,8 +106,8 @@ def test_cleaning_recheck_reaches_zero_and_is_stable(spark, odd):
 
 
 def test_report_agrees_with_named_checks(spark, odd):
-    staff, shifts = read_table(spark, odd, "staff"), read_table(spark, odd, "shifts")
-    report = {r.check_name: (r.rows, r.groups) for r in checks.findings(staff, shifts).collect()}
+    staff, shifts, sites = (read_table(spark, odd, name) for name in ("staff", "shifts", "sites"))
+    report = {r.check_name: (r.rows, r.groups) for r in checks.findings(staff, shifts, sites=sites).collect()}
     assert set(report) == set(checks.CHECKS)
     assert report["invalid_overnight_flag"][0] == profiling.invalid_overnight_flag(spark, odd).count()
     assert report["shift_span_overrun"][0] == profiling.shift_span_overrun(spark, odd).count()
@@ -118,7 +119,7 @@ def test_report_agrees_with_named_checks(spark, odd):
     ranges = profiling.out_of_range_rows(spark, odd)
     assert report["hours_out_of_range"][0] == ranges.where("table_name = 'shifts'").count()
     assert report["rate_out_of_range"][0] == ranges.where("table_name = 'staff'").count()
-    rows = checks.violating_rows(staff, shifts).groupBy("check_name").count().collect()
+    rows = checks.violating_rows(staff, shifts, sites).groupBy("check_name").count().collect()
     assert {r.check_name: r["count"] for r in rows if r["count"]} == {k: v[0] for k, v in report.items() if v[0]}
 
 

@@ -149,7 +149,7 @@ def test_dirty_report_verdict_and_cleaning(spark, dirty):
     ).withColumn("reviewed_at", F.col("reviewed_at").cast("timestamp_ntz"))
     store = TableStore(spark, run_folder(spark, "small-roster-clean"))
     clean_staff, clean_shifts = cleaning.clean_roster(staff, shifts, reviews, store)
-    after = checks.check_counts(clean_staff, clean_shifts)
+    after = checks.check_counts(clean_staff, clean_shifts, count_nulls=False)
     assert after.where(F.col("check_name").isin(*cleaning.RECHECKS) & (F.col("rows") > 0)).count() == 0
     assert sorted(r.staff_id for r in clean_staff.collect()) == [501, 502, 503, 504, 505, 507, 508]
     removed = {r.shift_id: r.reason for r in store.read("shifts_removed").collect()}
@@ -157,3 +157,18 @@ def test_dirty_report_verdict_and_cleaning(spark, dirty):
     assert clean_shifts.count() == 10 - len(removed)
     sites = {r.site for r in clean_staff.collect()}
     assert sites == {"FJORDVIK", "LINDHOLM", None}
+
+
+def test_report_counts_by_hand(spark, dirty):
+    """All 17 checks over the planted roster, one more record without a name
+    or site, and a site list that lacks Lindholm."""
+    staff = spark.read.parquet(f"{dirty}/staff.parquet").union(
+        spark.createDataFrame([(511, None, "Berg", "Cashier", None, 24.0, "2025-07-06")], SCHEMAS["staff"]))
+    sites = spark.createDataFrame([(1, "fjordvik ", "North", "2019-01-01", 9)], SCHEMAS["sites"])
+    found = checks.findings(staff, spark.read.parquet(f"{dirty}/shifts.parquet"), sites=sites)
+    assert {r.check_name: (r.rows, r.groups) for r in found.collect()} == {
+        "duplicate_staff_ids": (0, 0), "duplicate_people": (2, 1), "site_spelling_variants": (1, 1), "unknown_site_names": (4, 4),
+        "disguised_missing_text": (2, 2), "rate_out_of_range": (1, 1), "duplicate_shift_ids": (0, 0), "duplicate_shift_records": (2, 1),
+        "hours_out_of_range": (1, 1), "zero_hours": (0, 0), "start_time_format": (1, 1), "invalid_overnight_flag": (1, 1),
+        "overnight_flag_early_start": (0, 0), "day_flag_late_start": (0, 0), "shift_span_overrun": (2, 2), "orphan_shifts": (0, 0),
+        "null_required": (1, 1)}
