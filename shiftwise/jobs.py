@@ -7,11 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftwise.plans import analysis, audit, checks, cleaning, loading, pair_model, payroll, profiling, sites
+from shiftwise.plans import (
+    analysis, audit, checks, cleaning, discovery, loading, pair_model, payroll, profiling, sites, staffing,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (analysis, profiling, loading, checks, cleaning, audit, pair_model, payroll, sites)
+_MODULES = (analysis, profiling, loading, checks, cleaning, audit, pair_model, payroll, sites, staffing, discovery)
 
 
 def _is_job(fn: object, module: str) -> bool:
