@@ -412,9 +412,10 @@ CONSTRAINT_AUDIT_SQL = " UNION ALL ".join(
 
 # ---------------------------------------------------------------- overlaps
 
-def countable_shift_intervals(shifts: DataFrame) -> DataFrame:
+def countable_shift_intervals(shifts: DataFrame, *others: str) -> DataFrame:
     """One row per distinct shift id with a staff id and a finite, positive
-    length: staff_id, shift_id, start and end in minutes since 1970-01-01.
+    length: staff_id, shift_id, start and end in minutes since 1970-01-01, and
+    ``others``, further columns to keep.
     The start (and so the end) is null unless the date is an ISO
     yyyy-mm-dd date and the clock text is a valid H:MM or HH:MM."""
     iso = F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
@@ -423,7 +424,7 @@ def countable_shift_intervals(shifts: DataFrame) -> DataFrame:
     start = day.cast("bigint") * 1440 + day_minutes(F.col("start_time"))
     return (
         shifts.where(F.col("staff_id").isNotNull() & is_finite(h) & (h > 0))
-        .select("staff_id", "shift_id", start.alias("start_minute"), h.alias("hours"))
+        .select("staff_id", "shift_id", *others, start.alias("start_minute"), h.alias("hours"))
         .distinct()
         .withColumn("end_minute", F.col("start_minute") + F.col("hours") * 60.0)
     )

@@ -55,12 +55,12 @@ class ShiftFeedIngest:
         self.staff = staff
         self.stored_shifts = stored_shifts
 
-    def _before(self, name: str, epoch: int, empty_schema: str) -> DataFrame:
-        """Rows of state table ``name`` written by epochs before ``epoch``."""
-        spark = self.store.spark
+    def _before(self, name: str, epoch: int, columns: str) -> DataFrame:
+        """These columns of state table ``name``, of epochs before ``epoch``."""
+        spark, schema = self.store.spark, columns + ", epoch bigint"
         if not self.store.exists(name):
-            return spark.createDataFrame([], empty_schema + ", epoch bigint")
-        return spark.read.parquet(self.store.path(name)).where(F.col("epoch") < epoch)
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.store.path(name)).where(F.col("epoch") < epoch)
 
     def _write(self, name: str, df: DataFrame, epoch: int, bucket: Column | None = None) -> None:
         parts = ["epoch"] if bucket is None else ["bucket", "epoch"]

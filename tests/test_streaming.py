@@ -8,6 +8,7 @@ from shiftwise.plans import loading
 from shiftwise.runtime import run_folder
 from shiftwise.sources import SCHEMAS, TableStore
 from shiftwise.streaming.feed_ingest import ShiftFeedIngest, read_feed_stream, start_ingest
+from shiftwise.streaming.stretches import StretchIngest
 
 # Made-up export lines: a re-sent file, a repeated shift id, an orphan, a late line.
 FIRST = [
@@ -80,3 +81,40 @@ def test_micro_batch_reads_only_its_ranges_of_stored_ids(spark):
     assert len(stored.inputFiles()) == 3  # one a range
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [(bucket" in plan
+
+
+# Made-up lines of one person: two shifts that touch, one that a late line links to
+# them, one received before it began, one after more than 30 days, one much later.
+STRETCH_LINES = [
+    [(1, "2026-01-02 08:00:00", "s/a.csv", 2, "1", "1", "2026-01-01", "06:00", "6", "0", None),
+     (1, "2026-01-02 08:00:00", "s/a.csv", 3, "2", "1", "2026-01-01", "12:00", "4", "0", None),
+     (1, "2026-01-02 08:00:00", "s/a.csv", 4, "3", "1", "2026-01-02", "00:00", "5", "0", None),
+     (1, "2026-01-02 08:00:00", "s/a.csv", 5, "4", "1", "2026-01-02", "08:01", "5", "0", None)],
+    [(2, "2026-01-30 08:00:00", "s/b.csv", 2, "5", "1", "2026-01-01", "15:00", "9", "0", None),
+     (2, "2026-01-30 08:00:00", "s/a.csv", 2, "1", "1", "2026-01-01", "06:00", "6", "0", None)],
+    [(3, "2026-02-09 08:00:00", "s/c.csv", 2, "6", "1", "2026-01-02", "05:00", "5", "0", None),
+     (3, "2026-02-09 08:00:00", "s/c.csv", 3, "7", "1", "2026-02-08", "05:00", "17", "0", None),
+     (3, "2026-02-09 08:00:00", "s/c.csv", 4, "8", "1", "2026-02-08", "9:30", "0.5", "0", None)],
+]
+
+
+def test_late_lines_join_stretches_and_finished_ones_leave_the_state(spark):
+    root = run_folder(spark, "stretch-test")
+    staff = spark.createDataFrame([(1, "Ann", "Lee", "Cleaner", "Harrowgate", 30.0, "2024-01-01")], SCHEMAS["staff"])
+    none = spark.createDataFrame([], SCHEMAS["shifts"])
+    assert StretchIngest(TableStore(spark, f"{root}/state"), staff, none).stretches().isEmpty()
+
+    def after(epoch: int) -> list[tuple]:
+        # Every micro-batch runs twice, as after a crash, in a new process.
+        for _ in range(2):
+            ingest = StretchIngest(TableStore(spark, f"{root}/state"), staff, none)
+            ingest.process(_lines(spark, STRETCH_LINES[epoch]), epoch)
+        return sorted((f"{r.stretch_start:%m-%d %H:%M}", f"{r.stretch_end:%m-%d %H:%M}", r.shifts, r.overlong) for r in ingest.stretches().collect())
+
+    assert after(0) == [("01-01 06:00", "01-01 16:00", 2, False), ("01-02 00:00", "01-02 05:00", 1, False)]
+    assert after(1) == [("01-01 06:00", "01-02 05:00", 4, True)]
+    assert after(2) == [("01-01 06:00", "01-02 05:00", 4, True), ("02-08 09:30", "02-08 10:00", 1, False)]
+    state = spark.read.parquet(f"{root}/state/open_stretches").where("epoch = 2")
+    assert state.count() == 1
+    aside = spark.read.parquet(f"{root}/state/lines_set_aside").select("shift_id", "reason").collect()
+    assert sorted(map(tuple, aside)) == [(4, "too early"), (6, "too late")]
