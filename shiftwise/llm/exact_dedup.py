@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.llm.tables import corpus_table, keep, workers_find_package
+from shiftwise.llm.tables import corpus_table, keep, one_row_a_group, text_key, workers_find_package
 
 _SLOT_SIZE = 1 << 14
 _SLOTS = "slot long, remainders binary, counts binary"
@@ -71,19 +71,21 @@ def repeated_fingerprints(fingerprints: DataFrame, quotient_bits: int) -> DataFr
     return fingerprints.mapInArrow(build, _SLOTS).groupBy("slot").applyInPandas(merge, "fingerprint long")
 
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
+def duplicate_groups(docs: DataFrame, *others: Column) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): the row that stays of its
     group of equal texts, the group's size and the text's SHA-256.
 
     Texts are equal when identical after lower-casing A-Z; null counts as
     empty. The largest doc_id of a group stays. Rows that repeat an id with
     its text count in the size and stay or go together. Other columns are
-    ignored; an empty table gives no rows.
+    ignored, but for ``others``, which are returned too; an empty table gives no
+    rows.
     """
     workers_find_package(docs.sparkSession)
-    docs = docs.select("doc_id", lower_ascii(F.col("text")).alias("text"))
+    docs = docs.select("doc_id", lower_ascii(F.col("text")).alias("text"), *others)
+    names = docs.columns[2:]
     fingerprint = F.xxhash64("text").alias("fingerprint")
-    hashed = keep(docs.select("doc_id", fingerprint, F.sha2("text", 256).alias("text_sha256")), "exact_dedup")
+    hashed = keep(docs.select("doc_id", *names, fingerprint, F.sha2("text", 256).alias("text_sha256")), "exact_dedup")
     quotient_bits = max(4, (hashed.count() // _SLOT_SIZE).bit_length())
     repeated = repeated_fingerprints(hashed.select("fingerprint"), quotient_bits)
     # Grouping by the text compares bytes, and copies collapse before the shuffle.
@@ -95,13 +97,19 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     keep_id = F.coalesce("keep_id", "doc_id")
     return hashed.join(groups, "text_sha256", "left").select(
         "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256")
+        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256", *names)
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, less the rows that do not stay."""
-    dropped = duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with all its columns, and of equal texts only the row with the
+    largest doc_id.
+
+    Rows are judged one by one: a text stays though its id is used again for
+    another text's copy, and of a row that is there several times one stays.
+    Null texts count as empty; an empty table stays empty.
+    """
+    groups = duplicate_groups(docs, text_key())
+    return one_row_a_group(docs, groups.select("doc_id", "text_key", F.col("text_sha256").alias("group")), largest_id=True)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

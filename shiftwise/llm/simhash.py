@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from shiftwise.llm.tables import corpus_table, keep, workers_find_package
+from shiftwise.llm.tables import corpus_table, keep, one_row_a_group, text_key, workers_find_package
 from shiftwise.llm.tokenizing import texts_of
 from shiftwise.operators.identity import connected_components
 
@@ -47,15 +47,16 @@ def fingerprint(text: str, shingle_words: int = 3, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (as a signed long) of every row's whole text."""
+    """doc_id, text_key and fingerprint (as a signed long) of every row's whole text."""
     workers_find_package(docs.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t, shingle_words) for t in texts_of(batch.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(found.view(np.int64))], names=["doc_id", "text_key", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(apply, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), "text", text_key()).mapInArrow(apply, "doc_id long, text_key long, fingerprint long")
 
 
 def links(vertices: DataFrame) -> DataFrame:
@@ -78,28 +79,39 @@ def links(vertices: DataFrame) -> DataFrame:
     )).select(F.col("a.vertex").alias("a"), F.col("b.vertex").alias("b")).distinct()
 
 
+def _with_components(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """What ``fingerprints`` says of every row, with its component: ``group``
+    (one of the component's fingerprints) and ``component_id``, its smallest
+    doc_id. Fingerprints are linked, not ids, which may be used twice."""
+    hashed = keep(fingerprints(docs, shingle_words), "simhash")
+    vertices = keep(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "simhash")
+    found = connected_components(links(vertices.withColumn("vertex", F.col("fingerprint"))))
+    groups = keep(vertices.join(found.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("group")), "simhash")
+    named = groups.groupBy("group").agg(F.min("least_id").alias("component_id"))
+    return hashed.join(groups.drop("least_id").join(named, "group"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Fingerprint and component of every row of ``docs`` (doc_id, text).
 
     Rows link at 3 or fewer differing bits; a component is named by its
     smallest doc_id. Null texts count as empty, and all texts without words
-    link. Rows without an id take no part in naming: alone, they have a null
-    component. Repeated rows are kept; other columns are ignored.
+    link. Rows without an id take no part in naming: among themselves, they have
+    a null component. Repeated rows are kept; other columns are ignored.
     """
-    hashed = keep(fingerprints(docs, shingle_words), "simhash")
-    vertices = keep(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("vertex")), "simhash")
-    found = connected_components(links(vertices.where("vertex is not null")))
-    named = vertices.join(found, "vertex", "left").select(
-        "fingerprint", F.coalesce("component", "vertex").alias("component_id"))
-    return hashed.join(named, "fingerprint").select(
+    return _with_components(docs, shingle_words).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, less every row that is not the smallest
-    doc_id of its component."""
-    dropped = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """``docs`` with all its columns, and of each component only the row with
+    the smallest doc_id.
+
+    Rows are judged one by one, as in exact de-duplication: a text stays though
+    its id is used again, and of a row that is there several times one stays.
+    """
+    return one_row_a_group(docs, _with_components(docs, shingle_words).select("doc_id", "text_key", "group"), largest_id=False)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
