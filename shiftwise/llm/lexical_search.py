@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from shiftwise.llm.tables import corpus_table, keep, workers_find_package
 from shiftwise.llm.tokenizing import texts_of
 
-#: Items are searched for in groups of so many terms (or a single item), which
-#: bounds what every task is sent; a chunk holds so many numbers.
-TERMS_AT_ONCE, _CHUNK = 8192, 1 << 23
+#: Items are searched for in groups of so many items and terms (or a single item),
+#: which bounds what every task is sent; a chunk holds so many numbers.
+ITEMS_AT_ONCE, TERMS_AT_ONCE, _CHUNK = 256, 8192, 1 << 23
 _SHARES = 64
 
 _SEPARATORS = bytes(i for i in range(128) if chr(i) not in string.ascii_letters + string.digits)
@@ -160,13 +160,13 @@ def _search_group(docs: DataFrame, items: list[tuple[int, list[bytes]]], k: int)
 
 
 def _in_groups(items: DataFrame) -> Iterator[list[tuple[int, list[bytes]]]]:
-    """(item_id, terms) of each row, in groups of about ``TERMS_AT_ONCE`` terms."""
+    """(item_id, terms) of each row, in groups of bounded size."""
     group, held = [], 0
     for item_id, text in items.select("item_id", "text").toLocalIterator():
         terms = terms_of(text or "")
         if not terms:
             continue
-        if group and held + len(terms) > TERMS_AT_ONCE:
+        if len(group) == ITEMS_AT_ONCE or group and held + len(terms) > TERMS_AT_ONCE:
             yield group
             group, held = [], 0
         group.append((item_id, terms))
