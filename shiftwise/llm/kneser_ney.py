@@ -1,19 +1,19 @@
 """Interpolated modified Kneser-Ney n-gram model, counted and applied in Spark.
 
 Counting: each task reduces its texts to distinct n-grams, dealt out by a hash
-of the whole n-gram, so even a word that starts a third of all n-grams spreads
-evenly. The task that owns a shard adds up the counts, writes the shard, and
-deals out in the same way what its n-grams say about the n-grams one word
-shorter: how many different words stand before them and after them. That
-repeats down to single words.
+of all their words but the first. So the task that owns a shard sees every word
+that stands before a shorter n-gram, whatever the corpus says most often, and
+completes both lengths at once. It writes them, and deals out the little that
+others need: which words may follow a context, and what is known of n-grams
+shorter by two words. That repeats down to single words.
 
-A shard is a sorted array of 64-bit hashes whose low byte holds the numbers of
-a rare n-gram; those of frequent ones are in a second, smaller array.
+A table is an array of hashes in sorted order, 32 bits of each behind an index
+by their first bits, with a byte for the numbers of a rare n-gram; those of
+frequent ones are in a second, smaller array.
 
 Scoring: workers map the arrays into memory and find n-grams by binary search,
-in sorted order, so only the pages that are needed are read, and all workers
-of a machine share them. Arrays in a store that cannot be mapped are copied to
-the worker once.
+so only the pages that are needed are read, and all workers of a machine share
+them. Arrays in a store that cannot be mapped are copied to the worker once.
 """
 
 from __future__ import annotations
@@ -40,13 +40,15 @@ _ID_BITS = (1 << 48) - 1
 START, END = (xxh64_intdigest(mark) & _ID_BITS for mark in (b" start", b" end"))  # no word holds a space
 _TOKENS_AT_ONCE = 1 << 20
 _CHARS_A_SHARD = 1 << 24
-_LOW = _U(255)
-#: What is known of an n-gram: how often it occurs (kept for single words), its
-#: adjusted count (of the longest n-grams how often they occur, of others how many
-#: different words precede them), and of the n-grams that continue it by a word the
-#: sum of the adjusted counts and how many of these are 1, 2 and more.
-_FACTS = {"count": "<i8", "adjusted": "<u4", "total": "<i8", "one": "<u4", "two": "<u4", "more": "<u4"}
-_OWN = ("count", "adjusted")
+_OFTEN = 255  # in a table's byte: the numbers are in the second array
+_SPREAD = _U(0x9E3779B97F4A7C15)
+#: Of an n-gram: how often it occurs (kept for single words), and its adjusted
+#: count (of the longest n-grams how often they occur, of others how many
+#: different words precede them).
+GRAMS = "grams"
+#: Of n-grams that continue a context by a word: the sum of their adjusted
+#: counts, and how many of these are 1, 2 and more.
+CONTEXTS = "contexts"
 
 
 class _WordIds(dict):
@@ -69,14 +71,14 @@ def tokens(text: str) -> np.ndarray:
 
 
 def gram_hash(words: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the n-grams in the columns of ``words``."""
+    """Hashes of the n-grams in the columns of ``words``: 56 bits, above 8 empty ones."""
     mixed = np.zeros(words.shape[1], _U)
     for ids in words:
-        mixed = (mixed ^ ids) * _U(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ ids) * _SPREAD
         mixed ^= mixed >> _U(32)
         mixed *= _U(0xD6E8FEB86659FD93)
         mixed ^= mixed >> _U(32)
-    return mixed
+    return mixed & ~_U(255)
 
 
 def _token_runs(texts: Iterator[tuple[int, str]], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -108,27 +110,16 @@ def _sum_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts) if len(starts) else values[:0]
 
 
-def _short(grams: np.ndarray) -> bytes:
-    return np.ascontiguousarray(grams.T, "<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+def _pack(columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, compressed with bytes of equal weight side by side."""
+    planes = columns.astype("<u8", order="C").view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1)
+    return np.array(columns.shape, "<u8").tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _long(packed: bytes, order: int) -> np.ndarray:
-    ids = np.zeros((len(packed) // 6, 8), np.uint8)
-    ids[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-    return ids.view("<u8").reshape(-1, order).T
-
-
-def _low_bytes(facts: np.ndarray) -> np.ndarray:
-    """The facts in one byte each where they are small, else 255."""
-    count, adjusted, total, one, two, _ = facts
-    small = (count == adjusted) & (adjusted < 8) & (one < 8) & (two < 4) & (total == one + 2 * two)
-    return np.where(small, adjusted | one << 3 | two << 6, 255).astype(_U)
-
-
-def _from_low_bytes(low: np.ndarray) -> np.ndarray:
-    low = low.astype(np.int64)
-    adjusted, one, two = low & 7, low >> 3 & 7, low >> 6
-    return np.stack([adjusted, adjusted, one + 2 * two, one, two, np.zeros_like(low)])
+def _unpack(packed: bytes) -> np.ndarray:
+    k, n = map(int, np.frombuffer(packed, "<u8", 2))
+    planes = np.frombuffer(pa.decompress(packed[16:], 8 * k * n, "zstd"), np.uint8).reshape(k, 8, n)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8").reshape(k, n)
 
 
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -142,27 +133,71 @@ def _split(shard_of: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(shard_of[a]), slice(a, b)
 
 
-def _write(folder: str, array: np.ndarray) -> str:
+def _write(folder: str, name: str, content: bytes) -> None:
+    """Write a file that appears whole; a task that runs again replaces it."""
     store, path = pyarrow.fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
-    name = uuid.uuid4().hex
-    with store.open_output_stream(f"{path}/{name}") as out:
-        out.write(array.tobytes())
-    return name
+    unfinished = f"{path}/{uuid.uuid4().hex}"
+    with store.open_output_stream(unfinished) as out:
+        out.write(content)
+    store.move(unfinished, f"{path}/{name}")
 
 
-def _map(folder: str, name: str, dtype) -> np.ndarray:
-    """The array in that file, mapped into memory."""
+def _map(folder: str, name: str) -> np.ndarray:
+    """The bytes of that file, mapped into memory; none if it does not exist."""
     store, path = pyarrow.fs.FileSystem.from_uri(folder)
     if not store.get_file_info(f"{path}/{name}").size:
-        return np.zeros(0, dtype)
+        return np.zeros(0, np.uint8)
     if isinstance(store, pyarrow.fs.LocalFileSystem):
-        return np.memmap(f"{path}/{name}", dtype, "r")
+        return np.memmap(f"{path}/{name}", np.uint8, "r")
     with tempfile.TemporaryFile() as copy, store.open_input_stream(f"{path}/{name}") as source:
         while block := source.read(1 << 24):
             copy.write(block)
         copy.flush()
-        return np.memmap(copy, dtype, "r")  # the mapping outlives the file's name
+        return np.memmap(copy, np.uint8, "r")  # the mapping outlives the file's name
+
+
+def _write_table(folder: str, name: str, hashes: np.ndarray, facts: np.ndarray, low: np.ndarray) -> None:
+    """A table of distinct ``hashes``, with ``low`` for each, and its ``facts`` where that says so."""
+    keys = hashes * _SPREAD
+    order = np.argsort(keys)
+    keys, low = keys[order], low[order].astype(np.uint8)
+    bits = max(1, len(keys).bit_length() - 4)
+    starts = np.searchsorted(keys >> _U(64 - bits), np.arange((1 << bits) + 1, dtype=_U))
+    rest = (keys >> _U(32 - bits)).astype("<u4")
+    _write(folder, name, np.r_[bits, starts].astype("<u4").tobytes() + rest.tobytes() + low.tobytes())
+    often = np.flatnonzero(low == _OFTEN)
+    if len(often):
+        _write(folder, f"{name}-often", np.vstack([often, facts[:, order[often]]]).astype("<i8").tobytes())
+
+
+class _Table:
+    """A written table, mapped into memory."""
+
+    def __init__(self, folder: str, name: str, n_facts: int):
+        content = _map(folder, name)
+        self.bits = int(content[:4].view("<u4")[0]) if len(content) else 0
+        if self.bits:
+            head = 4 * ((1 << self.bits) + 2)
+            self.starts = content[4:head].view("<u4")
+            n = int(self.starts[-1])
+            self.rest, self.low = content[head : head + 4 * n].view("<u4"), content[head + 4 * n :]
+            self.often = _map(folder, f"{name}-often").view("<i8").reshape(1 + n_facts, -1)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each hash and its byte, 0 if it is not there."""
+        if not self.bits:
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+        keys = hashes * _SPREAD
+        bucket, wanted = (keys >> _U(64 - self.bits)).astype(np.int64), (keys >> _U(32 - self.bits)).astype("<u4")
+        at, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
+        last, high = len(self.rest) - 1, end
+        for _ in range(int((end - at).max(initial=0)).bit_length()):
+            middle = (at + high) >> 1
+            less = (at < high) & (self.rest[np.minimum(middle, last)] < wanted)
+            at, high = np.where(less, middle + 1, at), np.where(less, high, middle)
+        there = np.minimum(at, last)
+        return there, np.where((at < end) & (self.rest[there] == wanted), self.low[there], 0).astype(np.int64)
 
 
 def discounts(having: list[int]) -> np.ndarray:
@@ -178,34 +213,31 @@ def discounts(having: list[int]) -> np.ndarray:
 
 @dataclass
 class NgramModel:
-    """Where a trained model lies and its corpus-wide numbers; a few hundred
-    bytes a shard."""
+    """Where a trained model lies and its corpus-wide numbers."""
 
     folder: str
     order: int
     shards: int
-    files: dict[tuple[int, int], list[str]] = field(default_factory=dict)  # (n, shard) -> hashes, facts of frequent n-grams
     n_tokens: int = 0
     n_words: int = 0
     adjusted: dict[int, list[int]] = field(default_factory=dict)  # n -> sum of adjusted counts, how many are 1, 2, 3, 4, above 2
 
-    def facts(self, grams: np.ndarray) -> np.ndarray:
+    def facts(self, kind: str, grams: np.ndarray) -> np.ndarray:
         """What is stored on the n-grams in the columns of ``grams``, a row for
-        each of the facts; zeros if unknown."""
-        hashes, at = np.unique(gram_hash(grams) & ~_LOW, return_inverse=True)
-        found = np.zeros((len(_FACTS), len(hashes)), np.int64)
-        for shard, part in _split(_shard(hashes, self.shards)):
-            if (len(grams), shard) not in self.files:
-                continue
-            names, wanted = self.files[len(grams), shard], hashes[part]
-            table = _mapped(self.folder, names[0], _U)
-            rows = table[np.minimum(np.searchsorted(table, wanted), len(table) - 1)]
-            low = np.where(rows & ~_LOW == wanted, rows & _LOW, _U(0))
-            found[:, part] = _from_low_bytes(low)
-            often = np.flatnonzero(low == _LOW)
+        each fact of that kind; zeros if unknown."""
+        hashes, first, at = np.unique(gram_hash(grams), return_index=True, return_inverse=True)
+        longest = kind == GRAMS and len(grams) == self.order
+        shard_of = _shard(gram_hash(grams[1:, first]) if longest else hashes, self.shards)
+        by_shard = np.argsort(shard_of, kind="stable")
+        found = np.zeros((2 if kind == GRAMS else 4, len(hashes)), np.int64)
+        for shard, part in _split(shard_of[by_shard]):
+            rows = by_shard[part]
+            table = _mapped(self.folder, f"{kind}-{len(grams)}-{shard}", len(found))
+            there, low = table.find(hashes[rows])
+            found[:, rows] = [low, low] if kind == GRAMS else [(low & 15) + 2 * (low >> 4), low & 15, low >> 4, 0 * low]
+            often = np.flatnonzero(low == _OFTEN)
             if len(often):
-                high = _mapped(self.folder, names[1], _U).reshape(1 + len(_FACTS), -1)
-                found[:, part.start + often] = high[1:, np.searchsorted(high[0], wanted[often])]
+                found[:, rows[often]] = table.often[1:, np.searchsorted(table.often[0], there[often])]
         return found[:, at]
 
     def log10(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -215,39 +247,67 @@ class NgramModel:
         if not self.n_tokens:
             zeros = np.zeros(grams.shape[1])
             return zeros, zeros > 0, zeros
-        count, adjusted, *_ = self.facts(grams[-1:])
+        count, adjusted = self.facts(GRAMS, grams[-1:])
         chance = 1 / (self.n_words + 1)
         for n in range(1, self.order + 1):
             total, one, two, three, four, more = self.adjusted[n]
             cut = discounts([one, two, three, four])
             if n > 1:
-                adjusted = self.facts(grams[-n:])[1]
-                total, one, two, more = self.facts(grams[-n:-1])[2:]
+                adjusted = self.facts(GRAMS, grams[-n:])[1]
+                total, one, two, more = self.facts(CONTEXTS, grams[-n:-1])
             rest = np.where(total, (cut[1] * one + cut[2] * two + cut[3] * more) / np.maximum(total, 1), 1.0)
             chance = (adjusted - cut[np.minimum(adjusted, 3)]) / np.maximum(total, 1) + rest * chance
         return np.log10(chance), count > 0, np.log10((count + 1) / (self.n_tokens + self.n_words + 1))
 
 
-_maps: dict[tuple[str, str], np.ndarray] = {}
+_maps: dict[tuple[str, str], _Table] = {}
 
 
-def _mapped(folder: str, name: str, dtype) -> np.ndarray:
+def _mapped(folder: str, name: str, n_facts: int) -> _Table:
     if (folder, name) not in _maps:
         if _maps and next(iter(_maps))[0] != folder:
             _maps.clear()
-        _maps[folder, name] = _map(folder, name, dtype)
+        _maps[folder, name] = _Table(folder, name, n_facts)
     return _maps[folder, name]
 
 
-def _deal(grams: np.ndarray | None, hashes: np.ndarray, shards: int, **facts: np.ndarray) -> Iterator[dict]:
-    """Messages to the owners of these n-grams, with the sums of the facts of
-    equal ones. Without ``grams`` they hold the hashes alone."""
-    order, starts = _runs(hashes)
-    at = order[starts]
-    sums = {f: _sum_runs(values[order], starts) for f, values in facts.items()}
-    for shard, part in _split(_shard(hashes[at], shards)):
-        named = {"contexts": hashes[at[part]].tobytes()} if grams is None else {"grams": _short(grams[:, at[part]])}
-        yield {"shard": shard} | named | {f: values[part].astype(_FACTS[f]).tobytes() for f, values in sums.items()}
+def _deal_grams(grams: np.ndarray, owners: np.ndarray, shards: int, *sums: np.ndarray) -> Iterator[dict]:
+    """Messages with distinct n-grams and what is summed of each, to the shards of the hashes ``owners``."""
+    shard_of = _shard(owners, shards)
+    by_shard = np.argsort(shard_of, kind="stable")
+    for shard, part in _split(shard_of[by_shard]):
+        at = by_shard[part]
+        words, numbers = np.unique(grams[:, at], return_inverse=True)
+        numbers = numbers.reshape(len(grams), -1)
+        by_last = np.lexsort(numbers)
+        numbers = numbers[:, by_last]
+        numbers[-1] = np.diff(numbers[-1], prepend=0)
+        yield {"shard": shard, "words": _pack(np.diff(words.astype(np.int64), prepend=0)[None]),
+               "numbers": _pack(np.vstack([numbers, *(values[at[by_last]] for values in sums)]))}
+
+
+def _dealt_grams(words: bytes, numbers: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    rows = _unpack(numbers)
+    rows[n - 1] = np.cumsum(rows[n - 1])
+    return np.cumsum(_unpack(words)[0]).astype(_U)[rows[:n]], rows[n:]
+
+
+def _deal_contexts(contexts: np.ndarray, adjusted: np.ndarray, shards: int) -> Iterator[dict]:
+    """Messages on what continues each of the ``contexts``: n-grams of these adjusted counts."""
+    hashes = gram_hash(contexts)
+    by_hash, starts = _runs(hashes)
+    hashes, adjusted = hashes[by_hash[starts]], adjusted[by_hash]
+    one, two, more = (_sum_runs(held.astype(np.int64), starts) for held in (adjusted == 1, adjusted == 2, adjusted > 2))
+    beyond = _sum_runs(adjusted, starts) - one - 2 * two
+    for shard, part in _split(_shard(hashes, shards)):
+        gaps = np.diff((hashes[part] >> _U(8)).astype(np.int64), prepend=0)
+        yield {"shard": shard, "context": len(contexts), "numbers": _pack(np.vstack([gaps, beyond[part], one[part], two[part], more[part]]))}
+
+
+def _shorter(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams without their first word, how often they occur, and after how many words."""
+    by_hash, starts = _runs(gram_hash(grams[1:]))
+    return grams[1:, by_hash[starts]], _sum_runs(counts[by_hash], starts), np.diff(np.append(starts, len(by_hash)))
 
 
 def train(texts: DataFrame, order: int = 3) -> NgramModel:
@@ -260,65 +320,72 @@ def train(texts: DataFrame, order: int = 3) -> NgramModel:
     folder = run_folder(spark, "ngram_model")
     texts = texts.toDF("text")
     shards = max(16, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _CHARS_A_SHARD)
-    binaries = ["grams", "contexts", *_FACTS]
-    ddl = f"shard long, {', '.join(f'{c} binary' for c in binaries)}, files array<string>, about array<long>"
-    columns = ["shard", *binaries, "files", "about"]
+    types = pa.schema([("shard", pa.int64()), ("context", pa.int64()), ("words", pa.binary()), ("numbers", pa.binary()),
+                       ("about", pa.list_(pa.int64()))])
+    ddl = "shard long, context long, words binary, numbers binary, about array<long>"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = pa.schema([("shard", pa.int64()), *((c, pa.binary()) for c in binaries),
-                           ("files", pa.list_(pa.string())), ("about", pa.list_(pa.int64()))])
         all_texts = ((0, text) for batch in batches for text in texts_of(batch.column(0)))
         for _, grams in _token_runs(all_texts, order):
-            ones = np.ones(grams.shape[1], np.int64)
-            yield pa.RecordBatch.from_pylist(list(_deal(grams, gram_hash(grams), shards, count=ones, adjusted=ones)), types)
+            by_hash, starts = _runs(gram_hash(grams))
+            grams, counts = grams[:, by_hash[starts]], np.diff(np.append(starts, len(by_hash)))
+            for message in _deal_grams(grams, gram_hash(grams[1:]), shards, counts):
+                yield pa.RecordBatch.from_pylist([message], types)
+
+    def complete(shard: int, grams: np.ndarray, counts: np.ndarray, adjusted: np.ndarray) -> Iterator[dict]:
+        """Writes n-grams of which all is known, and says what continues their contexts."""
+        n = len(grams)
+        facts = np.stack([counts if n == 1 else adjusted, adjusted])
+        low = np.where((facts[0] == adjusted) & (adjusted < _OFTEN), adjusted, _OFTEN)
+        _write_table(folder, f"{GRAMS}-{n}-{shard}", gram_hash(grams), facts, low)
+        having = np.bincount(np.minimum(adjusted, 5), minlength=6)
+        about = [n, counts.sum(), len(counts), adjusted.sum(), *having[1:5], having[3:].sum()]
+        yield {"shard": shard, "about": [int(x) for x in about]}
+        if n > 1:
+            yield from _deal_contexts(grams[:-1], adjusted, shards)
+
+    def write_contexts(shard: int, n: int, messages: pd.Series) -> None:
+        rows = [_unpack(numbers) for numbers in messages]
+        hashes = np.concatenate([np.cumsum(r[0]) for r in rows]).astype(_U) << _U(8)
+        by_hash, starts = _runs(hashes)
+        beyond, one, two, more = (_sum_runs(values[by_hash], starts) for values in np.concatenate([r[1:] for r in rows], axis=1))
+        low = np.where((beyond == 0) & (one < 16) & (two < 15), one | two << 4, _OFTEN)
+        _write_table(folder, f"{CONTEXTS}-{n}-{shard}", hashes[by_hash[starts]], np.stack([beyond + one + 2 * two, one, two, more]), low)
 
     def adder(n: int):
         def add(sent: pd.DataFrame) -> pd.DataFrame:
-            """Writes a shard of the n-grams of ``n`` words and deals out what they say about shorter ones."""
-            def joined(column: str) -> bytes:
-                return b"".join(sent[column].dropna())
-
-            out = [{"shard": shard, "files": files, "about": about}
-                   for shard, files, about in zip(sent["shard"], sent["files"], sent["about"]) if files is not None]
-            grams, contexts = _long(joined("grams"), n), np.frombuffer(joined("contexts"), _U)
-            hashes = np.r_[gram_hash(grams), contexts]
-            if len(hashes):
-                by_hash, starts = _runs(hashes)
-                at = np.minimum.reduceat(by_hash, starts)  # an entry with its words, if there is one
-                hashes, facts = hashes[at], np.zeros((len(_FACTS), len(at)), np.int64)
-                for i, (f, kind) in enumerate(_FACTS.items()):
-                    values = np.zeros(len(by_hash), np.int64)
-                    values[slice(grams.shape[1]) if f in _OWN else slice(grams.shape[1], None)] = np.frombuffer(joined(f), kind)
-                    facts[i] = _sum_runs(values[by_hash], starts)
-                counts, adjusted = facts[0].copy(), facts[1]
-                if n > 1:
-                    facts[0] = adjusted
-                low = _low_bytes(facts)
-                high = np.vstack([hashes & ~_LOW, facts.astype(_U)])[:, low == _LOW]
-                files = [_write(folder, hashes & ~_LOW | low), _write(folder, high)]
-                having = np.bincount(np.minimum(adjusted, 5), minlength=6)
-                about = [n, counts.sum(), (counts > 0).sum(), adjusted.sum(), *having[1:5], having[3:].sum()]
-                out.append({"shard": int(sent["shard"].iloc[0]), "files": files, "about": [int(x) for x in about]})
-                if n > 1:
-                    own = at < grams.shape[1]  # the start of a text is only a context
-                    grams, counts, adjusted = grams[:, at[own]], counts[own], adjusted[own]
-                    out += _deal(grams[1:], gram_hash(grams[1:]), shards, count=counts, adjusted=np.ones_like(counts))
-                    out += _deal(None, gram_hash(grams[:-1]), shards, total=adjusted, one=(adjusted == 1).astype(int),
-                                 two=(adjusted == 2).astype(int), more=(adjusted > 2).astype(int))
-            return pd.DataFrame([[row.get(c) for c in columns] for row in out], columns=columns)
+            """Adds up what a shard was told of n-grams of ``n`` words and of contexts."""
+            shard = int(sent["shard"].iloc[0])
+            out = [{"shard": shard, "about": about} for about in sent["about"].dropna()]
+            for length, messages in sent.dropna(subset="context").groupby("context")["numbers"]:
+                write_contexts(shard, int(length), messages)
+            told = sent.dropna(subset="words")
+            if len(told):
+                parts = [_dealt_grams(words, numbers, n) for words, numbers in zip(told["words"], told["numbers"])]
+                grams, sums = (np.concatenate(part, axis=1) for part in zip(*parts))
+                by_hash, starts = _runs(gram_hash(grams))
+                grams = grams[:, by_hash[starts]]
+                counts, *adjusted = (_sum_runs(values[by_hash], starts) for values in sums)
+                out += complete(shard, grams, counts, *(adjusted or [counts]))
+                if n == order:  # every word before the next shorter ones is here as well
+                    grams, counts, before = _shorter(grams, counts)
+                    out += complete(shard, grams, counts, before)
+                if len(grams) > 1:
+                    grams, *sums = _shorter(grams, counts)
+                    out += _deal_grams(grams, gram_hash(grams), shards, *sums)
+            return pd.DataFrame([[row.get(c) for c in types.names] for row in out], columns=types.names).astype({"context": "Int64"})
 
         return add
 
     written = texts.mapInArrow(count, ddl)
-    for n in range(order, 0, -1):
+    for n in (order, *range(max(order - 2, 1), 0, -1)):
         written = written.groupBy("shard").applyInPandas(adder(n), ddl)
     model = NgramModel(folder, order, shards, adjusted={n: [0] * 6 for n in range(1, order + 1)})
-    for shard, files, (n, n_tokens, n_words, *adjusted) in written.select("shard", "files", "about").collect():  # a row a shard and n
-        model.files[n, shard] = files
-        model.adjusted[n] = [a + b for a, b in zip(model.adjusted[n], adjusted, strict=True)]
+    about = written.where("about is not null").groupBy(F.col("about")[0]).agg(*(F.sum(F.col("about")[i]) for i in range(1, 9)))
+    for n, n_tokens, n_words, *adjusted in about.collect():  # a row for each n
+        model.adjusted[n] = adjusted
         if n == 1:
-            model.n_tokens += n_tokens
-            model.n_words += n_words
+            model.n_tokens, model.n_words = n_tokens, n_words
     return model
 
 
