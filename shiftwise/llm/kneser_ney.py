@@ -40,6 +40,7 @@ _ID_BITS = (1 << 48) - 1
 START, END = (xxh64_intdigest(mark) & _ID_BITS for mark in (b" start", b" end"))  # no word holds a space
 _TOKENS_AT_ONCE = 1 << 20
 _CHARS_A_SHARD = 1 << 24
+_FREQUENT, _SAMPLED_CHARS = (1 << 16) - 2, 1 << 25
 _OFTEN = 255  # in a table's byte: the numbers are in the second array
 _SPREAD = _U(0x9E3779B97F4A7C15)
 #: Of an n-gram: how often it occurs (kept for single words), and its adjusted
@@ -271,25 +272,44 @@ def _mapped(folder: str, name: str, n_facts: int) -> _Table:
     return _maps[folder, name]
 
 
-def _deal_grams(grams: np.ndarray, owners: np.ndarray, shards: int, *sums: np.ndarray) -> Iterator[dict]:
+def _frequent_words(texts: DataFrame, n_chars: int) -> np.ndarray:
+    """Ids of frequent words, the commonest first, after the start of a text.
+
+    Messages name these words by two bytes, and others by their ids. Nothing
+    else depends on the choice, so a bounded sample of texts is enough for it.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, times = np.unique(np.concatenate([tokens(text) for text in texts_of(batch.column(0))]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(times)], names=["word", "times"])
+
+    words = texts.sample(min(1.0, _SAMPLED_CHARS / max(n_chars, 1)), seed=1).mapInArrow(counted, "word long, times long")
+    found = words.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(_FREQUENT).collect()
+    return np.array([START, *(row.word for row in found)], _U)
+
+
+def _deal_grams(grams: np.ndarray, owners: np.ndarray, shards: int, frequent: np.ndarray, *sums: np.ndarray) -> Iterator[dict]:
     """Messages with distinct n-grams and what is summed of each, to the shards of the hashes ``owners``."""
-    shard_of = _shard(owners, shards)
-    by_shard = np.argsort(shard_of, kind="stable")
-    for shard, part in _split(shard_of[by_shard]):
-        at = by_shard[part]
-        words, numbers = np.unique(grams[:, at], return_inverse=True)
-        numbers = numbers.reshape(len(grams), -1)
-        by_last = np.lexsort(numbers)
-        numbers = numbers[:, by_last]
-        numbers[-1] = np.diff(numbers[-1], prepend=0)
-        yield {"shard": shard, "words": _pack(np.diff(words.astype(np.int64), prepend=0)[None]),
-               "numbers": _pack(np.vstack([numbers, *(values[at[by_last]] for values in sums)]))}
-
-
-def _dealt_grams(words: bytes, numbers: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    by_id = np.argsort(frequent)
+    places = by_id[np.minimum(np.searchsorted(frequent, grams, sorter=by_id), len(frequent) - 1)]
+    numbers = np.where(frequent[places] == grams, places + 1, 0)  # 0 for other words
+    shard_of = _shard(owners, shards).astype(np.int64)
+    order = np.lexsort([*numbers, shard_of])
+    for shard, part in _split(shard_of[order]):
+        at = order[part]
+        own = numbers[:, at]
+        rare = grams[:, at][own == 0]
+        own[-1] = np.diff(own[-1], prepend=0)
+        yield {"shard": shard, "words": _pack(rare[None]), "numbers": _pack(np.vstack([own, *(values[at] for values in sums)]))}
+
+
+def _dealt_grams(words: bytes, numbers: bytes, n: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows = _unpack(numbers)
     rows[n - 1] = np.cumsum(rows[n - 1])
-    return np.cumsum(_unpack(words)[0]).astype(_U)[rows[:n]], rows[n:]
+    grams = frequent[rows[:n] - 1]
+    grams[rows[:n] == 0] = _unpack(words)[0].astype(_U)
+    return grams, rows[n:]
 
 
 def _deal_contexts(contexts: np.ndarray, adjusted: np.ndarray, shards: int) -> Iterator[dict]:
@@ -319,7 +339,9 @@ def train(texts: DataFrame, order: int = 3) -> NgramModel:
     workers_find_package(spark)
     folder = run_folder(spark, "ngram_model")
     texts = texts.toDF("text")
-    shards = max(16, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _CHARS_A_SHARD)
+    n_chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    shards = max(16, n_chars // _CHARS_A_SHARD)
+    frequent = _frequent_words(texts, n_chars)
     types = pa.schema([("shard", pa.int64()), ("context", pa.int64()), ("words", pa.binary()), ("numbers", pa.binary()),
                        ("about", pa.list_(pa.int64()))])
     ddl = "shard long, context long, words binary, numbers binary, about array<long>"
@@ -329,7 +351,7 @@ def train(texts: DataFrame, order: int = 3) -> NgramModel:
         for _, grams in _token_runs(all_texts, order):
             by_hash, starts = _runs(gram_hash(grams))
             grams, counts = grams[:, by_hash[starts]], np.diff(np.append(starts, len(by_hash)))
-            for message in _deal_grams(grams, gram_hash(grams[1:]), shards, counts):
+            for message in _deal_grams(grams, gram_hash(grams[1:]), shards, frequent, counts):
                 yield pa.RecordBatch.from_pylist([message], types)
 
     def complete(shard: int, grams: np.ndarray, counts: np.ndarray, adjusted: np.ndarray) -> Iterator[dict]:
@@ -361,7 +383,7 @@ def train(texts: DataFrame, order: int = 3) -> NgramModel:
                 write_contexts(shard, int(length), messages)
             told = sent.dropna(subset="words")
             if len(told):
-                parts = [_dealt_grams(words, numbers, n) for words, numbers in zip(told["words"], told["numbers"])]
+                parts = [_dealt_grams(words, numbers, n, frequent) for words, numbers in zip(told["words"], told["numbers"])]
                 grams, sums = (np.concatenate(part, axis=1) for part in zip(*parts))
                 by_hash, starts = _runs(gram_hash(grams))
                 grams = grams[:, by_hash[starts]]
@@ -372,7 +394,7 @@ def train(texts: DataFrame, order: int = 3) -> NgramModel:
                     out += complete(shard, grams, counts, before)
                 if len(grams) > 1:
                     grams, *sums = _shorter(grams, counts)
-                    out += _deal_grams(grams, gram_hash(grams), shards, *sums)
+                    out += _deal_grams(grams, gram_hash(grams), shards, frequent, *sums)
             return pd.DataFrame([[row.get(c) for c in types.names] for row in out], columns=types.names).astype({"context": "Int64"})
 
         return add
