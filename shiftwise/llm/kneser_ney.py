@@ -7,9 +7,10 @@ completes both lengths at once. It writes them, and deals out the little that
 others need: which words may follow a context, and what is known of n-grams
 shorter by two words. That repeats down to single words.
 
-A table is an array of hashes in sorted order, 32 bits of each behind an index
-by their first bits, with a byte for the numbers of a rare n-gram; those of
-frequent ones are in a second, smaller array.
+A table is an array of hashes in sorted order, with a byte for the numbers of a
+rare n-gram; those of frequent ones are in a second, smaller array. An index
+replaces the first bits of a hash, up to 16, and 24 more are kept (48 of single
+words), so of a million unknown n-grams about one is taken for a known one.
 
 Scoring: workers map the arrays into memory and find n-grams by binary search,
 so only the pages that are needed are read, and all workers of a machine share
@@ -107,6 +108,14 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes, a place of each, and which of them stands where."""
+    order, starts = _runs(hashes)
+    at = np.empty(len(order), np.int64)
+    at[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+    return hashes[order[starts]], order[starts], at
+
+
 def _sum_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts) if len(starts) else values[:0]
 
@@ -158,47 +167,59 @@ def _map(folder: str, name: str) -> np.ndarray:
         return np.memmap(copy, np.uint8, "r")  # the mapping outlives the file's name
 
 
-def _write_table(folder: str, name: str, hashes: np.ndarray, facts: np.ndarray, low: np.ndarray) -> None:
+def _write_table(folder: str, kind: str, n: int, shard: int, hashes: np.ndarray, facts: np.ndarray, low: np.ndarray) -> None:
     """A table of distinct ``hashes``, with ``low`` for each, and its ``facts`` where that says so."""
     keys = hashes * _SPREAD
     order = np.argsort(keys)
     keys, low = keys[order], low[order].astype(np.uint8)
-    bits = max(1, len(keys).bit_length() - 4)
+    bits = min(max(1, len(keys).bit_length() - 4), 16)
     starts = np.searchsorted(keys >> _U(64 - bits), np.arange((1 << bits) + 1, dtype=_U))
-    rest = (keys >> _U(32 - bits)).astype("<u4")
-    _write(folder, name, np.r_[bits, starts].astype("<u4").tobytes() + rest.tobytes() + low.tobytes())
+    _write(folder, f"{kind}-{n}-{shard}", b"".join(
+        part.tobytes() for part in (np.r_[bits, starts].astype("<u4"), *_kept_bits(keys, bits, n), low)))
     often = np.flatnonzero(low == _OFTEN)
     if len(often):
-        _write(folder, f"{name}-often", np.vstack([often, facts[:, order[often]]]).astype("<i8").tobytes())
+        _write(folder, f"{kind}-{n}-{shard}-often", np.vstack([often, facts[:, order[often]]]).astype("<i8").tobytes())
+
+
+def _kept_bits(keys: np.ndarray, bits: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a table keeps of each key behind its first ``bits``: 16 bits to search by, and more to compare."""
+    more = np.dtype("<u4" if n == 1 else "u1")
+    return (keys >> _U(48 - bits)).astype("<u2"), (keys >> _U(48 - bits - 8 * more.itemsize)).astype(more)
 
 
 class _Table:
     """A written table, mapped into memory."""
 
-    def __init__(self, folder: str, name: str, n_facts: int):
-        content = _map(folder, name)
-        self.bits = int(content[:4].view("<u4")[0]) if len(content) else 0
+    def __init__(self, folder: str, kind: str, n: int, shard: int):
+        content = _map(folder, f"{kind}-{n}-{shard}")
+        self.n, self.bits = n, int(content[:4].view("<u4")[0]) if len(content) else 0
         if self.bits:
             head = 4 * ((1 << self.bits) + 2)
             self.starts = content[4:head].view("<u4")
-            n = int(self.starts[-1])
-            self.rest, self.low = content[head : head + 4 * n].view("<u4"), content[head + 4 * n :]
-            self.often = _map(folder, f"{name}-often").view("<i8").reshape(1 + n_facts, -1)
+            size = int(self.starts[-1])
+            self.rest, self.low = content[head : head + 2 * size].view("<u2"), content[len(content) - size :]
+            self.more = content[head + 2 * size : len(content) - size].view("<u4" if n == 1 else "u1")
+            self.often = _map(folder, f"{kind}-{n}-{shard}-often").view("<i8").reshape(3 if kind == GRAMS else 5, -1)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each hash and its byte, 0 if it is not there."""
         if not self.bits:
             return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
         keys = hashes * _SPREAD
-        bucket, wanted = (keys >> _U(64 - self.bits)).astype(np.int64), (keys >> _U(32 - self.bits)).astype("<u4")
+        bucket, (wanted, more) = (keys >> _U(64 - self.bits)).astype(np.int64), _kept_bits(keys, self.bits, self.n)
         at, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
         last, high = len(self.rest) - 1, end
         for _ in range(int((end - at).max(initial=0)).bit_length()):
             middle = (at + high) >> 1
             less = (at < high) & (self.rest[np.minimum(middle, last)] < wanted)
             at, high = np.where(less, middle + 1, at), np.where(less, high, middle)
-        there = np.minimum(at, last)
-        return there, np.where((at < end) & (self.rest[there] == wanted), self.low[there], 0).astype(np.int64)
+        while True:  # a few neighbours share these 16 bits
+            there = np.minimum(at, last)
+            same = (at < end) & (self.rest[there] == wanted)
+            before = same & (self.more[there] < more)
+            if not before.any():
+                return there, np.where(same & (self.more[there] == more), self.low[there], 0).astype(np.int64)
+            at = at + before
 
 
 def discounts(having: list[int]) -> np.ndarray:
@@ -226,14 +247,14 @@ class NgramModel:
     def facts(self, kind: str, grams: np.ndarray) -> np.ndarray:
         """What is stored on the n-grams in the columns of ``grams``, a row for
         each fact of that kind; zeros if unknown."""
-        hashes, first, at = np.unique(gram_hash(grams), return_index=True, return_inverse=True)
+        hashes, first, at = _distinct(gram_hash(grams))
         longest = kind == GRAMS and len(grams) == self.order
         shard_of = _shard(gram_hash(grams[1:, first]) if longest else hashes, self.shards)
         by_shard = np.argsort(shard_of, kind="stable")
         found = np.zeros((2 if kind == GRAMS else 4, len(hashes)), np.int64)
         for shard, part in _split(shard_of[by_shard]):
             rows = by_shard[part]
-            table = _mapped(self.folder, f"{kind}-{len(grams)}-{shard}", len(found))
+            table = _mapped(self.folder, kind, len(grams), shard)
             there, low = table.find(hashes[rows])
             found[:, rows] = [low, low] if kind == GRAMS else [(low & 15) + 2 * (low >> 4), low & 15, low >> 4, 0 * low]
             often = np.flatnonzero(low == _OFTEN)
@@ -261,15 +282,15 @@ class NgramModel:
         return np.log10(chance), count > 0, np.log10((count + 1) / (self.n_tokens + self.n_words + 1))
 
 
-_maps: dict[tuple[str, str], _Table] = {}
+_maps: dict[tuple[str, str, int, int], _Table] = {}
 
 
-def _mapped(folder: str, name: str, n_facts: int) -> _Table:
-    if (folder, name) not in _maps:
-        if _maps and next(iter(_maps))[0] != folder:
+def _mapped(*table: str | int) -> _Table:
+    if table not in _maps:
+        if _maps and next(iter(_maps))[0] != table[0]:
             _maps.clear()
-        _maps[folder, name] = _Table(folder, name, n_facts)
-    return _maps[folder, name]
+        _maps[table] = _Table(*table)
+    return _maps[table]
 
 
 def _frequent_words(texts: DataFrame, n_chars: int) -> np.ndarray:
@@ -292,10 +313,10 @@ def _frequent_words(texts: DataFrame, n_chars: int) -> np.ndarray:
 def _deal_grams(grams: np.ndarray, owners: np.ndarray, shards: int, frequent: np.ndarray, *sums: np.ndarray) -> Iterator[dict]:
     """Messages with distinct n-grams and what is summed of each, to the shards of the hashes ``owners``."""
     by_id = np.argsort(frequent)
-    places = by_id[np.minimum(np.searchsorted(frequent, grams, sorter=by_id), len(frequent) - 1)]
+    places = by_id[np.minimum(np.searchsorted(frequent[by_id], grams), len(frequent) - 1)]
     numbers = np.where(frequent[places] == grams, places + 1, 0)  # 0 for other words
     shard_of = _shard(owners, shards).astype(np.int64)
-    order = np.lexsort([*numbers, shard_of])
+    order = np.argsort(shard_of << 32 | numbers[-1] << 16 | numbers[len(grams) // 2 - 1])  # similar ones compress well together
     for shard, part in _split(shard_of[order]):
         at = order[part]
         own = numbers[:, at]
@@ -359,7 +380,7 @@ def train(texts: DataFrame, order: int = 3) -> NgramModel:
         n = len(grams)
         facts = np.stack([counts if n == 1 else adjusted, adjusted])
         low = np.where((facts[0] == adjusted) & (adjusted < _OFTEN), adjusted, _OFTEN)
-        _write_table(folder, f"{GRAMS}-{n}-{shard}", gram_hash(grams), facts, low)
+        _write_table(folder, GRAMS, n, shard, gram_hash(grams), facts, low)
         having = np.bincount(np.minimum(adjusted, 5), minlength=6)
         about = [n, counts.sum(), len(counts), adjusted.sum(), *having[1:5], having[3:].sum()]
         yield {"shard": shard, "about": [int(x) for x in about]}
@@ -372,7 +393,7 @@ def train(texts: DataFrame, order: int = 3) -> NgramModel:
         by_hash, starts = _runs(hashes)
         beyond, one, two, more = (_sum_runs(values[by_hash], starts) for values in np.concatenate([r[1:] for r in rows], axis=1))
         low = np.where((beyond == 0) & (one < 16) & (two < 15), one | two << 4, _OFTEN)
-        _write_table(folder, f"{CONTEXTS}-{n}-{shard}", hashes[by_hash[starts]], np.stack([beyond + one + 2 * two, one, two, more]), low)
+        _write_table(folder, CONTEXTS, n, shard, hashes[by_hash[starts]], np.stack([beyond + one + 2 * two, one, two, more]), low)
 
     def adder(n: int):
         def add(sent: pd.DataFrame) -> pd.DataFrame:
