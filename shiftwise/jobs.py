@@ -8,12 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftwise.plans import (
-    analysis, audit, checks, cleaning, discovery, loading, pair_model, payroll, profiling, release, sites, staffing,
+    analysis, audit, checks, cleaning, discovery, loading, pair_model, payroll, profiling, release, site_figures, sites, staffing,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (analysis, profiling, loading, checks, cleaning, audit, pair_model, payroll, sites, staffing, discovery, release)
+_MODULES = (analysis, profiling, loading, checks, cleaning, audit, pair_model, payroll, sites, site_figures, staffing, discovery, release)
 
 
 def _is_job(fn: object, module: str) -> bool:

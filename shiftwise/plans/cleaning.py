@@ -9,7 +9,7 @@ then merging people, and dropping repeated shifts last.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,12 +209,18 @@ RECHECKS = (
 )
 
 
+def mark_repeated_shifts(shifts: DataFrame, staff: DataFrame) -> DataFrame:
+    """All shifts with ``_kept``: the first of those that share a person, date and start."""
+    return mark_first_per_key(shifts, list(rules.SHIFT_BUSINESS_KEY), DEDUPE_ORDER, "_kept")
+
+
 def clean_roster(
     staff: DataFrame,
     shifts: DataFrame,
     reviews: DataFrame,
     store: TableStore,
     flag_mapping: Mapping[int, int] | None = None,
+    mark_repeats: Callable[[DataFrame, DataFrame], DataFrame] = mark_repeated_shifts,
 ):
     """Clean staff and shifts; write every removed row with its reason.
 
@@ -224,7 +230,8 @@ def clean_roster(
     ones, merge confirmed people, and last drop repeated shift records.
 
     Each stage labels rows with a ``reason`` (null = kept); removed rows are
-    written with their reason and the kept rows flow on. Returns (clean
+    written with their reason and the kept rows flow on. ``mark_repeats`` adds
+    ``_kept`` to shifts, given the people they belong to. Returns (clean
     staff, clean shifts) as read back from the store.
     """
     staff = recode_placeholders(standardise_text(staff, STANDARDISED), rules.TEXT_COLUMNS)
@@ -255,7 +262,7 @@ def clean_roster(
     kept_shifts = stage.where(F.col("reason").isNull()).select(*SHIFT_COLUMNS)
     merged_staff, repointed = merge_people(staff_kept, kept_shifts, id_map)
     store.replace("staff_clean", merged_staff.select(*STAFF_COLUMNS))
-    marked = mark_first_per_key(repointed, list(rules.SHIFT_BUSINESS_KEY), DEDUPE_ORDER, "kept")
+    marked = mark_repeats(repointed, merged_staff).withColumnRenamed("_kept", "kept")
     store.replace("shifts_deduplicated", marked, partition_by=["kept"])
     dedup = store.read("shifts_deduplicated")
     removed = store.read("shifts_set_aside").unionByName(
