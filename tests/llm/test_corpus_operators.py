@@ -7,9 +7,11 @@ import os
 import random
 import zlib
 from collections import Counter
+from math import log
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -89,7 +91,27 @@ def test_trie_counts_match_each_word_alone():
         ends = [(best(word[: -len(p)]), s) for p, s in scores.items() if word.endswith(p)]
         return max((b[0] + s, b[1] + 1) for b, s in ends)
 
-    assert trie_counts.terminal_counts(words, scores) == {w: best(w)[1] for w in words}
+    assert trie_counts.terminal_counts(words, trie_counts.with_endings(scores)) == {w: best(w)[1] for w in words}
+
+
+def test_token_counts_of_whole_texts_follow_the_corpus(docs, tokenizer):
+    json, ranks = read_text(f"{FOLDER}/byte_bpe_50k.json"), bpe_relations.read_ranks(read_text(f"{FOLDER}/byte_bpe_50k.tiktoken"))
+    ids = Counter(i for text in _texts() for i in tokenizer.encode(text or "", add_special_tokens=False).ids)
+    counts = {r.id: r.n for r in trie_counts.piece_counts(docs, json).collect()}
+    assert counts == ids
+    total = log(sum(ids.values()) + len(ranks))
+
+    def plain(word: bytes) -> int:
+        best = [(0, 0)]  # of equal scores, and most pieces here have equal ones, the first and so longest last piece counts
+        for end in range(1, len(word) + 1):
+            ways = [(best[i][0] + round(1e9 * (log(ids[ranks[word[i:end]]] + 1) - total)), best[i][1] + 1) for i in range(end) if word[i:end] in ranks]
+            best.append(max(ways, key=lambda way: way[0]))
+        return best[-1][1]
+
+    found = _by_id(trie_counts.token_counts(docs, trie_counts.log_probabilities(ranks, counts)))
+    for i, text in enumerate(_texts()):
+        words = Counter(regex.findall(SPLIT_PATTERN, text or ""))
+        assert (found[3 * i].n_words, found[3 * i].n_tokens) == (words.total(), sum(n * plain(w.encode()) for w, n in words.items()))
 
 
 def test_urls_follow_rules_then_templates(spark):
@@ -258,7 +280,7 @@ def test_operators_take_an_empty_table(spark, docs):
     token_files.write_token_files(none, path := run_folder(spark, "test_empty"), tokenizer)
     for found in (
         packing.pack(none, tokenizer), token_files.read_token_files(spark, path), bpe_relations.encode_and_decode(none, ranks),
-        trie_counts.token_counts(none, ranks), exact_dedup.duplicate_groups(none), simhash.near_duplicate_groups(none),
+        trie_counts.piece_counts(none, tokenizer), trie_counts.token_counts(none, trie_counts.log_probabilities({b"a": 0}, {})), exact_dedup.duplicate_groups(none), simhash.near_duplicate_groups(none),
         kneser_ney.train_and_score(none), url_templates.judge_urls(spark.createDataFrame([], "page_id long, url string")),
     ):
         assert found.isEmpty()
