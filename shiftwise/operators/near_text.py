@@ -4,7 +4,9 @@ A slip inserts, removes or replaces one character, or swaps two neighbours.
 Texts one slip apart always share a form: the text itself or the text with one
 character removed. So candidates come from an equality join on those forms,
 and each is then compared exactly. Few distinct texts can share a form (it
-plus one more character), so no form becomes a hot key.
+plus one more character), so no form becomes a hot key. A text has as many forms
+as characters, which the planner's size estimates leave out; so the forms are
+always shuffled, never broadcast.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ def one_slip_pairs(texts: DataFrame, column: str) -> DataFrame:
     shorter = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda i: F.xxhash64(_without(text, i)))
     forms = texts.where(text.isNotNull()).select(column).distinct().select(
         column, F.explode(F.array_distinct(F.concat(F.array(F.xxhash64(text)), shorter))).alias("form"))
-    pairs = forms.withColumnRenamed(column, f"{column}_a").join(forms.withColumnRenamed(column, f"{column}_b"), "form")
+    pairs = forms.withColumnRenamed(column, f"{column}_a").hint("merge").join(forms.withColumnRenamed(column, f"{column}_b"), "form")
     slips = F.levenshtein(a, b)
     return pairs.where(a < b).drop("form").distinct().where(
         (slips == 1) | ((slips == 2) & (F.length(a) == F.length(b)) & _neighbours_swapped(a, b)))

@@ -511,6 +511,7 @@ def near_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.concat_ws(" ", normalised_text(first), normalised_text(last)).alias("name"))
         .agg(F.count(F.lit(1)).alias("staff"))
     )
-    sides = [names.select(F.col("name").alias(f"name_{s}"), F.col("staff").alias(f"staff_{s}")) for s in "ab"]
+    # The names grow with the staff table, so they are shuffled, not broadcast.
+    sides = [names.select(F.col("name").alias(f"name_{s}"), F.col("staff").alias(f"staff_{s}")).hint("merge") for s in "ab"]
     return one_slip_pairs(names, "name").join(sides[0], "name_a").join(sides[1], "name_b").select(
         "name_a", "name_b", "staff_a", "staff_b")

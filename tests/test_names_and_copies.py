@@ -8,7 +8,7 @@ import pytest
 
 from shiftwise.operators import gates
 from shiftwise.operators.near_text import one_slip_pairs
-from shiftwise.plans import cleaning
+from shiftwise.plans import cleaning, profiling
 from shiftwise.sources import SCHEMAS
 
 
@@ -29,6 +29,12 @@ def test_one_slip_pairs_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == sorted(wanted)
 
 
+def test_near_names_are_never_broadcast(spark, sf001):
+    """However small the staff table looks, its names' forms may not fit one process."""
+    plan = profiling.near_duplicate_names(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_many_copies_are_written_out_in_pieces(spark, monkeypatch):
     monkeypatch.setattr(gates, "_COPIES_AT_ONCE", 4)
     rows = spark.createDataFrame([(1, "a")] * 11 + [(1, "b")] * 4 + [(2, None)] * 5 + [(None, "c")], "k int, v string")
