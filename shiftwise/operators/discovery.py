@@ -12,6 +12,8 @@ from pyspark.sql.types import IntegralType, StringType
 
 #: Rows on which column sets are tried before the whole table is asked.
 _FIRST_ROWS = 1 << 14
+#: Sets that pass there are first compared in one of so many parts of their values.
+_PARTS = 64
 
 
 def _fingerprint(columns: Sequence[str]) -> Column:
@@ -70,13 +72,24 @@ def contained_columns(tables: Mapping[str, DataFrame], min_share: float) -> Data
 
 # ---------------------------------------------------------------- keys
 
-def _without_repeats(rows: DataFrame, candidates: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
-    """Those of the column sets in which no two of ``rows`` agree; all are
-    tried in one pass."""
+def _without_repeats(rows: DataFrame, candidates: list[tuple[str, ...]], parts: int = 1) -> list[tuple[str, ...]]:
+    """Those of the column sets, all of one width, in which no two of ``rows``
+    agree; all are tried in one pass.
+
+    With more ``parts``, only one part of each set's values is compared. Equal
+    values are in the same part, so most sets with repeats show one there, for
+    a fraction of the shuffle.
+    """
     if not candidates:
         return []
-    tried = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), _fingerprint(c).alias("f")) for i, c in enumerate(candidates)]))
-    repeats = rows.select(tried.alias("t")).groupBy("t.i", "t.f").count().where("count > 1").select("i").distinct()
+    # Every value is hashed once a row, however many sets hold its column.
+    hashed = rows.select(*[F.array(*[h(F.col(c), F.col(c).isNull()) for c in rows.columns]).alias(name)
+                           for name, h in (("wide", F.xxhash64), ("narrow", F.hash))])
+    places = F.array(*[F.array(*[F.lit(rows.columns.index(c)) for c in candidate]) for candidate in candidates])
+    of_set = {h: [F.col(h)[F.col("places")[k]] for k in range(len(candidates[0]))] for h in hashed.columns}
+    tried = hashed.select("*", F.posexplode(places).alias("i", "places")).select(
+        "i", F.xxhash64(*of_set["wide"]).alias("a"), F.hash(*of_set["narrow"]).alias("b"))
+    repeats = tried.where(F.pmod("a", F.lit(parts)) == 0).groupBy("i", "a", "b").count().where("count > 1").select("i").distinct()
     repeated = {r.i for r in repeats.collect()}  # at most the number of candidates
     return [c for i, c in enumerate(candidates) if i not in repeated]
 
@@ -86,8 +99,8 @@ def minimal_keys(records: DataFrame, max_width: int) -> list[tuple[str, ...]]:
     ``records`` apart, which are distinct and stored (they are read often).
 
     Narrow sets come first, and wider ones that hold a known key are never
-    tried. Most sets already repeat in a few thousand rows; only what is left
-    is tried on all of them.
+    tried. Most sets already repeat in a few thousand rows, and most others in
+    a part of their values; only what is left is compared in full.
     """
     few = records.limit(_FIRST_ROWS)
     n = records.count()
@@ -95,5 +108,7 @@ def minimal_keys(records: DataFrame, max_width: int) -> list[tuple[str, ...]]:
     for width in range(1, max_width + 1) if n > 1 else ():
         found = [c for c in combinations(records.columns, width) if not any(set(key) <= set(c) for key in keys)]
         found = _without_repeats(few, found)
-        keys += found if n <= _FIRST_ROWS else _without_repeats(records, found)
+        if n > _FIRST_ROWS:
+            found = _without_repeats(records, _without_repeats(records, found, _PARTS))
+        keys += found
     return keys

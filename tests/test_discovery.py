@@ -28,6 +28,16 @@ def test_keys_are_tried_on_all_rows(spark, monkeypatch):
     assert search.minimal_keys(records.limit(1), 2) == search.minimal_keys(records.limit(0), 2) == []
 
 
+def test_few_sets_are_compared_in_full(spark, monkeypatch):
+    """Sets with many repeats beyond the first rows drop out after a part of their values."""
+    compared, plain = [], search._without_repeats
+    monkeypatch.setattr(search, "_FIRST_ROWS", 50)
+    monkeypatch.setattr(search, "_without_repeats", lambda rows, sets, parts=1: compared.append((rows, parts, sets)) or plain(rows, sets, parts))
+    records = spark.createDataFrame([(i, i % 2000, -(i % 2000)) for i in range(4000)], "a int, b int, c int").coalesce(1)
+    assert search.minimal_keys(records, 1) == [("a",)]
+    assert [sets for rows, parts, sets in compared if rows is records and parts == 1] == [[("a",)]]
+
+
 def test_parents_may_repeat_rows_but_not_values(spark):
     parent = spark.createDataFrame([(1, None), (2, "x"), (2, "x"), (3, "x")], "id long, name string")
     child = spark.createDataFrame([("1", 0.5), ("2", 0.5), ("2", 1.5), ("02", 0.5), (None, 0.5)], "ref string, at double")
