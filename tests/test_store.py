@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shiftwise.plans import loading
 from shiftwise.sources import SCHEMAS, TableStore
@@ -111,3 +112,14 @@ def test_quarters_with_one_empty_feed_are_logged(spark, small_feeds, tmp_path):
     rows.write.mode("overwrite").parquet(f"{small_feeds}/shift_feed.parquet")
     found = _rows(loading.periodic_roster_load(spark, small_feeds, TableStore(spark, f"{tmp_path}/store")))
     assert found == [("2025-Q1", "shifts", 0, 0, 0, 1), LOG[1], ("2025-Q2", "shifts", 0, 0, 0, 1), LOG[3]]
+
+
+def test_partitioned_tables_are_written_without_sorting_them(spark, tmp_path, monkeypatch):
+    setting, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (during.append(int(spark.conf.get(setting))), write(self, path)))
+    before = spark.conf.get(setting)
+    store = TableStore(spark, str(tmp_path))
+    store.replace("t", spark.range(100).selectExpr("id", "id % 20 as part"), partition_by=["part"])
+    assert during[0] > 1 and spark.conf.get(setting) == before
+    assert sorted((r.id, r.part) for r in store.read("t").collect()) == [(i, i % 20) for i in range(100)]
