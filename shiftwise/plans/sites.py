@@ -95,7 +95,8 @@ def shifts_before_site_opened(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "shifts")
         .where(F.col("shift_date").rlike(iso))
-        .join(opened, "staff_id")
+        # Hashing the people spares sorting the shifts, of which one record may have very many.
+        .join(opened.hint("shuffle_hash"), "staff_id")
         .where(F.col("shift_date") < F.col("opened_on"))
         .select("shift_id", "staff_id", "site_name", "shift_date", "opened_on")
     )

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from shiftwise.plans import analysis, checks, profiling
+from shiftwise.plans import analysis, checks, profiling, sites
 
 
 def plan_text(df) -> str:
@@ -45,3 +45,9 @@ def test_no_python_evaluation(spark, sf001, build):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
 
+
+
+def test_shifts_are_not_sorted_to_meet_the_opening_dates(spark, sf001):
+    """One record has a tenth of all shifts, which a task would have to sort."""
+    text = plan_text(sites.shifts_before_site_opened(spark, sf001))
+    assert "ShuffledHashJoin" in text and "Sort (" not in text
