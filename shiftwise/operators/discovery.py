@@ -45,7 +45,8 @@ def contained_columns(tables: Mapping[str, DataFrame], min_share: float) -> Data
     for part in parts[1:]:
         cells = cells.unionByName(part)
     per_column = cells.where("h.value is not null").groupBy("h.value", "h.column").agg(
-        F.count("*").alias("rows"), (F.min("row") == F.max("row")).alias("in_one_row"))
+        # Number by number, which unlike whole structs needs no sorting.
+        F.count("*").alias("rows"), ((F.min("row.a") == F.max("row.a")) & (F.min("row.b") == F.max("row.b"))).alias("in_one_row"))
     per_value = per_column.groupBy("value").agg(F.sort_array(F.collect_list(F.struct("column", "in_one_row", "rows"))).alias("held"))
     together = F.transform("held", lambda h: h["column"]).alias("together")
     patterns = per_value.select(together, F.explode("held").alias("h")).groupBy("together", "h.column").agg(

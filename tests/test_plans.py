@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from shiftwise.plans import analysis, checks, profiling, sites
+from shiftwise.plans import analysis, checks, discovery, profiling, sites
 
 
 def plan_text(df) -> str:
@@ -51,3 +51,8 @@ def test_shifts_are_not_sorted_to_meet_the_opening_dates(spark, sf001):
     """One record has a tenth of all shifts, which a task would have to sort."""
     text = plan_text(sites.shifts_before_site_opened(spark, sf001))
     assert "ShuffledHashJoin" in text and "Sort (" not in text
+
+
+def test_values_are_compared_across_columns_without_sorting_them(spark, sf001):
+    """Sorted, all cells of all tables would go to disk."""
+    assert "SortAggregate" not in plan_text(discovery.contained_columns(spark, sf001))
