@@ -54,3 +54,20 @@ def test_flags_are_recoded_before_they_are_judged(spark, tmp_path, mapping, acce
     found = cleaning.recode_overnight_flag(spark, str(tmp_path), mapping).collect()
     assert {r.shift_id for r in found if r.accepted} == accepted and len(found) == 5
     assert {r.shift_id: r.is_overnight for r in found}[3] == (mapping or {2: 2})[2]
+
+
+def test_ordinary_rows_are_shuffled_once_to_find_first_ones(spark):
+    rows = spark.range(100).selectExpr("id % 40 as k", "id as v")
+    plan = gates.mark_first_per_key(rows, ["k"], ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Window" in plan
+
+
+def test_crowded_keys_never_meet_in_a_window(spark, monkeypatch):
+    values = [(k, v) for k in (1, 2, None) for v in (3, 3, None, 1)] + [(7, v) for v in range(50)]
+    rows = spark.createDataFrame(values, "k int, v int")
+    plain = sorted(map(str, gates.mark_first_per_key(rows, ["k"], ["v"]).collect()))
+    monkeypatch.setattr(gates, "_CROWD", 20)
+    marked = gates.mark_first_per_key(rows, ["k"], ["v"])
+    assert gates._crowded_buckets(rows, rows.k) == [7]
+    assert "Union" in marked._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, marked.collect())) == plain

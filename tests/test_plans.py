@@ -8,7 +8,8 @@ import io
 
 import pytest
 
-from shiftwise.plans import analysis, checks, discovery, profiling, sites
+from shiftwise.plans import analysis, checks, discovery, payroll, profiling, sites
+from shiftwise.sources import read_table
 
 
 def plan_text(df) -> str:
@@ -56,3 +57,11 @@ def test_shifts_are_not_sorted_to_meet_the_opening_dates(spark, sf001):
 def test_values_are_compared_across_columns_without_sorting_them(spark, sf001):
     """Sorted, all cells of all tables would go to disk."""
     assert "SortAggregate" not in plan_text(discovery.contained_columns(spark, sf001))
+
+
+def test_shifts_are_not_sorted_to_meet_their_rates(spark, sf001):
+    staff, shifts = read_table(spark, sf001, "staff"), read_table(spark, sf001, "shifts")
+    ever = "cast(null as timestamp_ntz)"
+    history = staff.selectExpr("staff_id", "hourly_rate", f"{ever} as valid_from", f"{ever} as valid_to")
+    text = plan_text(payroll.payable_shifts(shifts, staff, history))
+    assert "ShuffledHashJoin" in text and "SortAggregate" not in text
