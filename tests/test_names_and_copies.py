@@ -58,8 +58,10 @@ def test_flags_are_recoded_before_they_are_judged(spark, tmp_path, mapping, acce
 
 def test_ordinary_rows_are_shuffled_once_to_find_first_ones(spark):
     rows = spark.range(100).selectExpr("id % 40 as k", "id as v")
-    plan = gates.mark_first_per_key(rows, ["k"], ["v"])._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1 and "Window" in plan
+    marked = gates.mark_first_per_key(rows, ["k"], ["v"], "first")
+    for found in (marked, marked.where("first")):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == plan.count("Sort ") == 1 and "Window" in plan
 
 
 def test_crowded_keys_never_meet_in_a_window(spark, monkeypatch):
