@@ -9,12 +9,14 @@ offending rows, and runs as a handful of scans with partial aggregation.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions import blank_looking, day_minutes, is_finite, normalised_text
 from shiftwise.operators.contracts import audit
+from shiftwise.operators.gates import spread
 from shiftwise.operators.intervals import overlapping_pair_counts
 from shiftwise.operators.near_text import one_slip_pairs
 from shiftwise.operators.profiling import (
@@ -412,30 +414,44 @@ CONSTRAINT_AUDIT_SQL = " UNION ALL ".join(
 
 # ---------------------------------------------------------------- overlaps
 
+def _timed_shifts(shifts: DataFrame, *others: str) -> DataFrame:
+    iso = F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    day = F.unix_date(F.when(iso, F.col("shift_date")).try_cast("date"))
+    h = F.col("hours")
+    start = day.cast("bigint") * 1440 + day_minutes(F.col("start_time"))
+    return shifts.where(F.col("staff_id").isNotNull() & is_finite(h) & (h > 0)).select(
+        "staff_id", "shift_id", *others, start.alias("start_minute"), h.alias("hours"))
+
+
+def _once_each(timed: DataFrame) -> DataFrame:
+    return timed.distinct().withColumn("end_minute", F.col("start_minute") + F.col("hours") * 60.0)
+
+
 def countable_shift_intervals(shifts: DataFrame, *others: str) -> DataFrame:
     """One row per distinct shift id with a staff id and a finite, positive
     length: staff_id, shift_id, start and end in minutes since 1970-01-01, and
     ``others``, further columns to keep.
     The start (and so the end) is null unless the date is an ISO
     yyyy-mm-dd date and the clock text is a valid H:MM or HH:MM."""
-    iso = F.col("shift_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    day = F.unix_date(F.when(iso, F.col("shift_date")).try_cast("date"))
-    h = F.col("hours")
-    start = day.cast("bigint") * 1440 + day_minutes(F.col("start_time"))
-    return (
-        shifts.where(F.col("staff_id").isNotNull() & is_finite(h) & (h > 0))
-        .select("staff_id", "shift_id", *others, start.alias("start_minute"), h.alias("hours"))
-        .distinct()
-        .withColumn("end_minute", F.col("start_minute") + F.col("hours") * 60.0)
-    )
+    return _once_each(_timed_shifts(shifts, *others))
+
+
+def intervals_by_person(shifts: DataFrame) -> list[DataFrame]:
+    """``countable_shift_intervals`` in tables that share no person.
+
+    Nearly every shift is distinct, so Spark would fill a task's memory with
+    them before the shuffle, to no avail. Here people are shuffled first: the
+    first table has each of them in one task, and what follows per person
+    shuffles nothing. A second has people with very many shifts, if any.
+    """
+    return [_once_each(part) for part in spread(_timed_shifts(shifts), ["staff_id"]) if part is not None]
 
 
 def overlapping_shifts_per_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person, the pairs of their shifts whose worked time overlaps."""
     _, shifts = _tables(spark, data_dir)
-    counts = overlapping_pair_counts(
-        countable_shift_intervals(shifts), "staff_id", "start_minute", "end_minute"
-    )
+    counts = reduce(DataFrame.unionByName, [
+        overlapping_pair_counts(part, "staff_id", "start_minute", "end_minute") for part in intervals_by_person(shifts)])
     return counts.where(F.col("overlapping_pairs") > 0).select(
         "staff_id", F.col("intervals").alias("shifts"), "overlapping_pairs"
     )
@@ -478,8 +494,9 @@ def short_rest_breaks(spark: SparkSession, data_dir: str, min_rest: float = 10.0
     distinct start time meets in one task, so copies add nothing to it.
     """
     _, shifts = _tables(spark, data_dir)
-    counted = countable_shift_intervals(shifts.where(F.col("hours") <= 16))
-    starts = counted.groupBy("staff_id", "start_minute").agg(F.max("end_minute").alias("end_minute"))
+    starts = reduce(DataFrame.unionByName, [
+        part.groupBy("staff_id", "start_minute").agg(F.max("end_minute").alias("end_minute"))
+        for part in intervals_by_person(shifts.where(F.col("hours") <= 16))])
     before = Window.partitionBy("staff_id").orderBy("start_minute").rowsBetween(Window.unboundedPreceding, -1)
     rest = (F.col("start_minute") - F.max("end_minute").over(before)) / 60
     began = F.expr("timestamp_ntz '1970-01-01 00:00:00' + start_minute * interval '1' minute")

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shiftwise.operators import gates
 from shiftwise.operators.identity import connected_components
 from shiftwise.plans import analysis, loading, profiling
 from shiftwise.runtime import run_folder
@@ -69,3 +70,17 @@ def test_loads_repeat_across_processes(spark, odd):
         rows = TableStore(spark, f"{root}/{folder}").read(name)
         assert rows.count() == rows.select(key).distinct().count() > 0
     assert after == read_table(spark, odd, "staff").count() + rows.count()
+
+
+def test_shifts_are_told_apart_only_after_their_shuffle(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    spark.createDataFrame([(i, i % 5, f"2025-01-{i // 5 % 9 + 1:02}", "09:00", 8.0, 0) for i in range(60)], SCHEMAS["shifts"]).write.parquet(f"{folder}/shifts.parquet")
+    spark.createDataFrame([], SCHEMAS["staff"]).write.parquet(f"{folder}/staff.parquet")
+    found = profiling.overlapping_shifts_per_staff(spark, folder)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Before it, a task would hold all shifts of its files in memory.
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    rows = sorted(found.collect())
+    monkeypatch.setattr(gates, "_BUCKETS", 8)
+    monkeypatch.setattr(gates, "_crowded", lambda counts: sorted(counts)[::2])
+    assert len(rows) == 5 and sorted(profiling.overlapping_shifts_per_staff(spark, folder).collect()) == rows
