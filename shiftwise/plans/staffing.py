@@ -3,6 +3,7 @@ counted from small stored summaries."""
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions import blank_looking, calendar_date, exact_decimal, normalised_text
 from shiftwise.plans.payroll import MONTHLY_PAYROLL_SQL, monthly_payroll
-from shiftwise.plans.profiling import COUNTED_SHIFTS_SQL, countable_shift_intervals
+from shiftwise.plans.profiling import COUNTED_SHIFTS_SQL, intervals_by_person
 from shiftwise.plans.sites import home_sites
 from shiftwise.runtime import run_folder
 from shiftwise.sources import TableStore, read_table
@@ -25,16 +26,17 @@ def hourly_cover(shifts: DataFrame, homes: DataFrame) -> DataFrame:
     its last, and a running sum over the calendar tells how many are on duty.
     Per site that sum sees one row an hour, however many shifts there are.
     """
-    counted = countable_shift_intervals(shifts.where(F.col("hours") <= 16)).where(F.col("start_minute").isNotNull())
     edges = F.explode(F.array(
         F.struct(F.expr("start_minute div 60").alias("hour"), F.lit(1).alias("change")),
         F.struct(F.ceil(F.col("end_minute") / 60).alias("hour"), F.lit(-1).alias("change"))))
     # A person's equal edges are added up before they meet the site.
-    per_person = (
-        counted.select("staff_id", F.expr("start_minute div 1440").alias("day"), edges.alias("e"))
+    per_person = [
+        part.where(F.col("start_minute").isNotNull()).select("staff_id", F.expr("start_minute div 1440").alias("day"), edges.alias("e"))
         .groupBy("staff_id", "e.hour").agg(F.sum("e.change").alias("change"), F.min("day").alias("first"), F.max("day").alias("last"))
-    )
-    located = per_person.join(homes.where("site_name is not null"), "staff_id")
+        for part in intervals_by_person(shifts.where(F.col("hours") <= 16))]
+    # Hashing the few people spares sorting and shuffling the edges.
+    known = homes.where("site_name is not null").hint("shuffle_hash")
+    located = reduce(DataFrame.unionByName, [part.join(known, "staff_id") for part in per_person])
     changes = located.groupBy("site_name", "hour").agg(F.sum("change").alias("change"))
     calendar = located.groupBy("site_name").agg(F.min("first").alias("first"), F.max("last").alias("last")).select(
         "site_name", F.explode(F.expr("sequence(first * 24, last * 24 + 23)")).alias("hour"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.plans import staffing
 from shiftwise.plans.sites import home_sites
-from shiftwise.sources import TableStore, read_table
+from shiftwise.sources import SCHEMAS, TableStore, read_table
 from tests.oracle import compare, duck
 
 
@@ -36,3 +36,11 @@ def test_estimates_are_close_however_shifts_arrive(spark, data_root, folder, tmp
     _check_estimates({tuple(r)[:3]: r[3] for r in staffing.merged_staff_sketches(spark, data_dir, store).collect()}, exact)
     year = {key[0]: people for key, people in exact.items() if key[1] == "year" and key[2].year == 2025}
     _check_estimates({r[0]: r[1] for r in staffing.people_between(store, "2025-01-01", "2025-12-31").collect()}, year)
+
+
+def test_cover_groups_shifts_only_after_their_shuffle(spark):
+    homes = spark.createDataFrame([(1, "North", "Quay")], "staff_id long, region string, site_name string")
+    shifts = spark.createDataFrame([(i, i % 5, f"2025-01-{i % 9 + 1:02}", "09:00", 8.0, 0) for i in range(60)], SCHEMAS["shifts"])
+    plan = staffing.hourly_cover(shifts, homes)._jdf.queryExecution().executedPlan().toString()
+    scans = [part.split("Scan ")[0] for part in plan.split("REPARTITION_BY_COL")[1:]]
+    assert scans and not any("Aggregate" in scan for scan in scans)
