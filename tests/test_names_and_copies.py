@@ -73,3 +73,11 @@ def test_crowded_keys_never_meet_in_a_window(spark, monkeypatch):
     assert gates._crowded_buckets(rows, rows.k) == [7]
     assert "Union" in marked._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(str, marked.collect())) == plain
+
+
+def test_larger_tables_are_marked_in_more_parts(spark, monkeypatch):
+    """What one task sorts does not grow with the table."""
+    monkeypatch.setattr(gates, "_ROWS_A_TASK", 10)
+    for rows in (1000, 2000):
+        marked = gates.mark_first_per_key(spark.range(rows).selectExpr("id div 2 as k", "id as v"), ["k"], ["v"])
+        assert marked.rdd.getNumPartitions() == rows // 10 + 1 and marked.where("is_first").count() == rows / 2
