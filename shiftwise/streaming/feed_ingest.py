@@ -65,7 +65,8 @@ class ShiftFeedIngest:
     def _write(self, name: str, df: DataFrame, epoch: int, bucket: Column | None = None) -> None:
         parts = ["epoch"] if bucket is None else ["bucket", "epoch"]
         if bucket is not None:
-            df = df.withColumn("bucket", bucket)
+            # Each bucket's rows meet in one task: otherwise every task writes a file for every bucket.
+            df = df.withColumn("bucket", bucket).repartition("bucket")
         (
             df.withColumn("epoch", F.lit(epoch).cast("bigint"))
             .write.mode("overwrite")

@@ -70,6 +70,23 @@ def test_replayed_micro_batch_is_not_applied_twice(spark):
     assert sorted(tuple(r) for r in ingest.accepted().collect()) == once
 
 
+def test_micro_batch_writes_a_file_for_each_bucket(spark):
+    """However many tasks a micro-batch has, the number of its files stays the same."""
+    root = run_folder(spark, "stream-files-test")
+    staff = spark.createDataFrame([(1, "Ann", "Lee", "Cleaner", "Harrowgate", 30.0, "2024-01-01")], SCHEMAS["staff"])
+    # Made-up lines of two export files.
+    lines = [(1, "2026-01-01 08:00:00", f"ex/{i % 2}.csv", i, str(i), "1", "2026-01-01", "09:00", "8", "0", None) for i in range(200)]
+    ingest = ShiftFeedIngest(TableStore(spark, f"{root}/state"), staff, spark.createDataFrame([], SCHEMAS["shifts"]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ingest.process(_lines(spark, lines), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    for name, buckets in (("lines", 2), ("accepted", 1)):
+        stored = spark.read.parquet(f"{root}/state/{name}")
+        assert stored.count() == 200 and len(stored.inputFiles()) == buckets
+
+
 def test_micro_batch_reads_only_its_ranges_of_stored_ids(spark):
     """Ids far apart lie in different folders, and only one of them is scanned."""
     root = run_folder(spark, "stream-ranges-test")
