@@ -81,3 +81,11 @@ def test_larger_tables_are_marked_in_more_parts(spark, monkeypatch):
     for rows in (1000, 2000):
         marked = gates.mark_first_per_key(spark.range(rows).selectExpr("id div 2 as k", "id as v"), ["k"], ["v"])
         assert marked.rdd.getNumPartitions() == rows // 10 + 1 and marked.where("is_first").count() == rows / 2
+
+
+def test_nearly_half_a_billion_rows_are_shuffled_without_sorting_them_first(spark, monkeypatch):
+    """Beyond 200 parts every task would hold all it reads in memory, or spill it."""
+    monkeypatch.setattr(gates, "_rows_in_buckets", lambda df, bucket: dict.fromkeys(range(98), 5_000_000))
+    monkeypatch.setattr(gates, "_crowded", lambda counts: [])
+    common, crowded = gates.spread(spark.range(10), ["id"])
+    assert common.rdd.getNumPartitions() <= 200 and crowded is None
