@@ -40,11 +40,16 @@ def _agree(a: Column, b: Column) -> Column:
 
 
 def pair_features(pairs: DataFrame, staff: DataFrame) -> DataFrame:
-    """Attach the feature columns to pairs (a, b) of staff ids."""
+    """Attach the feature columns to pairs (a, b) of staff ids.
+
+    The staff table is shuffled to the pairs, never broadcast, since every
+    broadcast would take it through Spark's driver.
+    """
     cols = ["staff_id", "first_name", "last_name", "role", "site", "hourly_rate", "start_date"]
     left = staff.select(*[F.col(c).alias(f"a_{c}") for c in cols])
     right = staff.select(*[F.col(c).alias(f"b_{c}") for c in cols])
-    j = pairs.join(left, F.col("a") == F.col("a_staff_id")).join(right, F.col("b") == F.col("b_staff_id"))
+    j = pairs.join(left.hint("shuffle_hash"), F.col("a") == F.col("a_staff_id")).join(
+        right.hint("shuffle_hash"), F.col("b") == F.col("b_staff_id"))
 
     def name(p: str) -> Column:
         return normalised_text(F.concat_ws(" ", F.col(f"{p}_first_name"), F.col(f"{p}_last_name")))

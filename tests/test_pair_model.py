@@ -44,3 +44,9 @@ def test_scores_are_probabilities(spark, sf001):
     out = pair_model.duplicate_pair_model(spark, sf001)
     assert out.columns == ["staff_id", "candidate_id", "same_probability", "predicted_same"]
     assert out.where((F.col("same_probability") < 0) | (F.col("same_probability") > 1)).count() == 0
+
+
+def test_staff_records_are_never_broadcast(spark):
+    staff = spark.createDataFrame([(i, "Ann", "Lee", "Cleaner", "Quay", 25.0, "2024-01-01") for i in (1, 2)], SCHEMAS["staff"])
+    found = pair_model.pair_features(spark.createDataFrame([(1, 2)], "a long, b long"), staff)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == 1
